@@ -15,11 +15,16 @@ the declared label order breaks ties and no cue gives NULL.
 
 Every label is a function of the transcript alone, so equal transcripts get
 equal labels; a NULL transcript gives NULL labels.
+
+The DataFrame-level helpers compute in stages: the caller text once, then every
+regex count and position once, then the labels from those numbers. Each stage is
+a separate projection that Catalyst keeps, because the expensive columns are read
+more than once by the next stage; the regexes therefore run once per row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callpulse.functions import lexicon
@@ -32,24 +37,45 @@ NEGATIVE_PATTERN = phrase_pattern(lexicon.NEGATIVE_WORDS)
 NEGATED_POSITIVE_PATTERN = negated_pattern(lexicon.POSITIVE_WORDS, lexicon.NEGATORS)
 NEGATED_NEGATIVE_PATTERN = negated_pattern(lexicon.NEGATIVE_WORDS, lexicon.NEGATORS)
 
+_TEXT = "_caller_text"
+_POS, _NEG = "_pos_evidence", "_neg_evidence"
+_CAT = "_category_code"
 
-def polarity_evidence(transcript: Column) -> Column:
-    """``struct(pos, neg)``: favourable and unfavourable evidence counts."""
-    text = caller_text(transcript)
-    pos = count_matches(text, POSITIVE_PATTERN)
-    neg = count_matches(text, NEGATIVE_PATTERN)
-    pos_flipped = count_matches(text, NEGATED_POSITIVE_PATTERN)
-    neg_flipped = count_matches(text, NEGATED_NEGATIVE_PATTERN)
-    return F.struct(
-        (pos - pos_flipped + neg_flipped).alias("pos"),
-        (neg - neg_flipped + pos_flipped).alias("neg"),
-    )
+
+def category_patterns(cues: dict[str, list[str]] | None = None,
+                      labels: list[str] | None = None) -> list[tuple[str, str]]:
+    """``(label, regex)`` per category, in label order. A label without cues is
+    matched by the words of its name."""
+    cues = cues or lexicon.CATEGORY_CUES
+    out = []
+    for label in labels or CATEGORIES:
+        phrases = cues.get(label) or label.lower().replace(" or ", " ").split()
+        out.append((label, phrase_pattern(phrases)))
+    return out
+
+
+def _with_caller_text(df: DataFrame, text_col: str) -> DataFrame:
+    return df.withColumn(_TEXT, caller_text(F.col(text_col)))
 
 
-def sentiment_from_evidence(evidence: Column) -> Column:
-    p, n = evidence["pos"], evidence["neg"]
+def _with_evidence(df: DataFrame) -> DataFrame:
+    """Adds favourable and unfavourable evidence counts (NULL for NULL text)."""
+    text = F.col(_TEXT)
+    raw = df.withColumns({
+        "_p": count_matches(text, POSITIVE_PATTERN),
+        "_n": count_matches(text, NEGATIVE_PATTERN),
+        "_pf": count_matches(text, NEGATED_POSITIVE_PATTERN),
+        "_nf": count_matches(text, NEGATED_NEGATIVE_PATTERN),
+    })
+    return raw.withColumns({
+        _POS: F.col("_p") - F.col("_pf") + F.col("_nf"),
+        _NEG: F.col("_n") - F.col("_nf") + F.col("_pf"),
+    }).drop("_p", "_n", "_pf", "_nf")
+
+
+def _sentiment(p: Column, n: Column) -> Column:
     return (
-        F.when(evidence.isNull(), F.lit(None).cast("string"))
+        F.when(p.isNull() | n.isNull(), F.lit(None).cast("string"))
         .when((p == 0) & (n == 0), F.lit("neutral"))
         .when((p > 0) & (n > 0) & (F.least(p, n) * 2 >= F.greatest(p, n)), F.lit("mixed"))
         .when(p > n, F.lit("positive"))
@@ -57,44 +83,55 @@ def sentiment_from_evidence(evidence: Column) -> Column:
     )
 
 
-def score_from_evidence(evidence: Column) -> Column:
-    p, n = evidence["pos"], evidence["neg"]
+def _score(p: Column, n: Column) -> Column:
     return (
-        F.when(evidence.isNull(), F.lit(None).cast("double"))
+        F.when(p.isNull() | n.isNull(), F.lit(None).cast("double"))
         .when(p + n == 0, F.lit(0.0))
         .otherwise((p - n).cast("double") / (p + n).cast("double"))
     )
 
 
-def _evidence_or_null(transcript: Column) -> Column:
-    return F.when(transcript.isNotNull(), polarity_evidence(transcript))
+def _with_category(df: DataFrame, patterns: list[tuple[str, str]]) -> DataFrame:
+    text = F.col(_TEXT)
+    width = 1 << max(1, (len(patterns) - 1).bit_length())
+    positions = {f"_c{i}": first_match_position(text, pat).cast("long") for i, (_, pat) in enumerate(patterns)}
+    staged = df.withColumns(positions)
+    codes = [F.when(F.col(f"_c{i}") > 0, F.col(f"_c{i}") * width + i) for i in range(len(patterns))]
+    best = F.least(*codes) if len(codes) > 1 else codes[0]
+    return staged.withColumn(_CAT, best).drop(*positions).withColumn(
+        "_category_label",
+        F.when(F.col(_CAT).isNotNull(),
+               F.element_at(F.array(*[F.lit(label) for label, _ in patterns]),
+                            (F.col(_CAT) % width + 1).cast("int"))),
+    ).drop(_CAT)
 
 
-def sentiment_label(transcript: Column) -> Column:
-    """One of positive, neutral, mixed, negative for the whole call."""
-    return sentiment_from_evidence(_evidence_or_null(transcript))
+def add_labels(df: DataFrame, text_col: str = "transcript",
+               sentiment_col: str = "overall_sentiment", category_col: str = "call_category",
+               cues: dict[str, list[str]] | None = None, labels: list[str] | None = None) -> DataFrame:
+    """``df`` with a sentiment label and a support category for ``text_col``."""
+    staged = _with_category(_with_evidence(_with_caller_text(df, text_col)),
+                            category_patterns(cues, labels))
+    out = staged.withColumn(sentiment_col, _sentiment(F.col(_POS), F.col(_NEG)))
+    out = out.withColumn(category_col, F.col("_category_label"))
+    return out.drop(_TEXT, _POS, _NEG, "_category_label")
 
 
-def sentiment_score(transcript: Column) -> Column:
-    """Graded sentiment in [-1, 1]; 0 for empty text, NULL for NULL text."""
-    return score_from_evidence(_evidence_or_null(transcript))
+def add_sentiment_score(df: DataFrame, text_col: str = "transcript", score_col: str = "score") -> DataFrame:
+    """``df`` with the graded sentiment of ``text_col`` in [-1, 1]."""
+    staged = _with_evidence(_with_caller_text(df, text_col))
+    return staged.withColumn(score_col, _score(F.col(_POS), F.col(_NEG))).drop(_TEXT, _POS, _NEG)
 
 
-def category_label(transcript: Column, cues: dict[str, list[str]] | None = None,
-                   labels: list[str] | None = None) -> Column:
-    """The support category whose cue occurs first in the caller's lines."""
-    labels = list(labels or CATEGORIES)
-    cues = cues or lexicon.CATEGORY_CUES
+def sentiment_label(transcript: Column) -> Column:
+    """Sentiment label as a single column expression (for ad-hoc use; the
+    DataFrame helpers are faster on large inputs)."""
     text = caller_text(transcript)
-    width = 1 << max(1, (len(labels) - 1).bit_length())
-    codes = []
-    for i, label in enumerate(labels):
-        phrases = cues.get(label) or label.lower().replace(" or ", " ").split()
-        pos = first_match_position(text, phrase_pattern(phrases)).cast("long")
-        codes.append(F.when(pos > 0, pos * width + i))
-    best = F.least(*codes) if len(codes) > 1 else codes[0]
-    label_array = F.array(*[F.lit(x) for x in labels])
-    return F.when(best.isNotNull(), F.element_at(label_array, (best % width + 1).cast("int")))
+    pf = count_matches(text, NEGATED_POSITIVE_PATTERN)
+    nf = count_matches(text, NEGATED_NEGATIVE_PATTERN)
+    p = count_matches(text, POSITIVE_PATTERN) - pf + nf
+    n = count_matches(text, NEGATIVE_PATTERN) - nf + pf
+    return _sentiment(p, n)
 
 
 def label_score(label: Column) -> Column:

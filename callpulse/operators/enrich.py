@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callpulse.functions.labels import category_label, sentiment_label
+from callpulse.functions.labels import add_labels
 from callpulse.sources.schemas import ENRICHED_CALLS
 
 # A labeller adds ``overall_sentiment`` and ``call_category`` to a DataFrame that
@@ -25,11 +25,24 @@ Labeller = Callable[[DataFrame], DataFrame]
 
 def lexicon_labeller(df: DataFrame) -> DataFrame:
     """The default labeller: native regex expressions, no Python per row."""
-    text = F.col("transcript")
-    return df.withColumns({
-        "overall_sentiment": sentiment_label(text),
-        "call_category": category_label(text),
-    })
+    return add_labels(df, "transcript")
+
+
+def spread_for_cpu(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition a raw table scan on ``key`` when it has fewer partitions than
+    the session has cores.
+
+    Text labelling is CPU-bound per row. A large table already arrives in many
+    file splits and is left alone; a small table stored as one file would
+    otherwise be labelled by a single task. Only pass plain scans: counting the
+    partitions of a plan with shuffles would run them.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, F.col(key))
+    return df
 
 
 def label_calls(calls: DataFrame, labeller: Labeller | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callpulse.operators.enrich import enrich_calls
+from callpulse.operators.enrich import enrich_calls, spread_for_cpu
 from callpulse.operators.insights import customer_insights
 from callpulse.session import new_work_path
 from callpulse.sources.tables import load_table, store_table
@@ -14,9 +14,14 @@ def raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return load_table(spark, data_dir, name)
 
 
+def raw_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The call table, spread over the session's cores for text work."""
+    return spread_for_cpu(load_table(spark, data_dir, "call_transcripts"), "call_id")
+
+
 def enriched_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched calls as a lazy plan over the raw tables (for single-use readers)."""
-    return enrich_calls(raw(spark, data_dir, "call_transcripts"), raw(spark, data_dir, "customers"))
+    return enrich_calls(raw_calls(spark, data_dir), raw(spark, data_dir, "customers"))
 
 
 def stored_enriched_calls(spark: SparkSession, data_dir: str) -> DataFrame:

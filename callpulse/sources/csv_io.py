@@ -51,8 +51,14 @@ def csv_lines(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
 
 def _with_header(header: str):
     def prepend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.RecordBatch.from_pydict({"line": [header]})
-        yield from batches
+        first = next(batches, None)
+        line_type = first.schema.field("line").type if first is not None else pa.string()
+        schema = pa.schema([pa.field("line", line_type, nullable=True)])
+        yield pa.RecordBatch.from_arrays([pa.array([header], type=line_type)], schema=schema)
+        if first is not None:
+            yield pa.RecordBatch.from_arrays([first.column(0)], schema=schema)
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column(0)], schema=schema)
     return prepend
 
 
