@@ -117,6 +117,13 @@ def add_labels(df: DataFrame, text_col: str = "transcript",
     return out.drop(_TEXT, _POS, _NEG, "_category_label")
 
 
+def add_text_features(df: DataFrame, text_col: str = "transcript") -> DataFrame:
+    """``df`` with ``caller_text`` and the lexicon evidence ``pos_evidence`` and
+    ``neg_evidence`` of ``text_col``, as inputs for learned models."""
+    staged = _with_evidence(_with_caller_text(df, text_col))
+    return staged.withColumnsRenamed({_TEXT: "caller_text", _POS: "pos_evidence", _NEG: "neg_evidence"})
+
+
 def add_sentiment_score(df: DataFrame, text_col: str = "transcript", score_col: str = "score") -> DataFrame:
     """``df`` with the graded sentiment of ``text_col`` in [-1, 1]."""
     staged = _with_evidence(_with_caller_text(df, text_col))

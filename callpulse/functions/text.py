@@ -39,6 +39,13 @@ def caller_text(transcript: Column) -> Column:
     return normalize(F.when(F.size(lines) > 0, F.array_join(lines, "\n")).otherwise(transcript))
 
 
+def opening_statement(transcript: Column) -> Column:
+    """The caller's first line, normalized: where callers say why they call.
+    The whole text when no caller prefix is present."""
+    lines = F.regexp_extract_all(transcript, F.lit(_CALLER_LINE), 1)
+    return normalize(F.when(F.size(lines) > 0, F.element_at(lines, 1)).otherwise(transcript))
+
+
 def tokens(text: Column) -> Column:
     """Lower-cased tokens of ``text`` as an array (NULL for NULL text)."""
     return F.regexp_extract_all(F.lower(text), F.lit(TOKEN), 0)
