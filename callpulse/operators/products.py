@@ -70,9 +70,12 @@ def attach_product(df: DataFrame, catalog: DataFrame, keys: list[str],
             F.col("product_name"),
             F.col("product_category"),
         )).alias("best"))
-        .select(*keys,
+        .select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
                 F.col("best.product_id").alias("product_id"),
                 F.col("best.product_name").alias("product_name"),
                 F.col("best.product_category").alias("product_category"))
     )
-    return df.join(best, on=keys, how="left")
+    # NULL keys (a call without id) are a key like any other here.
+    cond = [df[k].eqNullSafe(best[f"_k{i}"]) for i, k in enumerate(keys)]
+    joined = df.join(best, on=cond, how="left")
+    return joined.select(*[df[c] for c in df.columns], "product_id", "product_name", "product_category")
