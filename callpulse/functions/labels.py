@@ -109,12 +109,18 @@ def _with_category(df: DataFrame, patterns: list[tuple[str, str]]) -> DataFrame:
 def add_labels(df: DataFrame, text_col: str = "transcript",
                sentiment_col: str = "overall_sentiment", category_col: str = "call_category",
                cues: dict[str, list[str]] | None = None, labels: list[str] | None = None) -> DataFrame:
-    """``df`` with a sentiment label and a support category for ``text_col``."""
+    """``df`` with a sentiment label and a support category for ``text_col``.
+
+    The two labels leave through a one-row ``inline`` generator. A filter on a
+    label (say, negative calls only) then stays above the generator instead of
+    being pushed below it, where Catalyst would inline the whole regex chain into
+    the filter and run it again; filters on other columns still reach the scan.
+    """
     staged = _with_category(_with_evidence(_with_caller_text(df, text_col)),
                             category_patterns(cues, labels))
-    out = staged.withColumn(sentiment_col, _sentiment(F.col(_POS), F.col(_NEG)))
-    out = out.withColumn(category_col, F.col("_category_label"))
-    return out.drop(_TEXT, _POS, _NEG, "_category_label")
+    pair = F.struct(_sentiment(F.col(_POS), F.col(_NEG)).alias(sentiment_col),
+                    F.col("_category_label").alias(category_col))
+    return staged.select(*df.columns, F.inline(F.array(pair)))
 
 
 def add_text_features(df: DataFrame, text_col: str = "transcript") -> DataFrame:

@@ -22,6 +22,7 @@ from callpulse.operators import text as tx
 from callpulse.operators.products import attach_product
 from callpulse.operators.ranking import top_k
 from callpulse.plans.common import enriched_calls, raw, raw_calls
+from callpulse.session import checkpoint_base
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +49,11 @@ def recent_billing_summary(spark: SparkSession, data_dir: str, n: int = 20,
     of ``category`` (latest by date, then id; ties by text)."""
     calls = (enriched_calls(spark, data_dir).where(F.col("call_category") == category)
              .select("call_id", "call_date", "transcript", "overall_sentiment").distinct())
+    checkpoint_base(spark)
+    # The n latest calls feed both the counts and the sentences: checkpoint them once
+    # (n rows) so the labelling and top-k run a single time.
     latest = calls.orderBy(F.col("call_date").desc_nulls_last(), F.col("call_id").desc(),
-                           F.col("transcript").asc()).limit(n).withColumn("_g", F.lit(1))
+                           F.col("transcript").asc()).limit(n).withColumn("_g", F.lit(1)).checkpoint()
     score = label_score(F.col("overall_sentiment"))
     summary = latest.groupBy("_g").agg(
         F.count(F.lit(1)).alias("call_count"),
