@@ -44,6 +44,43 @@ def _catalog_side(catalog: DataFrame) -> DataFrame:
     return side
 
 
+def _best_match(df: DataFrame, catalog: DataFrame, keys: list[str], text_col: str,
+                carry: list[str]) -> DataFrame:
+    """Per key with a match: the best product, plus ``carry`` columns (constant per
+    key) taken along through the same aggregation."""
+    side = _catalog_side(catalog)
+    positions = (
+        df.where(F.col(text_col).isNotNull())
+        .select(*keys, *carry, tokens(F.col(text_col)).alias("text_tokens"))
+        .select(*keys, *carry, "text_tokens", F.posexplode("text_tokens").alias("position", "token"))
+    )
+    matched = positions.join(
+        side,
+        (positions["token"] == side["first_token"])
+        & (F.slice(positions["text_tokens"], positions["position"] + 1, side["name_length"])
+           == side["name_tokens"]),
+        "inner",
+    )
+    best = F.min(F.struct(F.col("position"), (-F.col("name_length")).alias("neg_length"),
+                          F.col("product_id"), F.col("product_name"), F.col("product_category"))).alias("best")
+    return (matched.groupBy(*keys).agg(best, *[F.max(c).alias(c) for c in carry])
+            .select(*keys, *carry,
+                    F.col("best.product_id").alias("product_id"),
+                    F.col("best.product_name").alias("product_name"),
+                    F.col("best.product_category").alias("product_category")))
+
+
+def rows_with_product(df: DataFrame, catalog: DataFrame, keys: list[str], text_col: str = "transcript"
+                      ) -> DataFrame:
+    """The rows of ``df`` (unique on ``keys``) whose text names a product, with it.
+
+    One aggregation over the matched positions only, on the keys ``df`` is already
+    partitioned by, so no text is shuffled again and no join back is needed.
+    """
+    carry = [c for c in df.columns if c not in keys and c != text_col]
+    return _best_match(df, catalog, keys, text_col, carry)
+
+
 def attach_product(df: DataFrame, catalog: DataFrame, keys: list[str],
                    text_col: str = "transcript") -> DataFrame:
     """``df`` (unique on ``keys``) with ``product_id``, ``product_name`` and

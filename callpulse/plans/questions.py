@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callpulse.operators import questions as q
-from callpulse.operators.products import attach_product
+from callpulse.operators.products import rows_with_product
 from callpulse.operators.ranking import top_k
 from callpulse.plans.common import enriched_calls, raw, stored_customer_insights
 
@@ -29,7 +29,10 @@ def most_positive_customers(spark: SparkSession, data_dir: str, k: int = 10) ->
 
 
 def top_complaints_this_month(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
-    as_of_col = F.lit(as_of).cast("date") if as_of else None
+    # Every call row appears in the enriched table, so the latest call date is read
+    # from the raw calls: the scalar subquery then labels nothing.
+    as_of_col = (F.lit(as_of).cast("date") if as_of
+                 else raw(spark, data_dir, "call_transcripts").select(F.max("call_date")).scalar())
     return q.top_complaints(enriched_calls(spark, data_dir), as_of_col)
 
 
@@ -37,7 +40,7 @@ def products_of_calls(spark: SparkSession, data_dir: str, extra=None) -> DataFra
     """Enriched rows grouped by text (and ``extra``), each with its named product."""
     stats = q.pair_stats(enriched_calls(spark, data_dir), extra)
     keys = ["call_id", "transcript"] + ([c for c in stats.columns if c == "month"])
-    return attach_product(stats, raw(spark, data_dir, "products"), keys)
+    return rows_with_product(stats, raw(spark, data_dir, "products"), keys)
 
 
 def worst_product_sentiment(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
@@ -56,7 +59,7 @@ def product_complaint_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_sentiment_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     enriched = enriched_calls(spark, data_dir).where(F.col("call_date").isNotNull())
     stats = q.pair_stats(enriched, [F.trunc("call_date", "month").alias("month")])
-    with_product = attach_product(stats, raw(spark, data_dir, "products"), ["call_id", "transcript", "month"])
+    with_product = rows_with_product(stats, raw(spark, data_dir, "products"), ["call_id", "transcript", "month"])
     return q.product_stats(with_product, ["month", "product_name"]).select(
         "month", "product_name", "total_calls", "avg_sentiment")
 
