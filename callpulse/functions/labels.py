@@ -1,8 +1,10 @@
 """Default call labellers: sentiment label, graded score and support category.
 
 Sentiment is lexicon scoring with negation (after Hu and Liu, KDD 2004, and
-Hutto and Gilbert, ICWSM 2014) over the caller's lines. With ``p`` the favourable
-and ``n`` the unfavourable evidence, a negated word counting for the other side:
+Hutto and Gilbert, ICWSM 2014) over the caller's lines. A lexicon word counts for
+the other side when one of the (up to) three tokens before it in the same
+sentence is a negator. With ``p`` the favourable and ``n`` the unfavourable
+evidence:
 
 * no evidence            -> ``neutral``
 * ``2*min(p,n) >= max``  -> ``mixed``
@@ -10,16 +12,16 @@ and ``n`` the unfavourable evidence, a negated word counting for the other side:
 
 The graded score is ``(p - n) / (p + n)``, 0 without evidence.
 
-The category is the label whose cue phrase occurs first in the caller's lines;
-the declared label order breaks ties and no cue gives NULL.
+The category is the label whose cue phrase occurs first in the caller's word
+sequence; the declared label order breaks ties and no cue gives NULL.
 
 Every label is a function of the transcript alone, so equal transcripts get
 equal labels; a NULL transcript gives NULL labels.
 
-The DataFrame-level helpers compute in stages: the caller text once, then every
-regex count and position once, then the labels from those numbers. Each stage is
-a separate projection that Catalyst keeps, because the expensive columns are read
-more than once by the next stage; the regexes therefore run once per row.
+The DataFrame-level helpers compute in stages: the caller text once, its token
+and word strings once, every regex count and cue position once, then the labels
+from those numbers. Each stage is a separate projection that Catalyst keeps,
+because the expensive columns are read more than once by the next stage.
 """
 
 from __future__ import annotations
@@ -28,29 +30,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callpulse.functions import lexicon
-from callpulse.functions.text import (caller_text, count_matches, first_match_position,
-                                      negated_pattern, phrase_pattern)
+from callpulse.functions.text import (caller_text, count_matches, negated_word_pattern, phrase_tokens,
+                                      token_string, word_pattern, word_string)
 from callpulse.sources.schemas import CATEGORIES
 
-POSITIVE_PATTERN = phrase_pattern(lexicon.POSITIVE_WORDS)
-NEGATIVE_PATTERN = phrase_pattern(lexicon.NEGATIVE_WORDS)
-NEGATED_POSITIVE_PATTERN = negated_pattern(lexicon.POSITIVE_WORDS, lexicon.NEGATORS)
-NEGATED_NEGATIVE_PATTERN = negated_pattern(lexicon.NEGATIVE_WORDS, lexicon.NEGATORS)
+POSITIVE_PATTERN = word_pattern(lexicon.POSITIVE_WORDS)
+NEGATIVE_PATTERN = word_pattern(lexicon.NEGATIVE_WORDS)
+NEGATED_POSITIVE_PATTERN = negated_word_pattern(lexicon.POSITIVE_WORDS, lexicon.NEGATORS)
+NEGATED_NEGATIVE_PATTERN = negated_word_pattern(lexicon.NEGATIVE_WORDS, lexicon.NEGATORS)
 
 _TEXT = "_caller_text"
+_TOKENS, _WORDS = "_token_string", "_word_string"
 _POS, _NEG = "_pos_evidence", "_neg_evidence"
 _CAT = "_category_code"
 
 
-def category_patterns(cues: dict[str, list[str]] | None = None,
-                      labels: list[str] | None = None) -> list[tuple[str, str]]:
-    """``(label, regex)`` per category, in label order. A label without cues is
-    matched by the words of its name."""
+def category_cues(cues: dict[str, list[str]] | None = None,
+                  labels: list[str] | None = None) -> list[tuple[str, list[str]]]:
+    """``(label, cue phrases as token strings)`` per category, in label order. A
+    label without cues is matched by the words of its name."""
     cues = cues or lexicon.CATEGORY_CUES
     out = []
     for label in labels or CATEGORIES:
         phrases = cues.get(label) or label.lower().replace(" or ", " ").split()
-        out.append((label, phrase_pattern(phrases)))
+        out.append((label, sorted({phrase_tokens(p) for p in phrases})))
     return out
 
 
@@ -58,9 +61,13 @@ def _with_caller_text(df: DataFrame, text_col: str) -> DataFrame:
     return df.withColumn(_TEXT, caller_text(F.col(text_col)))
 
 
+def _with_token_strings(df: DataFrame) -> DataFrame:
+    return df.withColumns({_TOKENS: token_string(F.col(_TEXT)), _WORDS: word_string(F.col(_TEXT))})
+
+
 def _with_evidence(df: DataFrame) -> DataFrame:
     """Adds favourable and unfavourable evidence counts (NULL for NULL text)."""
-    text = F.col(_TEXT)
+    text = F.col(_TOKENS)
     raw = df.withColumns({
         "_p": count_matches(text, POSITIVE_PATTERN),
         "_n": count_matches(text, NEGATIVE_PATTERN),
@@ -91,21 +98,31 @@ def _score(p: Column, n: Column) -> Column:
     )
 
 
-def _with_category(df: DataFrame, patterns: list[tuple[str, str]]) -> DataFrame:
-    text = F.col(_TEXT)
-    width = 1 << max(1, (len(patterns) - 1).bit_length())
-    positions = {f"_c{i}": first_match_position(text, pat).cast("long") for i, (_, pat) in enumerate(patterns)}
+def _first_position(words: Column, phrases: list[str]) -> Column:
+    """Earliest character position of any `` phrase `` in a word string, or NULL."""
+    found = [F.when(F.instr(words, f" {p} ") > 0, F.instr(words, f" {p} ")) for p in phrases]
+    return F.least(*found) if len(found) > 1 else found[0]
+
+
+def _with_category(df: DataFrame, cues: list[tuple[str, list[str]]]) -> DataFrame:
+    words = F.col(_WORDS)
+    width = 1 << max(1, (len(cues) - 1).bit_length())
+    positions = {f"_c{i}": _first_position(words, phrases).cast("long") for i, (_, phrases) in enumerate(cues)}
     staged = df.withColumns(positions)
-    codes = [F.when(F.col(f"_c{i}") > 0, F.col(f"_c{i}") * width + i) for i in range(len(patterns))]
+    codes = [F.col(f"_c{i}") * width + i for i in range(len(cues))]
     best = F.least(*codes) if len(codes) > 1 else codes[0]
     return staged.withColumn(_CAT, best).drop(*positions).withColumn(
         "_category_label",
         F.when(F.col(_CAT).isNotNull(),
-               F.element_at(F.array(*[F.lit(label) for label, _ in patterns]),
+               F.element_at(F.array(*[F.lit(label) for label, _ in cues]),
                             (F.col(_CAT) % width + 1).cast("int"))),
     ).drop(_CAT)
 
 
+def _staged(df: DataFrame, text_col: str) -> DataFrame:
+    return _with_evidence(_with_token_strings(_with_caller_text(df, text_col)))
+
+
 def add_labels(df: DataFrame, text_col: str = "transcript",
                sentiment_col: str = "overall_sentiment", category_col: str = "call_category",
                cues: dict[str, list[str]] | None = None, labels: list[str] | None = None) -> DataFrame:
@@ -116,8 +133,7 @@ def add_labels(df: DataFrame, text_col: str = "transcript",
     being pushed below it, where Catalyst would inline the whole regex chain into
     the filter and run it again; filters on other columns still reach the scan.
     """
-    staged = _with_category(_with_evidence(_with_caller_text(df, text_col)),
-                            category_patterns(cues, labels))
+    staged = _with_category(_staged(df, text_col), category_cues(cues, labels))
     pair = F.struct(_sentiment(F.col(_POS), F.col(_NEG)).alias(sentiment_col),
                     F.col("_category_label").alias(category_col))
     return staged.select(*df.columns, F.inline(F.array(pair)))
@@ -126,25 +142,14 @@ def add_labels(df: DataFrame, text_col: str = "transcript",
 def add_text_features(df: DataFrame, text_col: str = "transcript") -> DataFrame:
     """``df`` with ``caller_text`` and the lexicon evidence ``pos_evidence`` and
     ``neg_evidence`` of ``text_col``, as inputs for learned models."""
-    staged = _with_evidence(_with_caller_text(df, text_col))
+    staged = _staged(df, text_col).drop(_TOKENS, _WORDS)
     return staged.withColumnsRenamed({_TEXT: "caller_text", _POS: "pos_evidence", _NEG: "neg_evidence"})
 
 
 def add_sentiment_score(df: DataFrame, text_col: str = "transcript", score_col: str = "score") -> DataFrame:
     """``df`` with the graded sentiment of ``text_col`` in [-1, 1]."""
-    staged = _with_evidence(_with_caller_text(df, text_col))
-    return staged.withColumn(score_col, _score(F.col(_POS), F.col(_NEG))).drop(_TEXT, _POS, _NEG)
-
-
-def sentiment_label(transcript: Column) -> Column:
-    """Sentiment label as a single column expression (for ad-hoc use; the
-    DataFrame helpers are faster on large inputs)."""
-    text = caller_text(transcript)
-    pf = count_matches(text, NEGATED_POSITIVE_PATTERN)
-    nf = count_matches(text, NEGATED_NEGATIVE_PATTERN)
-    p = count_matches(text, POSITIVE_PATTERN) - pf + nf
-    n = count_matches(text, NEGATIVE_PATTERN) - nf + pf
-    return _sentiment(p, n)
+    staged = _staged(df, text_col)
+    return staged.withColumn(score_col, _score(F.col(_POS), F.col(_NEG))).drop(_TEXT, _TOKENS, _WORDS, _POS, _NEG)
 
 
 def label_score(label: Column) -> Column:

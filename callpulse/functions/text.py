@@ -13,11 +13,6 @@ from pyspark.sql import functions as F
 
 # A token is a maximal run of Unicode letters, digits and apostrophes.
 TOKEN = r"[\p{L}\p{N}']+"
-_TOKEN_CHAR = r"[\p{L}\p{N}']"
-_START = r"(?<![\p{L}\p{N}'])"
-_END = r"(?![\p{L}\p{N}'])"
-# Gap between two tokens of one sentence: no sentence punctuation, no line end.
-_GAP = r"[^\p{L}\p{N}'.!?;\r\n]+"
 
 # A speaker line of the caller: "Customer:" or "Caller:", any case, spaces allowed
 # around the name. Group 1 is the spoken text.
@@ -51,26 +46,50 @@ def tokens(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TOKEN), 0)
 
 
-def phrase_pattern(phrases: list[str]) -> str:
-    """Regex matching any phrase on whole-token boundaries; spaces match any gap."""
-    alts = sorted({p.strip().lower() for p in phrases}, key=lambda p: (-len(p), p))
-    body = "|".join(r"[^\p{L}\p{N}']+".join(re.escape(w) for w in p.split()) for p in alts)
-    return f"{_START}(?:{body}){_END}"
+# A sentence mark: ends a sentence for the negation window.
+SENTENCE_MARK = r"[.!?;\r\n]"
+# Longest token that can sit inside a negation window.
+WINDOW_TOKEN = r"[\p{L}\p{N}']{1,64}"
 
 
-def negated_pattern(words: list[str], negators: list[str]) -> str:
-    """Regex matching a negator followed, within three tokens of the same sentence,
-    by one of ``words``. Matches are counted without overlap."""
-    neg = "|".join(sorted(re.escape(n) for n in negators))
-    negator = f"{_START}(?:{neg}|{_TOKEN_CHAR}*n't){_END}"
-    window = f"(?:{_GAP}{TOKEN}){{0,2}}?{_GAP}"
-    return f"{negator}{window}{phrase_pattern(words)}"
+def token_string(text: Column) -> Column:
+    """Tokens and sentence marks of ``text`` in order, joined by single spaces.
 
+    Every later rule reads this string, so the same rule is easy to state on a
+    token list in any engine.
+    """
+    return F.array_join(F.regexp_extract_all(text, F.lit(f"{TOKEN}|{SENTENCE_MARK}"), 0), " ")
 
-def count_matches(text: Column, pattern: str) -> Column:
-    return F.regexp_count(text, F.lit(pattern))
+
+def word_string(text: Column) -> Column:
+    """The words of ``text`` joined by single spaces, with one space on each side,
+    so a phrase occurs exactly where `` phrase `` is a substring."""
+    return F.concat(F.lit(" "), F.array_join(F.regexp_extract_all(text, F.lit(TOKEN), 0), " "), F.lit(" "))
+
+
+def word_pattern(words: list[str]) -> str:
+    """Regex for any of ``words`` as a whole token of a token string."""
+    body = "|".join(re.escape(w) for w in sorted(set(words), key=lambda w: (-len(w), w)))
+    return f"(?<![^ ])(?:{body})(?![^ ])"
 
 
-def first_match_position(text: Column, pattern: str) -> Column:
-    """1-based start of the first match, 0 when there is none."""
-    return F.regexp_instr(text, F.lit(pattern))
+def negated_word_pattern(words: list[str], negators: list[str]) -> str:
+    """Regex for any of ``words`` whose one, two or three preceding tokens include a
+    negator with no sentence mark in between (tokens of at most 64 characters)."""
+    neg = "|".join(re.escape(n) for n in sorted(negators, key=lambda w: (-len(w), w)))
+    negator = rf"(?:{neg}|[\p{{L}}\p{{N}}']{{0,61}}n't)"
+    # Zero, one or two tokens between the negator and the word, spelled out: Java
+    # needs an obvious maximum length inside a lookbehind.
+    # The word is matched first and the lookbehind only checked where one matched.
+    window = f"(?:| {WINDOW_TOKEN}| {WINDOW_TOKEN} {WINDOW_TOKEN})"
+    body = "|".join(re.escape(w) for w in sorted(set(words), key=lambda w: (-len(w), w)))
+    return rf"{word_pattern(words)}(?<=(?:^| ){negator}{window} (?:{body}))"
+
+
+def phrase_tokens(phrase: str) -> str:
+    """A cue phrase as its lower-case tokens joined by single spaces."""
+    return " ".join(re.findall(r"[\w']+", phrase.lower()))
+
+
+def count_matches(text: Column, pattern: str) -> Column:
+    return F.regexp_count(text, F.lit(pattern))

@@ -1,15 +1,19 @@
-"""Reference SQL (DuckDB dialect) over a stored enriched calls table.
-
-These files read a view ``enriched_calls`` (a labelled build of the call table)
-besides the raw tables, and state what the jobs downstream of labelling return.
-They check the relational rules (grain, NULL handling, rounding, ordering)
-independently of the labeller.
+"""Reference SQL (DuckDB dialect) over the labelled tables.
+
+These files read views ``labelled_calls`` (call rows with their labels and
+score), ``enriched_calls`` and ``customer_insights`` besides the raw tables, and
+state what the jobs downstream of labelling return. They check the relational
+rules (grain, NULL handling, rounding, ordering). :func:`with_models` prefixes
+them with the DuckDB statement of the labeller, so they run on the raw tables
+alone.
 """
 
 from __future__ import annotations
 
 from pathlib import Path
 
+from callpulse.plans.sql.labelled import ENRICHED_FROM_LABELLED_SQL, LABELLED_CALLS_SQL
+
 _DIR = Path(__file__).parent
 
 
@@ -19,3 +23,21 @@ def names() -> list[str]:
 
 def load(name: str) -> str:
     return (_DIR / f"{name}.sql").read_text()
+
+
+def with_models(sql: str) -> str:
+    """``sql`` over the raw tables: the labelled, enriched and insight tables are
+    computed first, each once."""
+    return (f"WITH labelled_calls AS MATERIALIZED ({LABELLED_CALLS_SQL}),\n"
+            f"enriched_calls AS MATERIALIZED ({ENRICHED_FROM_LABELLED_SQL}),\n"
+            f"customer_insights AS MATERIALIZED ({load('customer_insights')})\n"
+            f"SELECT * FROM ({sql})")
+
+
+def oracles() -> dict[str, str]:
+    """Every job of this folder, plus the models themselves, as SQL over raw tables."""
+    out = {name: with_models(load(name)) for name in names()}
+    out["enrich_calls"] = with_models("SELECT * FROM enriched_calls")
+    out["stream_enrich_calls"] = out["enrich_calls"]
+    out["export_insights_csv"] = out["customer_insights"]
+    return out
