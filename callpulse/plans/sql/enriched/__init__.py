@@ -12,7 +12,9 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from callpulse.plans.sql.labelled import ENRICHED_FROM_LABELLED_SQL, LABELLED_CALLS_SQL
+from callpulse.plans import sql as raw_sql
+from callpulse.plans.sql.labelled import (ENRICHED_FROM_LABELLED_SQL, LABELLED_CALLS_SQL,
+                                          enriched_from_labelled_sql, labelled_calls_sql)
 
 _DIR = Path(__file__).parent
 
@@ -34,10 +36,23 @@ def with_models(sql: str) -> str:
             f"SELECT * FROM ({sql})")
 
 
+def with_refreshed_models(sql: str) -> str:
+    """``sql`` over the tables after both change feeds: the current calls and
+    customers first, then the labelled, enriched and insight tables over them."""
+    return (f"WITH applied_calls AS MATERIALIZED ({raw_sql.load('apply_call_updates')}),\n"
+            f"applied_customers AS MATERIALIZED ({raw_sql.load('apply_customer_updates')}),\n"
+            f"labelled_calls AS MATERIALIZED ({labelled_calls_sql('applied_calls')}),\n"
+            f"enriched_calls AS MATERIALIZED ({enriched_from_labelled_sql('applied_customers')}),\n"
+            f"customer_insights AS MATERIALIZED ({load('customer_insights')})\n"
+            f"SELECT * FROM ({sql})")
+
+
 def oracles() -> dict[str, str]:
     """Every job of this folder, plus the models themselves, as SQL over raw tables."""
     out = {name: with_models(load(name)) for name in names()}
     out["enrich_calls"] = with_models("SELECT * FROM enriched_calls")
     out["stream_enrich_calls"] = out["enrich_calls"]
     out["export_insights_csv"] = out["customer_insights"]
+    out["refresh_enrichment"] = with_refreshed_models("SELECT * FROM enriched_calls")
+    out["refresh_insights"] = with_refreshed_models("SELECT * FROM customer_insights")
     return out

@@ -66,14 +66,15 @@ def _category() -> str:
     return f"CASE WHEN {code} IS NULL THEN NULL ELSE {labels}[({code}) % {width} + 1] END"
 
 
-def _build() -> str:
+def labelled_calls_sql(calls: str = "call_transcripts") -> str:
+    """The labelled rows of the call table named ``calls``."""
     caller = f"regexp_extract_all(transcript, {_quote(_CALLER)}, 1)"
     return f"""
 WITH ct AS (
   SELECT call_id, customer_id, call_date, transcript,
          lower(translate(CASE WHEN len({caller}) > 0 THEN array_to_string({caller}, chr(10))
                               ELSE transcript END, '’‘', '''''')) AS ct
-  FROM call_transcripts),
+  FROM {calls}),
 tk AS (
   SELECT *, regexp_extract_all(ct, {_quote(_TOKEN_OR_MARK)}) AS t,
          ' ' || array_to_string(regexp_extract_all(ct, {_quote(_TOKEN)}), ' ') || ' ' AS w
@@ -95,11 +96,17 @@ FROM pn
 """
 
 
-LABELLED_CALLS_SQL = _build()
+LABELLED_CALLS_SQL = labelled_calls_sql()
 
-# Enriched calls from a ``labelled_calls`` view (the rows of LABELLED_CALLS_SQL).
-ENRICHED_FROM_LABELLED_SQL = """
+
+def enriched_from_labelled_sql(customers: str = "customers") -> str:
+    """Enriched calls from a ``labelled_calls`` view and the customer table named
+    ``customers``."""
+    return f"""
 SELECT l.call_id, l.customer_id, l.call_date, l.transcript, c.customer_name, c.region, c.loyalty_tier,
        l.overall_sentiment, l.call_category
-FROM labelled_calls l LEFT JOIN customers c ON l.customer_id = c.customer_id
+FROM labelled_calls l LEFT JOIN {customers} c ON l.customer_id = c.customer_id
 """
+
+
+ENRICHED_FROM_LABELLED_SQL = enriched_from_labelled_sql()

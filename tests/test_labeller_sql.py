@@ -29,9 +29,10 @@ def test_scores_match_sql(spark, request, which):
 
 def _jobs():
     from tests.test_enriched_sql import JOBS
-    from callpulse.plans import core, streams
+    from callpulse.plans import changes, core, streams
     return {**JOBS, "enrich_calls": core.enrich_calls, "stream_enrich_calls": streams.stream_enrich_calls,
-            "export_insights_csv": core.export_insights_csv}
+            "export_insights_csv": core.export_insights_csv, "refresh_enrichment": changes.refresh_enrichment,
+            "refresh_insights": changes.refresh_insights}
 
 
 @pytest.mark.parametrize("name", sorted(oracles()))
