@@ -41,3 +41,7 @@ def customers_without_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tier_health_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.tier_health(stored_customer_insights(spark, data_dir))
+
+
+def label_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return r.label_drift_by_month(enriched_calls(spark, data_dir))

@@ -129,3 +129,16 @@ def test_inferred_types(spark):
     assert got[("transactions", "amount")] == "string"
     assert got[("transactions", "purchase_date")] == "string"
     assert got[("customers", "customer_id")] == "string"
+
+
+def test_models_published_only_when_tests_pass(spark, odd, workdir):
+    from callpulse.sources import versioned
+    report = {r.test_name + "/" + r.column_name: r.status
+              for r in core.build_and_test_models(spark, odd, models_root=workdir).collect()}
+    published = [versioned.published_versions(spark, os.path.join(workdir, m))
+                 for m in ("enriched_calls", "customer_insights")]
+    if all(s == "pass" for s in report.values()):
+        assert all(len(v) == 1 for v in published)
+    else:
+        assert all(len(v) == 0 for v in published)
+    assert len(report) == 4
