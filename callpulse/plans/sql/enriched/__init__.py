@@ -55,4 +55,6 @@ def oracles() -> dict[str, str]:
     out["export_insights_csv"] = out["customer_insights"]
     out["refresh_enrichment"] = with_refreshed_models("SELECT * FROM enriched_calls")
     out["refresh_insights"] = with_refreshed_models("SELECT * FROM customer_insights")
+    from callpulse.plans.sql.enriched.changes import INSIGHTS_CHANGE_REPORT_SQL
+    out["insights_change_report"] = INSIGHTS_CHANGE_REPORT_SQL
     return out

@@ -99,13 +99,13 @@ FROM pn
 LABELLED_CALLS_SQL = labelled_calls_sql()
 
 
-def enriched_from_labelled_sql(customers: str = "customers") -> str:
-    """Enriched calls from a ``labelled_calls`` view and the customer table named
-    ``customers``."""
+def enriched_from_labelled_sql(customers: str = "customers", labelled: str = "labelled_calls") -> str:
+    """Enriched calls from the labelled view named ``labelled`` and the customer
+    table named ``customers``."""
     return f"""
 SELECT l.call_id, l.customer_id, l.call_date, l.transcript, c.customer_name, c.region, c.loyalty_tier,
        l.overall_sentiment, l.call_category
-FROM labelled_calls l LEFT JOIN {customers} c ON l.customer_id = c.customer_id
+FROM {labelled} l LEFT JOIN {customers} c ON l.customer_id = c.customer_id
 """
 
 
