@@ -161,3 +161,9 @@ def label_score(label: Column) -> Column:
         .when(label == "mixed", F.lit(0))
         .when(label == "negative", F.lit(-1))
     )
+
+
+def first_label(result: Column, path: str = "$.labels[0]") -> Column:
+    """The first label of a model result given as JSON text (``{"labels": [...]}``
+    by default, or any JSON path), as a string; NULL when absent or malformed."""
+    return F.get_json_object(result, path)

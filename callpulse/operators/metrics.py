@@ -160,3 +160,51 @@ def metrics_across_grain(enriched: DataFrame, insights: DataFrame, by: list[str]
         col = customer_side[n]
         out_cols.append(F.coalesce(col, F.lit(0).cast("long")).alias(n) if n == "total_customers" else col)
     return joined.select(*out_cols)
+
+
+def evaluate_metrics(enriched: DataFrame, insights: DataFrame, names: list[str],
+                     by: list[str] | None = None, where: Column | None = None,
+                     where_on: str = "calls") -> DataFrame:
+    """Named metrics by named dimensions, each metric at its own grain.
+
+    ``names`` and ``by`` may use synonyms (see :func:`resolve`). ``where`` filters
+    the rows of one table (``where_on``: ``calls`` or ``customers``) before
+    grouping. Call metrics grouped by customer dimensions, or customer metrics by
+    call dimensions, go through the many-to-one relationship: each customer counts
+    once per group.
+    """
+    metrics = [resolve(n) for n in names]
+    dims = [resolve(d) for d in (by or [])]
+    unknown = [m for m in metrics if m not in CALL_METRICS + CUSTOMER_METRICS]
+    if unknown:
+        raise KeyError(f"not metrics: {unknown}")
+    if any(d not in DIMENSIONS for d in dims):
+        raise KeyError(f"not dimensions: {[d for d in dims if d not in DIMENSIONS]}")
+    calls = enriched.where(where) if where is not None and where_on == "calls" else enriched
+    customers = insights.where(where) if where is not None and where_on == "customers" else insights
+    call_names = [m for m in metrics if m in CALL_METRICS]
+    customer_names = [m for m in metrics if m in CUSTOMER_METRICS]
+    tables = {DIMENSIONS[d][0] for d in dims}
+    columns = [DIMENSIONS[d][1] for d in dims]
+    if len(tables) > 1:
+        raise ValueError("dimensions must come from one table")
+    table = tables.pop() if tables else None
+    if table in (None, "calls") and not customer_names:
+        return call_metrics(calls, columns, call_names)
+    if table in (None, "customers") and not call_names:
+        return customer_metrics(customers, columns, customer_names)
+    if table == "calls":
+        return metrics_across_grain(calls, customers, columns, call_names, customer_names)
+    if table is None:
+        both = metrics_over_both(calls, customers)
+        return both.select(*metrics)
+    # Call metrics by a customer dimension: each call takes its customer's value.
+    dim_cols = [F.col(c).alias(f"_dim{i}") for i, c in enumerate(columns)]
+    keys = [f"_dim{i}" for i in range(len(columns))]
+    tagged = calls.join(customers.select("customer_id", *dim_cols), on="customer_id", how="inner")
+    per_calls = call_metrics(tagged, keys, call_names)
+    per_customers = customer_metrics(customers.select("*", *dim_cols), keys, customer_names)
+    cond = [per_calls[k].eqNullSafe(per_customers[k]) for k in keys]
+    return per_calls.join(per_customers, on=cond, how="full_outer").select(
+        *[F.coalesce(per_calls[k], per_customers[k]).alias(c) for k, c in zip(keys, columns)],
+        *[per_calls[m] for m in call_names], *[per_customers[m] for m in customer_names])
