@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callpulse.sources.schemas import ENRICHED_CALLS, RAW_KEYS
+from callpulse.sources.schemas import RAW_KEYS
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
@@ -210,9 +210,5 @@ def preview(tables: dict[str, DataFrame], n: int = 5, keys: dict[str, str] | Non
     return _union_all(frames)
 
 
-def _order_window(key: str):
-    from pyspark.sql import Window
+def _order_window(key: str) -> Window:
     return Window.orderBy(F.col(key).asc_nulls_last())
-
-
-ENRICHED_COLUMNS = [f.name for f in ENRICHED_CALLS.fields]

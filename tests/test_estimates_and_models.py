@@ -3,7 +3,6 @@
 import math
 from collections import Counter, defaultdict
 
-from pyspark.sql import functions as F
 
 from callpulse.plans import models, reviews, text
 from callpulse.plans.common import enriched_calls, raw
