@@ -28,20 +28,22 @@ def lexicon_labeller(df: DataFrame) -> DataFrame:
     return add_labels(df, "transcript")
 
 
-def spread_for_cpu(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition a raw table scan on ``key`` when it has fewer partitions than
-    the session has cores.
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread a raw table scan evenly over the session's cores when it has fewer
+    partitions than cores.
 
     Text labelling is CPU-bound per row. A large table already arrives in many
     file splits and is left alone; a small table stored as one file would
-    otherwise be labelled by a single task. Only pass plain scans: counting the
-    partitions of a plan with shuffles would run them.
+    otherwise be labelled by a single task. Rows are spread by their position in
+    the scan, not by a key, so even a call repeated a million times is split
+    evenly; for a file scan the position is the same on every retry. Only pass
+    plain scans: counting the partitions of a plan with shuffles would run them.
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, F.col(key))
+        return df.repartition(cores, F.monotonically_increasing_id())
     return df
 
 

@@ -16,7 +16,7 @@ def raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def raw_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The call table, spread over the session's cores for text work."""
-    return spread_for_cpu(load_table(spark, data_dir, "call_transcripts"), "call_id")
+    return spread_for_cpu(load_table(spark, data_dir, "call_transcripts"))
 
 
 def enriched_calls(spark: SparkSession, data_dir: str) -> DataFrame:
