@@ -97,3 +97,22 @@ def test_turn_speakers(spark, odd):
     counts = Counter(r.speaker for r in turns.select("speaker").collect())
     assert counts["agent"] > 0 and counts["customer"] > 0
     assert turns.where("turn < 1 or text is null").count() == 0
+
+
+def test_preview_rows_are_the_smallest_ids(spark, odd):
+    import json
+    from callpulse.plans import checks
+    from callpulse.sources.schemas import RAW_KEYS
+    got = defaultdict(list)
+    for r in checks.preview_tables(spark, odd).collect():
+        got[r.table_name].append(r)
+    for table, key in RAW_KEYS.items():
+        rows = raw(spark, odd, table).collect()
+        ids = sorted((getattr(r, key) for r in rows), key=lambda v: (v is None, v if v is not None else 0))[:5]
+        shown = sorted(got[table], key=lambda r: r.row_rank)
+        assert [r.row_rank for r in shown] == list(range(1, len(ids) + 1))
+        assert [r.key_value for r in shown] == ids
+        for r in shown:
+            obj = json.loads(r.row_text)
+            assert list(obj) == [c.lower() for c in rows[0].__fields__]
+            assert obj[key] == r.key_value
