@@ -142,3 +142,18 @@ def test_models_published_only_when_tests_pass(spark, odd, workdir):
     else:
         assert all(len(v) == 0 for v in published)
     assert len(report) == 4
+
+
+def test_real_staged_files_match_brute_force(spark, sf01, odd):
+    from callpulse.plans import staging
+    for data_dir in (sf01, odd):
+        files = [(r.file_id, r.target_table, r.body) for r in
+                 spark.read.parquet(os.path.join(data_dir, "staged_files.parquet")).collect()]
+        status, bad = brute_force(files)
+        got = {r.file_id: (r.status, r.rows_loaded) for r in staging.load_staged_csv(spark, data_dir).collect()}
+        assert got == status
+        names = {t: [f.name for f in staged.TARGET_SCHEMAS[t].fields] for t in SCHEMAS}
+        targets = {f: t for f, t, _ in files}
+        want = sorted((fid, no, reason, None if col is None else names[targets[fid]][col])
+                      for probs in bad.values() for (fid, no, reason, col) in probs)
+        assert sorted(tuple(r) for r in staging.staged_records_quarantine(spark, data_dir).collect()) == want
