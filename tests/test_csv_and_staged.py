@@ -6,6 +6,7 @@ import glob
 import io
 import os
 import re
+from collections import defaultdict
 
 from callpulse.plans import core
 from callpulse.sources import csv_io, staged
@@ -157,3 +158,28 @@ def test_real_staged_files_match_brute_force(spark, sf01, odd):
         want = sorted((fid, no, reason, None if col is None else names[targets[fid]][col])
                       for probs in bad.values() for (fid, no, reason, col) in probs)
         assert sorted(tuple(r) for r in staging.staged_records_quarantine(spark, data_dir).collect()) == want
+
+
+def test_real_staged_schema_inference_matches_brute_force(spark, sf01):
+    from callpulse.plans import staging
+    files = [(r.target_table, r.body) for r in spark.read.parquet(os.path.join(sf01, "staged_files.parquet")).collect()]
+    values, headers = defaultdict(list), {}
+    for target, body in files:
+        records = list(csv.reader(io.StringIO(body, newline="")))
+        header = records[0]
+        for i, name in enumerate(header):
+            headers[(target, i + 1)] = min(headers.get((target, i + 1), name), name)
+        for rec in records[1:]:
+            if len(rec) == len(header):
+                for i, v in enumerate(rec):
+                    if v != "":
+                        values[(target, i + 1)].append(v)
+    want = {}
+    for key, name in headers.items():
+        vs = values.get(key, [])
+        kind = next((k for k, t in (("int", "bigint"), ("date", "date"), ("dec", "decimal(10,2)"))
+                     if vs and all(_ok(v, k) for v in vs)), None)
+        want[key] = (name.lower(), {"int": "bigint", "date": "date", "dec": "decimal(10,2)"}.get(kind, "string"))
+    got = {(r.target_table, r.column_position): (r.column_name, r.inferred_type)
+           for r in staging.infer_staged_schema(spark, sf01).collect()}
+    assert got == want
