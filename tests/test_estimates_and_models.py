@@ -116,3 +116,23 @@ def test_preview_rows_are_the_smallest_ids(spark, odd):
             obj = json.loads(r.row_text)
             assert list(obj) == [c.lower() for c in rows[0].__fields__]
             assert obj[key] == r.key_value
+
+
+def test_unsupervised_views_cover_every_text(spark, odd):
+    pairs = raw(spark, odd, "call_transcripts").where("transcript is not null").select("call_id", "transcript") \
+        .distinct().count()
+    clusters = models.cluster_transcripts(spark, odd, k=6).collect()
+    assert len(clusters) == pairs
+    sizes = Counter(r.cluster for r in clusters)
+    assert all(r.cluster_size == sizes[r.cluster] and r.cluster_terms for r in clusters)
+    topics = models.topic_model_calls(spark, odd, k=4).collect()
+    assert len(topics) == pairs
+    for r in topics:
+        if sum(r.topic_mixture) == 0:
+            assert r.topic is None
+            continue
+        assert abs(sum(r.topic_mixture) - 1.0) < 1e-6
+        assert r.topic_weight == max(r.topic_mixture) and r.topic_mixture[r.topic] == r.topic_weight
+    found = text.discover_categories(spark, odd, k=10).collect()
+    assert [r.rank for r in found] == list(range(1, len(found) + 1))
+    assert all(a.calls >= b.calls for a, b in zip(found, found[1:])) and all(r.share <= 0.5 for r in found)
