@@ -96,7 +96,7 @@ def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int
                            "source_no", ["doc_id", "size"], F.col("size"))
     fills = (mix_slots(targets, seed, block_words).groupBy("source_no", "block")
              .agg(F.sum((F.col("words") == block_words).cast("long")).alias("whole"),
-                  F.max(F.when(F.col("words") < block_words, F.col("words"))).alias("part")))
+                  F.max(F.when(F.col("words") < block_words, F.col("words"))).alias("part")).hint("merge"))
     low = F.greatest(F.col("start") - F.col("block") * block_words, F.lit(0))
     high = F.least(F.col("start") + F.col("size") - F.col("block") * block_words, F.lit(block_words))
     taken = F.col("whole") * (high - low) + F.greatest(F.least(high, F.coalesce("part", F.lit(0))) - low, F.lit(0))
