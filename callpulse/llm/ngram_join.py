@@ -202,7 +202,7 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, ngram: in
     Returns a row for every row of ``docs`` (only ``doc_id``, which must not be null, and ``text``
     are read): ``doc_id``; ``class_id``, the smallest ``doc_id`` that links of similar documents
     lead to; and ``n_links``, the number of other documents similar to this one. Letter case and
-    white space do not count. Documents with the same words are one set and link to each other.
+    white space do not count. Rows of one ``doc_id`` must have one text. Documents with the same words are one set and link to each other.
     Texts without words, null ones among them, have no links and are classes of their own.
     """
     text = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -214,8 +214,8 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, ngram: in
     leaves = stored(buckets(reps, similarity, recall, small), "buckets")
     members = stored(leaves.groupBy("rep").agg(F.sort_array(F.collect_set("bucket")).alias("leaves"))
                      .join(reps.select("rep", "copies"), "rep"), "bucket-members")
-    sets = text.join(members.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi") \
-               .mapInArrow(_sets(ngram), "rep long, set binary").dropDuplicates(["rep"])
+    sets = text.join(members.select(F.col("rep").alias("doc_id")).hint("merge"), "doc_id", "left_semi") \
+               .dropDuplicates(["doc_id"]).mapInArrow(_sets(ngram), "rep long, set binary")
     blocks = F.ceil(F.greatest(F.col("members") / block_sets, F.col("total") / BLOCK_NGRAMS)).cast("int")
     block = F.pmod(F.xxhash64("rep", F.lit("block")), F.col("blocks")).cast("int")
     groups = (leaves.withColumn("blocks", blocks).withColumn("block", block)
@@ -236,6 +236,12 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, ngram: in
                     F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")))
 
 
+def drop_similar(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each class of similar ones, all columns as they were."""
+    kept = stored(similar_documents(docs).filter("doc_id = class_id").select("doc_id"), "class-heads")
+    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+
+
 def find_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classes of similar documents over the whole ``documents`` table."""
     return similar_documents(load_table(spark, data_dir, "documents"))

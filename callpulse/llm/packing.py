@@ -29,7 +29,7 @@ from callpulse.sources.tables import load_table
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
-KNOWN_CHUNKS = 300_000
+KNOWN_CHUNKS = 1_000_000
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary"
 
 
