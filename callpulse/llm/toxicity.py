@@ -163,19 +163,26 @@ def train(texts: list[str], labels: np.ndarray, share_toxic: float, seed: int =
     the network learns how far to trust them. Weights make up for the sample's share of toxic texts.
     """
     rng, net = np.random.default_rng(seed), new_network(np.random.default_rng(seed))
-    words = next(split_words([text.lower() for text in texts], 1 << 62))
-    own, sequences, bounds = codes(words)
-    lengths = bounds[:, 1] - bounds[:, 0]
-    every = np.repeat(bounds[:, 0] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-    seen = (np.unique(words.text * np.int64(ROWS) + own),
-            np.unique(np.repeat(words.text * np.int64(ROWS), lengths) + sequences[every]))
-    del every, sequences
-    fold, tables = rng.integers(0, FOLDS, len(texts)), lambda used: [log_odds(pairs, labels, used) for pairs in seen]
-    inputs = np.zeros((len(own), INPUTS), np.float32)
+    chunks = list(split_words([text.lower() for text in texts]))
+    fold, seen = rng.integers(0, FOLDS, len(texts)), ([], [])
+    for words in chunks:
+        own, sequences, bounds = codes(words)
+        sizes, text = bounds[:, 1] - bounds[:, 0], (words.text + words.first) * np.int64(ROWS)
+        every = np.repeat(bounds[:, 0] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        seen[0].append(np.unique(text + own))
+        seen[1].append(np.unique(np.repeat(text, sizes) + sequences[every]))
+    pairs = [np.concatenate(part) for part in seen]
+    tables = lambda used: [log_odds(part, labels, used) for part in pairs]
+    inputs = [np.zeros((max(1, len(words.text)), INPUTS), np.float32) for words in chunks]
     for k in range(FOLDS):
-        mine = fold[words.text] == k
-        inputs[mine] = word_inputs(words, *tables(fold != k))[mine]
-    owner, places, inside = windows(words)
+        odds = tables(fold != k)
+        for words, into in zip(chunks, inputs):
+            mine = np.flatnonzero(fold[words.text + words.first] == k)
+            into[mine] = word_inputs(words, *odds)[mine]
+    shift = np.cumsum([0, *map(len, inputs)])
+    cut = [(owner + words.first, places + at, inside) for words, at in zip(chunks, shift) for owner, places, inside in [windows(words)]]
+    owner, places, inside = (np.concatenate(part) for part in zip(*cut))
+    inputs = np.concatenate(inputs)
     picked = np.where(inside, inputs[places, :2].sum(2), -99).max(1)
     importance = np.where(labels == 1, share_toxic / max(labels.mean(), 1e-9), (1 - share_toxic) / max(1 - labels.mean(), 1e-9))
     mean, square = ({name: np.zeros_like(value) for name, value in net.items()} for _ in range(2))
