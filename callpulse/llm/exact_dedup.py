@@ -99,7 +99,7 @@ def drop_duplicates(docs: DataFrame) -> DataFrame:
                   .select(F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_sha256")), "kept")
     marked = docs.withColumn("kept_sha256", F.sha2(normalised(), 256)) if "kept_sha256" not in docs.columns else docs
     same = marked["doc_id"].eqNullSafe(kept["kept_id"]) & (marked["kept_sha256"] == kept["kept_sha256"])
-    return marked.join(kept, same, "left_semi").dropDuplicates(["doc_id", "kept_sha256"]).select(*docs.columns)
+    return marked.join(kept.hint("merge"), same, "left_semi").dropDuplicates(["doc_id", "kept_sha256"]).select(*docs.columns)
 
 
 def find_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

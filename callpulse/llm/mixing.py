@@ -122,7 +122,7 @@ def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 17) -
               .select(F.col("doc_id").alias("taken_id"),
                       F.floor(F.col("times") + F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 20)) / (1 << 20))
                       .alias("taken_copies")).filter("taken_copies > 0"))
-    return (docs.join(stored(copies, "copies"), F.col("doc_id") == F.col("taken_id"))
+    return (docs.join(stored(copies, "copies").hint("merge"), F.col("doc_id") == F.col("taken_id"))
             .withColumn("taken_copies", F.explode(F.sequence(F.lit(1).cast("long"), "taken_copies")))
             .select(*docs.columns))
 

@@ -239,7 +239,7 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, ngram: in
 def drop_similar(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each class of similar ones, all columns as they were."""
     kept = stored(similar_documents(docs).filter("doc_id = class_id").select("doc_id"), "class-heads")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    return docs.join(kept.hint("merge"), "doc_id", "left_semi").select(*docs.columns)
 
 
 def find_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
