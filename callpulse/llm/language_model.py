@@ -135,9 +135,9 @@ def _count_pairs(hot: dict[int, int], buckets: int):
         doc, at = np.unique(row, return_inverse=True)
         known_log = np.log10(c + 0.5)
         own = np.where(r > DISCOUNTED, np.log10(np.maximum(r, 1)), np.where(r == 0, known_log, 0)) - np.log10(c + 1)
-        sums = [np.bincount(at, weights, len(doc)) for weights in (np.ones(len(at)), c > 0, known_log, own)]
+        sums = [np.bincount(at, weights, len(doc)) for weights in (token == END, np.ones(len(at)), c > 0, known_log, own)]
         sums += [np.bincount(at, low == k, len(doc)) for k in range(DISCOUNTED + 1)]
-        out = list(_deal(0, doc >> 12, doc, np.stack(sums, 1).astype(np.float64)))
+        out = list(_deal(0, doc % buckets, doc, np.stack(sums, 1).astype(np.float64)))
         seen = times > 0
         context, at = np.unique(before[first[seen]], return_inverse=True)
         r, c = times[seen], c[first[seen]]
@@ -151,7 +151,7 @@ def _count_pairs(hot: dict[int, int], buckets: int):
     return work
 
 
-def _weigh_contexts(discount: np.ndarray, size: float):
+def _weigh_contexts(discount: np.ndarray, size: float, buckets: int):
     """For one bucket of contexts: the summed log weights that each document asked for."""
     lost = np.arange(1, DISCOUNTED + 1) * (1 - discount)
 
@@ -165,7 +165,7 @@ def _weigh_contexts(discount: np.ndarray, size: float):
         weight = np.log10(1 + total[:, :DISCOUNTED] @ lost) - np.log10(1 - total[:, DISCOUNTED] / size)
         place = np.minimum(np.searchsorted(known, before), len(known) - 1)
         doc, at = np.unique(row, return_inverse=True)
-        return list(_deal(4, doc >> 12, doc, np.bincount(at, np.where(known[place] == before, weight[place], 0), len(doc))))
+        return list(_deal(4, doc % buckets, doc, np.bincount(at, np.where(known[place] == before, weight[place], 0), len(doc))))
     return work
 
 
@@ -175,9 +175,10 @@ def score_documents(docs: DataFrame) -> DataFrame:
     The model learns from documents whose part of five is not 1; those are ``held_out``. Returns
     ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score`` of the single tokens and ``score``. Null texts count as empty, a lone end token.
-    Letters A to Z count as small ones.
+    Letters A to Z count as small ones. ``doc_id`` must not be null, and rows that repeat one must
+    repeat its text.
     """
-    text = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text",
+    text = docs.select(F.col("doc_id").cast("long").alias("row"), "text",
                        (remainder(5) != 1).alias("train"))
     kinds = "token long, count long, tokens long"
     common = stored(text.mapInArrow(_counts, kinds).groupBy("token").agg(F.sum("count").alias("count"),
@@ -199,7 +200,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     counted = stored(_buckets(text.mapInArrow(deal, PACKED), _count_pairs(hot, buckets), buckets), "pair-counts")
     totals = sum((_unpack(r[0])[0] for r in counted.filter("kind = 3").select("packed").collect()), np.zeros(DISCOUNTED + 2))
     discount, size = discounts(totals[:-1]), trained + 0.5 * (totals[-1] + len(hot) + 1)
-    weights = _buckets(counted.filter("kind in (1, 2)"), _weigh_contexts(discount, size), buckets)
+    weights = _buckets(counted.filter("kind in (1, 2)"), _weigh_contexts(discount, size, buckets), buckets)
     steps = np.log10(discount * np.arange(1, DISCOUNTED + 1))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,16 +212,17 @@ def score_documents(docs: DataFrame) -> DataFrame:
             row, sums = _joined(part, 0, 2)
             asked, weight = _joined(part, 4, 2)
             doc, at = np.unique(row, return_inverse=True)
-            n, known, base, own, *low = (np.bincount(at, column, len(doc)) for column in sums.T)
+            rows, n, known, base, own, *low = (np.bincount(at, column, len(doc)) for column in sums.T)
             score = own + sum(step * count for step, count in zip(steps, low[1:])) - low[0] * np.log10(size)
             score += np.bincount(np.searchsorted(doc, asked), weight, len(doc)) if len(asked) else 0
-            yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(n.astype(np.int64)), pa.array(known.astype(np.int64)),
-                                              pa.array(base - n * np.log10(size)), pa.array(score)],
+            yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array((n / rows).astype(np.int64)),
+                                              pa.array((known / rows).astype(np.int64)),
+                                              pa.array((base - n * np.log10(size)) / rows), pa.array(score / rows)],
                                              ["row", "n_tokens", "n_known", "base_score", "score"])
     scored = counted.filter("kind = 0").unionByName(weights).repartition("key") \
                     .mapInArrow(add_up, "row long, n_tokens long, n_known long, base_score double, score double")
-    return (text.select("row", "doc_id", (~F.col("train")).alias("held_out")).join(scored, "row")
-            .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(trained).cast("long").alias("train_tokens"),
+    return (text.select("row", (~F.col("train")).alias("held_out")).join(scored, "row")
+            .select(F.col("row").alias("doc_id"), "held_out", "n_tokens", "n_known", F.lit(trained).cast("long").alias("train_tokens"),
                     "base_score", "score"))
 
 

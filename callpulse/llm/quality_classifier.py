@@ -11,7 +11,7 @@ import re
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callpulse.llm.labelled import held_out
@@ -21,8 +21,8 @@ from callpulse.sources.tables import load_table
 
 TREES, DEPTH, PENALTY = 16, 3, 0.002
 THRESHOLD = 0.7
-STATISTICS: dict[str, Column] = {
-    "words": F.col("n_words").cast("double"),
+STATISTICS: dict[str, str] = {
+    "words": "CAST(n_words AS DOUBLE)",
     "word_length": share("word_chars", "n_words"),
     "symbols": share("n_symbols", "word_chars"),
     "capitals": share("n_capitals", "word_chars"),
@@ -75,7 +75,7 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     (``held_out``). Returns ``doc_id``, ``held_out``, ``score`` between 0 and 1 and ``predicted``,
     1 from a score of 0.7. Null and empty texts have no words and are scored like any other.
     """
-    measured = stored(measure(docs).select("doc_id", *[value.alias(name) for name, value in STATISTICS.items()]),
+    measured = stored(measure(docs).select("doc_id", *[F.expr(value).alias(name) for name, value in STATISTICS.items()]),
                       "statistics")
     known = labels.filter(F.col("quality").isNotNull() & ~held_out()) \
                   .select("doc_id", F.col("quality").cast("double").alias("label"))

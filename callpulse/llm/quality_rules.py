@@ -19,19 +19,20 @@ from callpulse.sources.tables import load_table
 SYMBOLS = "#*$%&|<>"
 
 
-def share(part: str, whole: str) -> Column:
-    return F.col(part) / F.greatest(F.col(whole), F.lit(1))
-
-
-#: Rules in the order of their bits, each true where a document fails. New rules go to the end.
-RULES: dict[str, Column] = {
-    "too_few_words": F.col("n_words") < 50,
-    "repeated_phrases": 100 * F.col("n_repeat_words") > 50 * F.col("n_words"),
-    "repeated_lines": share("n_dup_lines", "n_lines") > 0.5,
-    "many_symbols": share("n_symbols", "word_chars") > 0.1,
-    "odd_word_length": ~share("word_chars", "n_words").between(2.5, 12),
-    "shouting": share("n_capitals", "word_chars") > 0.4,
-    "few_different_words": (F.col("n_words") >= 50) & (share("n_different_words", "n_words") < 0.1),
+def share(part: str, whole: str) -> str:
+    return f"{part} / greatest({whole}, 1)"
+
+
+#: Rules in the order of their bits, each an SQL condition that holds where a document fails. New
+#: rules go to the end.
+RULES: dict[str, str] = {
+    "too_few_words": "n_words < 50",
+    "repeated_phrases": "100 * n_repeat_words > 50 * n_words",
+    "repeated_lines": share("n_dup_lines", "n_lines") + " > 0.5",
+    "many_symbols": share("n_symbols", "word_chars") + " > 0.1",
+    "odd_word_length": share("word_chars", "n_words") + " NOT BETWEEN 2.5 AND 12",
+    "shouting": share("n_capitals", "word_chars") + " > 0.4",
+    "few_different_words": "n_words >= 50 AND " + share("n_different_words", "n_words") + " < 0.1",
 }
 BIT = {rule: 1 << k for k, rule in enumerate(RULES)}
 #: Versions of the policy, each the rules that must hold.
@@ -92,7 +93,7 @@ def measure(docs: DataFrame) -> DataFrame:
 def ledger(docs: DataFrame) -> DataFrame:
     """The measurements of each document and ``failed``, a long with a bit for each failed rule."""
     bits = reduce(lambda a, b: a.bitwiseOR(b),
-                  [F.when(fails, F.lit(BIT[rule])).otherwise(F.lit(0)).cast("long") for rule, fails in RULES.items()])
+                  [F.when(F.expr(fails), F.lit(BIT[rule])).otherwise(F.lit(0)).cast("long") for rule, fails in RULES.items()])
     return measure(docs).withColumn("failed", bits)
 
 
