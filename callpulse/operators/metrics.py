@@ -169,7 +169,8 @@ def evaluate_metrics(enriched: DataFrame, insights: DataFrame, names: list[str],
 
     ``names`` and ``by`` may use synonyms (see :func:`resolve`). ``where`` filters
     the rows of one table (``where_on``: ``calls`` or ``customers``) before
-    grouping. Call metrics grouped by customer dimensions, or customer metrics by
+    grouping, and the other table through the customers that are left. Dimensions of
+    both tables may be mixed. Call metrics grouped by customer dimensions, or customer metrics by
     call dimensions, go through the many-to-one relationship: each customer counts
     once per group.
     """
@@ -186,22 +187,32 @@ def evaluate_metrics(enriched: DataFrame, insights: DataFrame, names: list[str],
     customer_names = [m for m in metrics if m in CUSTOMER_METRICS]
     tables = {DIMENSIONS[d][0] for d in dims}
     columns = [DIMENSIONS[d][1] for d in dims]
+    if where is not None and where_on == "calls":
+        customers = customers.join(calls.select("customer_id").distinct(), "customer_id", "left_semi")
+    elif where is not None:
+        calls = calls.join(customers.select("customer_id"), "customer_id", "left_semi")
     if len(tables) > 1:
-        raise ValueError("dimensions must come from one table")
+        keys = [f"_dim{i}" for i in range(len(dims))]
+        owned = {k: c for k, d, c in zip(keys, dims, columns) if DIMENSIONS[d][0] == "customers"}
+        tagged = calls.join(customers.select("customer_id", *[F.col(c).alias(k) for k, c in owned.items()]),
+                            "customer_id", "left")
+        tagged = tagged.withColumns({k: F.col(c) for k, c in zip(keys, columns) if k not in owned})
+        return metrics_across_grain(tagged, customers, keys).select(
+            *[F.col(k).alias(c) for k, c in zip(keys, columns)], *metrics)
     table = tables.pop() if tables else None
     if table in (None, "calls") and not customer_names:
         return call_metrics(calls, columns, call_names)
     if table in (None, "customers") and not call_names:
         return customer_metrics(customers, columns, customer_names)
     if table == "calls":
-        return metrics_across_grain(calls, customers, columns, call_names, customer_names)
+        return metrics_across_grain(calls, customers, columns).select(*columns, *metrics)
     if table is None:
         both = metrics_over_both(calls, customers)
         return both.select(*metrics)
     # Call metrics by a customer dimension: each call takes its customer's value.
     dim_cols = [F.col(c).alias(f"_dim{i}") for i, c in enumerate(columns)]
     keys = [f"_dim{i}" for i in range(len(columns))]
-    tagged = calls.join(customers.select("customer_id", *dim_cols), on="customer_id", how="inner")
+    tagged = calls.join(customers.select("customer_id", *dim_cols), on="customer_id", how="left")
     per_calls = call_metrics(tagged, keys, call_names)
     per_customers = customer_metrics(customers.select("*", *dim_cols), keys, customer_names)
     cond = [per_calls[k].eqNullSafe(per_customers[k]) for k in keys]

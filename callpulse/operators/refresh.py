@@ -25,8 +25,8 @@ def fingerprint(text: Column) -> Column:
 def stored_labels(previous: DataFrame) -> DataFrame:
     """One label pair per ``(call_id, transcript fingerprint)`` of a stored table."""
     return (
-        previous.where(F.col("call_id").isNotNull() & F.col("transcript").isNotNull())
-        .groupBy("call_id", fingerprint(F.col("transcript")).alias("_fp"))
+        previous.where(F.col("transcript").isNotNull())
+        .groupBy(F.col("call_id").alias("_id"), fingerprint(F.col("transcript")).alias("_fp"))
         .agg(F.min(F.struct("overall_sentiment", "call_category")).alias("_labels"))
     )
 
@@ -37,7 +37,9 @@ def refresh_enrichment(previous: DataFrame, calls: DataFrame, customers: DataFra
     ``previous`` for unchanged transcripts and labelling the rest."""
     current = calls.select("call_id", "customer_id", "call_date", "transcript",
                            fingerprint(F.col("transcript")).alias("_fp"))
-    matched = current.join(stored_labels(previous), on=["call_id", "_fp"], how="left")
+    stored = stored_labels(previous)
+    same = current["call_id"].eqNullSafe(stored["_id"]) & (current["_fp"] == stored["_fp"])
+    matched = current.join(stored, on=same, how="left")
     reused = (matched.where(F.col("_labels").isNotNull())
               .select("call_id", "customer_id", "call_date", "transcript",
                       F.col("_labels.overall_sentiment").alias("overall_sentiment"),

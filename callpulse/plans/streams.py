@@ -10,10 +10,10 @@ with the one-minute trigger and a fixed target.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from callpulse.plans.common import raw
 from callpulse.session import new_work_path
+from callpulse.sources.tables import table_path
 from callpulse.streaming import jobs
 from callpulse.streaming.jobs import RUN_ONCE, SOURCE_SCHEMAS, StreamTarget
 
@@ -22,26 +22,12 @@ def _target(spark: SparkSession, name: str) -> StreamTarget:
     return StreamTarget(new_work_path(spark, f"{name}-sink"), new_work_path(spark, f"{name}-checkpoint"))
 
 
-def _file_count(spark: SparkSession, folder: str, glob: str) -> int:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder, glob)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = fs.globStatus(path)
-    return len(found) if found is not None else 0
+def _source(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """The table, a folder of part files or a single file, read as a stream of arriving files.
 
-
-def _source(spark: SparkSession, data_dir: str, table: str, key: str | None = None) -> DataFrame:
-    """The table folder read as a stream of arriving files.
-
-    When the folder holds fewer files than the session has cores, each micro-batch
-    is spread over the cores by ``key`` before any per-row text work.
+    A plain path must be a folder, so the table is named by a pattern that matches it alone.
     """
-    glob = f"{table}.parquet"
-    stream = jobs.read_stream(spark, data_dir, SOURCE_SCHEMAS[table], file_glob=glob)
-    cores = spark.sparkContext.defaultParallelism
-    if key and _file_count(spark, data_dir, glob) < cores:
-        stream = stream.repartition(cores, F.col(key))
-    return stream
+    return jobs.read_stream(spark, table_path(data_dir, f"{{{table}}}"), SOURCE_SCHEMAS[table])
 
 
 def _finish(query) -> None:
@@ -50,20 +36,20 @@ def _finish(query) -> None:
 
 def stream_enrich_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     target = _target(spark, "stream_enrich_calls")
-    _finish(jobs.start_label_calls(_source(spark, data_dir, "call_transcripts", "call_id"), target, RUN_ONCE))
+    _finish(jobs.start_label_calls(_source(spark, data_dir, "call_transcripts"), target, RUN_ONCE))
     return jobs.read_enriched(spark, target, raw(spark, data_dir, "customers"))
 
 
 def stream_complaint_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     target = _target(spark, "stream_complaint_alerts")
-    _finish(jobs.start_complaint_alerts(_source(spark, data_dir, "call_transcripts", "call_id"),
+    _finish(jobs.start_complaint_alerts(_source(spark, data_dir, "call_transcripts"),
                                         raw(spark, data_dir, "customers"), target, RUN_ONCE))
     return jobs.read_alerts(spark, target)
 
 
 def stream_category_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     target = _target(spark, "stream_category_daily_counts")
-    _finish(jobs.start_category_daily_counts(_source(spark, data_dir, "call_transcripts", "call_id"),
+    _finish(jobs.start_category_daily_counts(_source(spark, data_dir, "call_transcripts"),
                                              target, RUN_ONCE))
     return jobs.read_category_daily_counts(spark, target)
 

@@ -55,7 +55,7 @@ def recent_billing_summary(spark: SparkSession, data_dir: str, n: int = 20,
     latest = calls.orderBy(F.col("call_date").desc_nulls_last(), F.col("call_id").desc(),
                            F.col("transcript").asc()).limit(n).withColumn("_g", F.lit(1)).checkpoint()
     score = label_score(F.col("overall_sentiment"))
-    summary = latest.groupBy("_g").agg(
+    summary = latest.agg(
         F.count(F.lit(1)).alias("call_count"),
         F.min("call_date").alias("first_call_date"),
         F.max("call_date").alias("last_call_date"),
@@ -64,7 +64,7 @@ def recent_billing_summary(spark: SparkSession, data_dir: str, n: int = 20,
         rounded_mean(F.sum(score), F.count(score), 4).alias("avg_sentiment"))
     sentences = tx.key_sentences(latest.where(F.col("transcript").isNotNull()), ["_g"], 3)
     empty = F.array().cast("array<string>")
-    return (summary.join(sentences, on="_g", how="left")
+    return (summary.withColumn("_g", F.lit(1)).join(sentences, on="_g", how="left")
             .select("call_count", "first_call_date", "last_call_date", "negative_count", "positive_count",
                     "avg_sentiment", F.coalesce("key_sentences", empty).alias("key_sentences")))
 

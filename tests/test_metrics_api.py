@@ -53,7 +53,7 @@ def test_call_metric_by_customer_dimension(tables):
     enriched, insights = tables
     got = {r.sentiment_trend: r.total_calls
            for r in m.evaluate_metrics(enriched, insights, ["total_calls"], ["trend"]).collect()}
-    assert sum(got.values()) == enriched.where("customer_id is not null and call_id is not null").count()
+    assert sum(got.values()) == enriched.where("call_id is not null").count()
 
 
 def test_first_label_of_json_results(spark):
