@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callpulse.operators.enrich import Labeller, attach_customer, label_calls
+from callpulse.operators.enrich import Labeller, attach_customer, label_calls, lexicon_labeller
 
 
 def fingerprint(text: Column) -> Column:
@@ -49,6 +49,26 @@ def refresh_enrichment(previous: DataFrame, calls: DataFrame, customers: DataFra
     return attach_customer(reused.unionByName(fresh), customers)
 
 
+def refresh_labels(stored: DataFrame, calls: DataFrame, version: int, labeller: Labeller | None = None) -> DataFrame:
+    """The labels of each distinct ``(call_id, transcript)`` of ``calls`` under labeller ``version``.
+
+    ``stored`` has ``call_id``, ``transcript_sha256``, ``labeller_version`` and both labels. Its labels
+    of the same version stay; only the other calls are labelled (``relabelled``).
+    """
+    current = calls.select("call_id", "transcript", fingerprint(F.col("transcript")).alias("transcript_sha256"))
+    valid = stored.where(F.col("labeller_version") == version).select(
+        F.col("call_id").alias("_id"), F.col("transcript_sha256").alias("_fp"),
+        F.struct("overall_sentiment", "call_category").alias("_labels"))
+    same = current["call_id"].eqNullSafe(valid["_id"]) & current["transcript_sha256"].eqNullSafe(valid["_fp"])
+    keys = current.select("call_id", "transcript_sha256").distinct()
+    kept = keys.join(valid, on=keys["call_id"].eqNullSafe(valid["_id"])
+                     & keys["transcript_sha256"].eqNullSafe(valid["_fp"]))
+    fresh = (labeller or lexicon_labeller)(current.join(valid, on=same, how="left_anti")).drop("transcript").distinct()
+    columns = ["call_id", "transcript_sha256", F.lit(version).cast("long").alias("labeller_version")]
+    return kept.select(*columns, "_labels.*", F.lit(False).alias("relabelled")).unionByName(
+        fresh.select(*columns, "overall_sentiment", "call_category", F.lit(True).alias("relabelled")))
+
+
 def changed_rows(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     """Per key whose row differs: ``added``, ``removed`` or ``changed`` and the names
     of the differing columns in table order (NULLs compare equal).

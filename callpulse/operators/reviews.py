@@ -20,7 +20,7 @@ FIELDS = {"sentiment": "sentiment", "category": "category"}
 
 def normalized_reviews(labels: DataFrame) -> DataFrame:
     """Reviews with ``sentiment`` trimmed and lower-cased and ``category`` trimmed."""
-    return labels.select("review_id", "call_id", "reviewer_id",
+    return labels.select("review_id", "call_id", "reviewer_id", "reviewed_at",
                          F.lower(F.trim("sentiment")).alias("sentiment"),
                          F.trim("category").alias("category"))
 
@@ -54,6 +54,28 @@ def reviewer_agreement(labels: DataFrame) -> DataFrame:
                                               F.col("agreeing_pairs") / F.col("review_pairs")))
 
 
+def reviewer_workload(labels: DataFrame) -> DataFrame:
+    """Per reviewer and month (UTC): reviews, and how often they agree with other reviewers' of the
+    same calls. A review pairs with all reviews of its call less those by its own reviewer."""
+    month = F.trunc(F.to_utc_timestamp("reviewed_at", F.current_timezone()), "month")
+    reviews = normalized_reviews(labels).withColumn("month", month)
+    out = reviews.groupBy("reviewer_id", "month").agg(F.count(F.lit(1)).alias("reviews"))
+    for field in FIELDS:
+        mine = (reviews.where(F.col(field).isNotNull()).groupBy("call_id", "reviewer_id", "month", F.col(field).alias("v"))
+                .agg(F.count(F.lit(1)).alias("n")))
+        sized = mine
+        for name, keys in {"all": ["call_id"], "own": ["call_id", "reviewer_id"], "alike": ["call_id", "v"],
+                           "own_alike": ["call_id", "v", "reviewer_id"]}.items():
+            sized = sized.join(mine.groupBy(*keys).agg(F.sum("n").alias(name)), keys)
+        pairs, agreeing = F.sum(F.expr("n * (all - own)")), F.sum(F.expr("n * (alike - own_alike)"))
+        per = sized.groupBy("reviewer_id", "month").agg(pairs.alias("pairs"), agreeing.alias("agreeing"))
+        out = (out.join(per, ["reviewer_id", "month"], "left")
+               .withColumn(f"{field}_pairs", F.coalesce("pairs", F.lit(0)).cast("long"))
+               .withColumn(f"{field}_agreement", F.when(F.col("pairs") > 0, F.col("agreeing") / F.col("pairs")))
+               .drop("pairs", "agreeing"))
+    return out
+
+
 def _enriched_labels(enriched: DataFrame) -> DataFrame:
     """Distinct ``(call_id, label_field, label)`` of enriched rows, lower-cased."""
     s = enriched.select("call_id", F.lit("sentiment").alias("label_field"),

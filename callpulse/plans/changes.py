@@ -7,6 +7,7 @@
   new location, never over the table it reads.
 * ``refresh_insights``: the customer insights recomputed in full from the refreshed
   enrichment and published atomically as a new table version.
+* ``refresh_stored_labels``: a standing table of call labels brought up to date.
 * ``insights_change_report``: which customers' insight rows the refresh added,
   removed or changed, and which columns changed.
 """
@@ -22,6 +23,9 @@ from callpulse.session import new_work_path
 from callpulse.sources import versioned
 from callpulse.sources.tables import store_table
 
+#: Version of the labeller; labels stored under another one are made anew.
+LABELLER_VERSION = 3
+
 
 def apply_call_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.apply_call_updates(raw(spark, data_dir, "call_transcripts"),
@@ -60,6 +64,19 @@ def refresh_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_insights(refreshed, spark, data_dir)
 
 
+def refresh_stored_labels(spark: SparkSession, data_dir: str, table_root: str | None = None,
+                          version: int = LABELLER_VERSION) -> DataFrame:
+    """Refresh the labels published at ``table_root``, or ``stored_labels`` before the first publication,
+    and publish the result as the table's next version."""
+    root = table_root or new_work_path(spark, "stored_labels")
+    stored = versioned.read_current(spark, root)
+    if stored is None:
+        stored = raw(spark, data_dir, "stored_labels")
+    calls = changes.apply_call_updates(raw_calls(spark, data_dir), raw(spark, data_dir, "call_updates"))
+    versioned.publish(refresh.refresh_labels(stored, calls, version), root)
+    return versioned.read_current(spark, root)
+
+
 def insights_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     previous = stored_enriched_calls(spark, data_dir)
     before = store_table(customer_insights(previous, raw(spark, data_dir, "transactions")),

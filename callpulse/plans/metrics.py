@@ -35,3 +35,10 @@ def metrics_across_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     insights = insights_from(enriched, spark, data_dir, store=False)
     return m.metrics_across_grain(enriched, insights, ["call_category"],
                                   ["total_calls", "avg_sentiment"])
+
+
+def metrics_by_region_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All metrics by the caller's region and the customer's sentiment trend."""
+    enriched = stored_enriched_calls(spark, data_dir)
+    return m.evaluate_metrics(enriched, insights_from(enriched, spark, data_dir), m.CALL_METRICS + m.CUSTOMER_METRICS,
+                              by=["region", "sentiment_trend"])

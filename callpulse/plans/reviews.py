@@ -1,6 +1,7 @@
 """Jobs over the human review labels.
 
 * ``reviewer_agreement``: how often two reviewers of a call agree.
+* ``reviewer_workload``: reviews and agreement per reviewer and month.
 * ``evaluate_enrichment_accuracy``: how often the labeller agrees with reviews.
 * ``label_disagreement_queue``: reviews that disagree with the labeller.
 * ``sample_calls_for_review``: a random sample of unreviewed calls per category,
@@ -23,6 +24,10 @@ def reviewer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.reviewer_agreement(raw(spark, data_dir, "call_labels"))
 
 
+def reviewer_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reviews.reviewer_workload(raw(spark, data_dir, "call_labels"))
+
+
 def evaluate_enrichment_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.enrichment_accuracy(enriched_calls(spark, data_dir), raw(spark, data_dir, "call_labels"))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from callpulse.operators import changes, refresh
 from callpulse.operators.enrich import enrich_calls, label_calls
 from callpulse.operators.reports import call_volume_by_month
+from callpulse.plans import changes as change_jobs
 from callpulse.plans.common import raw
 from callpulse.sources.schemas import CALL_TRANSCRIPTS, CALL_UPDATES, CUSTOMER_UPDATES, TRANSACTIONS
 from callpulse.streaming import jobs
@@ -132,3 +133,13 @@ def test_refresh_reuses_stored_labels_and_labels_the_rest(spark, odd):
 def test_call_volume_counts_repeats(spark, odd):
     got = {r.month: r for r in call_volume_by_month(raw(spark, odd, "call_transcripts")).collect()}
     assert sum(r.call_rows for r in got.values()) == raw(spark, odd, "call_transcripts").count()
+
+
+def test_refreshed_labels_are_kept_by_the_next_run(spark, odd, workdir):
+    root = os.path.join(workdir, "labels")
+    first = change_jobs.refresh_stored_labels(spark, odd, root)
+    again = change_jobs.refresh_stored_labels(spark, odd, root)
+    assert first.where("relabelled").count() > 0 and again.where("relabelled").count() == 0
+    assert rows_of(first.drop("relabelled")) == rows_of(again.drop("relabelled"))
+    calls = change_jobs.apply_call_updates(spark, odd)
+    assert first.count() == calls.select("call_id", "transcript").distinct().count()
