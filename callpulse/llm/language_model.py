@@ -11,7 +11,8 @@ each context sum to 1:
     p(w)     = (c(w) + 0.5) / (N + 0.5 (V + 1))
 
 Each token is the context of one other, the end being that of the first, so the factors c(v) + 1
-are summed with the tokens; only unseen pairs ask their context's bucket for its weight.
+are summed with the tokens; only unseen pairs ask their context's bucket for its weight. The weights
+of common contexts are few and go to the documents instead, so that no bucket gathers all their pairs.
 """
 
 from __future__ import annotations
@@ -119,7 +120,8 @@ def discounts(times: np.ndarray) -> np.ndarray:
 
 def _count_pairs(hot: dict[int, int], buckets: int):
     """For one bucket of tokens: sums for each document (kind 0), what contexts need (1), the unseen
-    pairs that ask for their context's weight (2), and totals (3)."""
+    pairs that ask for their context's weight (2), totals (3), and for common contexts what they need
+    (5) and the documents that ask for their weight (6)."""
     hot_token, hot_count = np.array(sorted(hot), np.uint64), np.array([hot[k] for k in sorted(hot)], np.float64)
 
     def work(held: list[tuple]) -> list[tuple]:
@@ -143,18 +145,44 @@ def _count_pairs(hot: dict[int, int], buckets: int):
         r, c = times[seen], c[first[seen]]
         needs = [np.bincount(at, r == k, len(context)) for k in range(1, DISCOUNTED + 1)]
         needs.append(np.bincount(at, c + 0.5, len(context)))
-        out += _deal(1, (context % np.uint64(buckets)).astype(np.int64), context, np.stack(needs, 1).astype(np.float64))
-        unseen = low == 0
-        out += _deal(2, (before[unseen] % np.uint64(buckets)).astype(np.int64), before[unseen], row[unseen])
+        needs, wide = np.stack(needs, 1).astype(np.float64), np.isin(context, hot_token)
+        out += _deal(1, (context[~wide] % np.uint64(buckets)).astype(np.int64), context[~wide], needs[~wide])
+        out.append((5, 0, _pack(context[wide], needs[wide])))
+        unseen, wide = low == 0, np.isin(before, hot_token)
+        ask, ask_wide = unseen & ~wide, unseen & wide
+        out += _deal(2, (before[ask] % np.uint64(buckets)).astype(np.int64), before[ask], row[ask])
+        out += _deal(6, row[ask_wide] % buckets, row[ask_wide], before[ask_wide])
         totals = [(r == k).sum() for k in range(1, DISCOUNTED + 2)] + [((count > 0) & ~common).sum()]
         return [*out, (3, 0, _pack(np.array(totals)))]
     return work
 
 
-def _weigh_contexts(discount: np.ndarray, size: float, buckets: int):
-    """For one bucket of contexts: the summed log weights that each document asked for."""
+def _log_weight(needs: np.ndarray, discount: np.ndarray, size: float) -> np.ndarray:
+    """The log weight of contexts, less the factors that are summed with the tokens."""
     lost = np.arange(1, DISCOUNTED + 1) * (1 - discount)
+    return np.log10(1 + needs[:, :DISCOUNTED] @ lost) - np.log10(1 - needs[:, DISCOUNTED] / size)
+
+
+def _common_needs(counted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The common contexts, sorted, and what they need, summed over all buckets."""
+    names = [f"need_{k}" for k in range(DISCOUNTED + 1)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for packed in batch.column("packed").to_pylist():
+                context, needs = _unpack(packed)
+                yield pa.RecordBatch.from_arrays([pa.array(context.view(np.int64)), *[pa.array(n) for n in needs.T]],
+                                                 ["context", *names])
+    rows = (counted.filter("kind = 5").select("packed")
+            .mapInArrow(run, ", ".join(["context long", *[f"{name} double" for name in names]]))
+            .groupBy("context").agg(*[F.sum(name) for name in names]).collect())
+    context = np.array([row[0] for row in rows], np.int64).view(np.uint64)
+    order = np.argsort(context)
+    return context[order], np.array([row[1:] for row in rows], np.float64).reshape(-1, DISCOUNTED + 1)[order]
+
 
+def _weigh_contexts(discount: np.ndarray, size: float, buckets: int):
+    """For one bucket of contexts: the summed log weights that each document asked for."""
     def work(held: list[tuple]) -> list[tuple]:
         context, needs = _joined(held, 1, 2)
         before, row = _joined(held, 2, 2)
@@ -162,7 +190,7 @@ def _weigh_contexts(discount: np.ndarray, size: float, buckets: int):
             return []
         known, at = np.unique(context, return_inverse=True)
         total = np.stack([np.bincount(at, column, len(known)) for column in needs.T], 1)
-        weight = np.log10(1 + total[:, :DISCOUNTED] @ lost) - np.log10(1 - total[:, DISCOUNTED] / size)
+        weight = _log_weight(total, discount, size)
         place = np.minimum(np.searchsorted(known, before), len(known) - 1)
         doc, at = np.unique(row, return_inverse=True)
         return list(_deal(4, doc % buckets, doc, np.bincount(at, np.where(known[place] == before, weight[place], 0), len(doc))))
@@ -201,6 +229,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
     totals = sum((_unpack(r[0])[0] for r in counted.filter("kind = 3").select("packed").collect()), np.zeros(DISCOUNTED + 2))
     discount, size = discounts(totals[:-1]), trained + 0.5 * (totals[-1] + len(hot) + 1)
     weights = _buckets(counted.filter("kind in (1, 2)"), _weigh_contexts(discount, size, buckets), buckets)
+    common_context, needs = _common_needs(counted)
+    common_weight = _log_weight(needs, discount, size)
     steps = np.log10(discount * np.arange(1, DISCOUNTED + 1))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,11 +245,15 @@ def score_documents(docs: DataFrame) -> DataFrame:
             rows, n, known, base, own, *low = (np.bincount(at, column, len(doc)) for column in sums.T)
             score = own + sum(step * count for step, count in zip(steps, low[1:])) - low[0] * np.log10(size)
             score += np.bincount(np.searchsorted(doc, asked), weight, len(doc)) if len(asked) else 0
+            asked, context = _joined(part, 6, 2)
+            if len(asked):
+                weight = common_weight[np.searchsorted(common_context, context)]
+                score += np.bincount(np.searchsorted(doc, asked), weight, len(doc))
             yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array((n / rows).astype(np.int64)),
                                               pa.array((known / rows).astype(np.int64)),
                                               pa.array((base - n * np.log10(size)) / rows), pa.array(score / rows)],
                                              ["row", "n_tokens", "n_known", "base_score", "score"])
-    scored = counted.filter("kind = 0").unionByName(weights).repartition("key") \
+    scored = counted.filter("kind in (0, 6)").unionByName(weights).repartition("key") \
                     .mapInArrow(add_up, "row long, n_tokens long, n_known long, base_score double, score double")
     return (text.select("row", (~F.col("train")).alias("held_out")).join(scored, "row")
             .select(F.col("row").alias("doc_id"), "held_out", "n_tokens", "n_known", F.lit(trained).cast("long").alias("train_tokens"),

@@ -114,6 +114,14 @@ def test_language_model_is_normalised_and_beats_single_tokens(docs):
     assert sum(row["score"] for row in found.values()) > sum(row["base_score"] for row in found.values())
 
 
+def test_common_contexts_score_like_others(docs, monkeypatch):
+    scores = []
+    for share in (1, 2000):
+        monkeypatch.setattr(language_model, "HOT", share)
+        scores.append({k: row["score"] for k, row in rows_by_id(language_model.score_documents(docs)).items()})
+    assert scores[0] == pytest.approx(scores[1])
+
+
 def test_reply_trees(spark):
     # An invented exchange: message 1 has two replies, of which the second scores higher.
     rows = [(1, 1, None, "user", "hi <|end|> <\\|", 0.0), (1, 2, 1, "assistant", "no", 0.1), (1, 3, 1, "assistant", "yes <|", 0.9),
