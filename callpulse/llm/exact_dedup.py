@@ -95,11 +95,12 @@ def exact_duplicates(docs: DataFrame, block_chars: int = BLOCK_CHARS, shelf_bits
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts, all columns as they were."""
-    kept = stored(exact_duplicates(docs).filter("kept")
-                  .select(F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_sha256")), "kept")
-    marked = docs.withColumn("kept_sha256", F.sha2(normalised(), 256)) if "kept_sha256" not in docs.columns else docs
-    same = marked["doc_id"].eqNullSafe(kept["kept_id"]) & (marked["kept_sha256"] == kept["kept_sha256"])
-    return marked.join(kept.hint("merge"), same, "left_semi").dropDuplicates(["doc_id", "kept_sha256"]).select(*docs.columns)
+    key = "kept_key"
+    while key in docs.columns:
+        key += "_"
+    kept = stored(exact_duplicates(docs).filter("kept").select(F.concat_ws(":", "doc_id", "text_sha256").alias(key)), "kept")
+    marked = docs.withColumn(key, F.concat_ws(":", "doc_id", F.sha2(normalised(), 256)))
+    return marked.join(kept.hint("merge"), key, "left_semi").dropDuplicates([key]).select(*docs.columns)
 
 
 def find_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
