@@ -26,14 +26,14 @@ def normalised(text: Column | str = "text") -> Column:
 def name_values(rows: DataFrame, shelf_bits: int = 64) -> DataFrame:
     """Replace column ``value`` by ``name``, an integer equal for equal values only.
 
-    Values are sorted onto shelves by a hash. The smallest and the largest value of a shelf tell
-    whether it holds a single one; such shelves are numbered in order, and only their numbers go
-    back to the rows. Values that share a shelf with others are sorted and numbered in full, from
+    Values are sorted onto shelves by a hash. The distinct values of a shelf, of which a 64-bit hash
+    leaves one or two, tell whether it holds a single one; such shelves are numbered in order, and
+    only their numbers go back to the rows. Values that share a shelf with others are sorted and numbered in full, from
     -1 downwards.
     """
     shelf = F.xxhash64("value")
     rows = rows.withColumn("shelf", shelf if shelf_bits == 64 else F.pmod(shelf, F.lit(2 ** shelf_bits)))
-    shelves = stored(rows.groupBy("shelf").agg((F.min("value") == F.max("value")).alias("single"))
+    shelves = stored(rows.groupBy("shelf").agg((F.size(F.collect_set("value")) == 1).alias("single"))
                      .sortWithinPartitions("shelf").withColumn("name", F.monotonically_increasing_id()), "shelves")
     named = rows.drop("value").join(shelves.filter("single").drop("single"), "shelf").drop("shelf")
     crowded = shelves.filter(~F.col("single")).select("shelf")
