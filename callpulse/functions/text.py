@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 # A token is a maximal run of Unicode letters, digits and apostrophes.
 TOKEN = r"[\p{L}\p{N}']+"
 
-# A speaker line of the caller: "Customer:" or "Caller:", any case, spaces allowed
-# around the name. Group 1 is the spoken text.
-_CALLER_LINE = r"(?im)^[ \t]*(?:customer|caller)[ \t]*:[ \t]*([^\r\n]*)"
+# A turn of the caller: "Customer:" or "Caller:", any case, spaces allowed around the
+# name, and the lines after it up to one that names a speaker (one to three words before
+# a colon). Group 1 is the spoken text.
+_CALLER_TURN = (r"(?im)^[ \t]*(?:customer|caller)[ \t]*:[ \t]*"
+                r"([^\r\n]*(?:\R(?![ \t]*[^\s:]++(?:[ \t]++[^\s:]++){0,2}[ \t]*:)[^\r\n]*)*+)")
 
 
 def normalize(text: Column) -> Column:
@@ -25,22 +27,15 @@ def normalize(text: Column) -> Column:
 
 
 def caller_text(transcript: Column) -> Column:
-    """The caller's lines of a transcript joined by newlines, normalized.
+    """The caller's turns of a transcript joined by newlines, normalized.
 
     Agent lines are upbeat by script, so only what the caller says decides tone
     and topic. A transcript without any caller prefix is used whole.
     """
-    lines = F.regexp_extract_all(transcript, F.lit(_CALLER_LINE), 1)
+    lines = F.regexp_extract_all(transcript, F.lit(_CALLER_TURN), 1)
     return normalize(F.when(F.size(lines) > 0, F.array_join(lines, "\n")).otherwise(transcript))
 
 
-def opening_statement(transcript: Column) -> Column:
-    """The caller's first line, normalized: where callers say why they call.
-    The whole text when no caller prefix is present."""
-    lines = F.regexp_extract_all(transcript, F.lit(_CALLER_LINE), 1)
-    return normalize(F.when(F.size(lines) > 0, F.element_at(lines, 1)).otherwise(transcript))
-
-
 def tokens(text: Column) -> Column:
     """Lower-cased tokens of ``text`` as an array (NULL for NULL text)."""
     return F.regexp_extract_all(F.lower(text), F.lit(TOKEN), 0)

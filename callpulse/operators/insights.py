@@ -5,7 +5,8 @@ and the latest and latest-negative calls as ``max`` over ordered structs. Partia
 aggregation therefore reduces even a customer that holds a third of all calls to
 one row per input partition before the shuffle; no window has to sort a hot
 customer's calls in one task. Purchases are aggregated per customer the same way
-and joined on the already co-partitioned key.
+and joined on the already co-partitioned key. Calls that carry no profile yet get
+it after they are summed, so the customer table too meets one row per caller.
 """
 
 from __future__ import annotations
@@ -18,6 +19,23 @@ from callpulse.functions.numeric import rounded_mean, trend
 from callpulse.sources.schemas import CUSTOMER_INSIGHTS
 
 
+PROFILE = ["customer_name", "region", "loyalty_tier"]
+
+
+def with_profiles(per_customer: DataFrame, customers: DataFrame, counts: list[str]) -> DataFrame:
+    """Attach ``customer_name`` and ``profile`` to calls summed per customer.
+
+    An enriched call repeats for each row of its customer id, so the sums named in
+    ``counts`` are multiplied by the number of those rows.
+    """
+    profiles = (customers.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
+                .agg(F.min(F.struct(*PROFILE)).alias("profile"), F.min("customer_name").alias("customer_name"),
+                     F.count(F.lit(1)).alias("copies")))
+    copies = F.coalesce("copies", F.lit(1))
+    return (per_customer.join(profiles, on="customer_id", how="left")
+            .withColumns({c: F.col(c) * copies for c in counts}).drop("copies"))
+
+
 def scored_calls(enriched: DataFrame) -> DataFrame:
     """Enriched rows with the numeric ``sentiment_score`` of their label."""
     return enriched.withColumn("sentiment_score", label_score(F.col("overall_sentiment")))
@@ -31,15 +49,19 @@ def latest_of(*fields: str, where=None):
     return F.max(s if where is None else F.when(where, s))
 
 
-def call_rollup(enriched: DataFrame) -> DataFrame:
-    """Per non-NULL customer: profile, call count, score sums, latest calls."""
+def call_rollup(calls: DataFrame, customers: DataFrame | None = None) -> DataFrame:
+    """Per non-NULL customer: profile, call count, score sums, latest calls.
+
+    ``calls`` are enriched, or only labelled when ``customers`` is given.
+    """
     negative = F.col("overall_sentiment") == "negative"
-    return (
-        scored_calls(enriched)
+    profile = [F.min(F.struct(*PROFILE)).alias("profile")] if customers is None else []
+    per_customer = (
+        scored_calls(calls)
         .where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(
-            F.min(F.struct("customer_name", "region", "loyalty_tier")).alias("profile"),
+            *profile,
             F.count(F.lit(1)).alias("total_calls"),
             F.sum("sentiment_score").alias("score_sum"),
             F.count("sentiment_score").alias("score_count"),
@@ -48,6 +70,9 @@ def call_rollup(enriched: DataFrame) -> DataFrame:
             latest_of("call_category", "transcript", where=negative).alias("latest_negative"),
         )
     )
+    if customers is None:
+        return per_customer
+    return with_profiles(per_customer, customers, ["total_calls", "score_sum", "score_count", "negative_call_count"])
 
 
 def spend_metrics(transactions: DataFrame) -> DataFrame:
@@ -71,9 +96,10 @@ def spend_metrics(transactions: DataFrame) -> DataFrame:
     )
 
 
-def customer_insights(enriched: DataFrame, transactions: DataFrame) -> DataFrame:
-    """The customer insights table from enriched calls and raw purchases."""
-    calls = call_rollup(enriched)
+def customer_insights(calls: DataFrame, transactions: DataFrame, customers: DataFrame | None = None) -> DataFrame:
+    """The customer insights table from raw purchases and enriched calls, or from calls
+    that are only labelled when ``customers`` is given."""
+    calls = call_rollup(calls, customers)
     spend = spend_metrics(transactions)
     avg = rounded_mean(F.col("score_sum"), F.col("score_count"), 4)
     latest_score = label_score(F.col("latest.overall_sentiment"))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from callpulse.functions.labels import label_score
 from callpulse.functions.numeric import rounded_mean
-from callpulse.operators.ranking import in_month_of, top_k
+from callpulse.operators.insights import with_profiles
+from callpulse.operators.ranking import latest_month, top_k
 
 
 def _score() -> Column:
@@ -32,30 +33,29 @@ def worst_category(enriched: DataFrame, k: int = 1) -> DataFrame:
     return top_k(per, [F.col("avg_sentiment").asc(), F.col("call_category").asc()], k)
 
 
-def most_positive_customers(enriched: DataFrame, k: int = 10) -> DataFrame:
+def most_positive_customers(labelled: DataFrame, customers: DataFrame, k: int = 10) -> DataFrame:
     """Customers by positive calls, then mean sentiment (NULL last), then id."""
-    per = (enriched.where(F.col("customer_id").isNotNull())
+    per = (labelled.where(F.col("customer_id").isNotNull())
            .groupBy("customer_id")
-           .agg(F.min("customer_name").alias("customer_name"),
-                F.count_if(F.col("overall_sentiment") == "positive").alias("positive_call_count"),
+           .agg(F.count_if(F.col("overall_sentiment") == "positive").alias("positive_call_count"),
                 _avg_sentiment(),
                 F.count(F.lit(1)).alias("total_calls")))
+    per = with_profiles(per, customers, ["positive_call_count", "total_calls"]).select(
+        "customer_id", "customer_name", "positive_call_count", "avg_sentiment", "total_calls")
     order = [F.col("positive_call_count").desc(), F.col("avg_sentiment").desc_nulls_last(),
              F.col("customer_id").asc()]
     return top_k(per, order, k)
 
 
-def top_complaints(enriched: DataFrame, as_of: Column | None = None) -> DataFrame:
-    """Negative calls per category in the calendar month of ``as_of``.
+def top_complaints(enriched: DataFrame, month: tuple[Column, Column] | None = None) -> DataFrame:
+    """Negative calls per category in ``month``, given by its first day and the next month's.
 
-    ``as_of`` defaults to the greatest call date of the data, evaluated as a scalar
-    subquery, never the clock. ``share`` divides by every complaint of the month,
+    It defaults to the month of the greatest call date of the data, never the clock's. ``share`` divides by every complaint of the month,
     including those without a category.
     """
-    if as_of is None:
-        as_of = enriched.select(F.max("call_date")).scalar()
+    first, following = month or latest_month(enriched, "call_date")
     complaints = enriched.where((F.col("overall_sentiment") == "negative")
-                                & in_month_of(F.col("call_date"), as_of))
+                                & (F.col("call_date") >= first) & (F.col("call_date") < following))
     per = complaints.groupBy("call_category").agg(F.count(F.lit(1)).alias("complaint_count"))
     # At most one row per category: the month total is a window over those few rows.
     total = F.sum("complaint_count").over(Window.partitionBy(F.lit(1)))

@@ -18,9 +18,17 @@ def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") ->
     return numbered.select(rank_col, *[c for c in df.columns])
 
 
-def in_month_of(date: Column, as_of: Column) -> Column:
-    """True when ``date`` lies in the calendar month of ``as_of``."""
-    return F.trunc(date, "month") == F.trunc(as_of, "month")
+def month_of(as_of: Column) -> tuple[Column, Column]:
+    """The first day of the calendar month of ``as_of`` and of the month after it: a plain
+    range, which reaches the scan where a function of the date would not."""
+    first = F.trunc(as_of, "month")
+    return first, F.add_months(first, 1)
+
+
+def latest_month(df: DataFrame, date: str) -> tuple[Column, Column]:
+    """The month of the greatest ``date`` of ``df``, as scalar subqueries."""
+    first, following = month_of(F.max(date))
+    return df.select(first).scalar(), df.select(following).scalar()
 
 
 def in_last_days(date: Column, as_of: Column, days: int) -> Column:

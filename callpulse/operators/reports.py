@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from callpulse.functions.labels import label_score
 from callpulse.functions.numeric import month_start, rounded_mean
-
+from callpulse.operators.insights import with_profiles
 
 
 def _negative():
@@ -46,16 +46,17 @@ def complaints_by_tier_month(enriched: DataFrame) -> DataFrame:
     )
 
 
-def customer_monthly_sentiment(enriched: DataFrame) -> DataFrame:
+def customer_monthly_sentiment(labelled: DataFrame, customers: DataFrame) -> DataFrame:
     """Per customer and month, with the change from the latest earlier month that
     has a mean. The window runs over the per-month rows (at most one per month),
     never over raw calls, so a very large account stays small here."""
     monthly = (
-        enriched.where(F.col("customer_id").isNotNull() & F.col("call_date").isNotNull())
+        labelled.where(F.col("customer_id").isNotNull() & F.col("call_date").isNotNull())
         .groupBy("customer_id", month_start(F.col("call_date")).alias("month"))
         .agg(F.count(F.lit(1)).alias("calls"), _mean_score(),
              F.count_if(_negative()).alias("negative_calls"))
     )
+    monthly = with_profiles(monthly, customers, ["calls", "negative_calls"]).select(*monthly.columns)
     earlier = Window.partitionBy("customer_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
     prior = F.last("avg_sentiment", ignorenulls=True).over(earlier)
     return monthly.withColumn(

@@ -59,9 +59,10 @@ def publish_insights(enriched: DataFrame, spark: SparkSession, data_dir: str,
     return versioned.read_current(spark, root)
 
 
-def refresh_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_insights(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """Publish the refreshed insights as the next version of the table at ``table_root``."""
     refreshed = refreshed_enrichment(spark, data_dir, stored_enriched_calls(spark, data_dir))
-    return publish_insights(refreshed, spark, data_dir)
+    return publish_insights(refreshed, spark, data_dir, table_root)
 
 
 def refresh_stored_labels(spark: SparkSession, data_dir: str, table_root: str | None = None,

@@ -17,7 +17,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from callpulse.operators import checks
-from callpulse.plans.common import insights_from, stored_enriched_calls
+from callpulse.plans.common import insights_from, stored_customer_insights, stored_enriched_calls
 from callpulse.session import new_work_path
 from callpulse.sources import csv_io, versioned
 from callpulse.sources.tables import store_table
@@ -33,7 +33,7 @@ def enrich_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll calls and purchases up per calling customer; returns the stored table."""
-    return insights_from(stored_enriched_calls(spark, data_dir), spark, data_dir)
+    return stored_customer_insights(spark, data_dir)
 
 
 class ModelTestFailure(RuntimeError):
@@ -68,7 +68,7 @@ def build_and_test_models(spark: SparkSession, data_dir: str, models_root: str |
 
 def export_insights_csv(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write customer insights as CSV with a header and read the files back."""
-    insights = insights_from(stored_enriched_calls(spark, data_dir), spark, data_dir)
+    insights = stored_customer_insights(spark, data_dir)
     target = path or new_work_path(spark, "customer_insights_csv")
     csv_io.write_csv(insights, target)
     return csv_io.read_csv(spark, target, CUSTOMER_INSIGHTS)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from callpulse.operators import metrics as m
-from callpulse.plans.common import enriched_calls, insights_from, stored_enriched_calls
+from callpulse.plans.common import enriched_calls, insights_from, insights_of_raw, stored_enriched_calls
 
 
 def metrics_ungrouped(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,8 +26,7 @@ def metrics_by_region_tier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metrics_by_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    enriched = stored_enriched_calls(spark, data_dir)
-    return m.customer_metrics(insights_from(enriched, spark, data_dir, store=False), ["sentiment_trend"])
+    return m.customer_metrics(insights_of_raw(spark, data_dir), ["sentiment_trend"])
 
 
 def metrics_across_grain(spark: SparkSession, data_dir: str) -> DataFrame:

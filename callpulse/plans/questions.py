@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from callpulse.operators import questions as q
 from callpulse.operators.products import rows_with_product
-from callpulse.operators.ranking import top_k
-from callpulse.plans.common import enriched_calls, raw, stored_customer_insights
+from callpulse.operators.ranking import latest_month, month_of, top_k
+from callpulse.plans.common import enriched_calls, labelled_calls, raw, stored_customer_insights
 
 
 def worst_call_category(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
@@ -25,15 +25,15 @@ def worst_call_category(spark: SparkSession, data_dir: str, k: int = 1) -> DataF
 
 
 def most_positive_customers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return q.most_positive_customers(enriched_calls(spark, data_dir), k)
+    return q.most_positive_customers(labelled_calls(spark, data_dir), raw(spark, data_dir, "customers"), k)
 
 
 def top_complaints_this_month(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
-    # Every call row appears in the enriched table, so the latest call date is read
-    # from the raw calls: the scalar subquery then labels nothing.
-    as_of_col = (F.lit(as_of).cast("date") if as_of
-                 else raw(spark, data_dir, "call_transcripts").select(F.max("call_date")).scalar())
-    return q.top_complaints(enriched_calls(spark, data_dir), as_of_col)
+    # Every call row appears in the enriched table, so the latest month is read
+    # from the raw calls: the scalar subqueries then label nothing.
+    month = (month_of(F.lit(as_of).cast("date")) if as_of
+             else latest_month(raw(spark, data_dir, "call_transcripts"), "call_date"))
+    return q.top_complaints(enriched_calls(spark, data_dir), month)
 
 
 def products_of_calls(spark: SparkSession, data_dir: str, extra=None) -> DataFrame:

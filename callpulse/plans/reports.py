@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from callpulse.operators import reports as r
 from callpulse.operators.insights import spend_metrics
-from callpulse.plans.common import enriched_calls, raw, stored_customer_insights
+from callpulse.plans.common import enriched_calls, labelled_calls, raw, stored_customer_insights
 
 
 def category_sentiment_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +18,7 @@ def complaints_by_tier_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_monthly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return r.customer_monthly_sentiment(enriched_calls(spark, data_dir))
+    return r.customer_monthly_sentiment(labelled_calls(spark, data_dir), raw(spark, data_dir, "customers"))
 
 
 def call_volume_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from callpulse.functions.labels import add_sentiment_score, label_score
 from callpulse.functions.numeric import month_start, rounded_mean
-from callpulse.functions.text import opening_statement
+from callpulse.functions.text import caller_text
 from callpulse.operators import text as tx
 from callpulse.operators.products import attach_product
 from callpulse.operators.ranking import top_k
@@ -84,11 +84,11 @@ def summarize_calls_by_category(spark: SparkSession, data_dir: str, k: int = 3)
 
 
 def discover_categories(spark: SparkSession, data_dir: str, k: int = 25, max_share: float = 0.5) -> DataFrame:
-    """Two-word phrases of the callers' opening statements ranked by the number of
+    """Two-word phrases of all that callers say, ranked by the number of
     calls using them; phrases in more than ``max_share`` of calls are too generic
     to be topics. A person reviews the list to seed the classification labels."""
     docs = _pairs(spark, data_dir).where(F.col("transcript").isNotNull()) \
-        .select(opening_statement(F.col("transcript")).alias("text"))
+        .select(caller_text(F.col("transcript")).alias("text"))
     phrases = tx.phrase_frequencies(docs, "text", 2).where(F.col("share") <= max_share)
     ranked = top_k(phrases, [F.col("docs").desc(), F.col("phrase").asc()], k)
     return ranked.select("rank", "phrase", F.col("docs").alias("calls"), "share")

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from callpulse.functions.labels import add_labels, add_sentiment_score
+from callpulse.functions.text import caller_text
 from callpulse.plans import text
 from callpulse.plans.common import enriched_calls, raw
 
@@ -76,3 +77,12 @@ def test_graded_score_bounds_and_order(spark, sf01):
 def test_blank_text_scores_zero(spark):
     df = spark.createDataFrame([("",), (" ",), (None,)], "transcript string")
     assert [r.score for r in add_sentiment_score(df).collect()] == [0.0, 0.0, None]
+
+
+def test_a_turn_goes_on_until_the_next_speaker(spark):
+    # Made-up turns for this test.
+    short = "Agent: Hello\r\nCustomer: It broke\r\nagain today\n\nand smokes\nRep: Sorry\nnoted\nCaller: Bye"
+    long = "Customer: a" + "\nb" * 50_000
+    got = [r[0] for r in spark.createDataFrame([(short,), (long,)], "t string").select(caller_text(F.col("t"))).collect()]
+    assert got[0].split() == "it broke again today and smokes bye".split()
+    assert got[1].count("b") == 50_000

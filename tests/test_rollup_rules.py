@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from callpulse.functions.numeric import rounded_mean
 from callpulse.operators.insights import customer_insights
 from callpulse.operators.metrics import metrics_over_both
+from tests.helpers import rows_of
 
 
 def d(month, day):
@@ -59,6 +60,18 @@ def test_hand_worked_insights(spark):
     assert got[9].customer_name is None
 
 
+def test_profiles_joined_after_the_sums_give_the_same_insights(spark):
+    enriched, tx = hand_worked(spark)
+    profile = ["customer_name", "region", "loyalty_tier"]
+    customers = enriched.select("customer_id", *profile).distinct().where("customer_name is not null")
+    customers = customers.union(customers.where("customer_id = 1")).union(customers.where("customer_id = 1"))
+    labelled = enriched.drop(*profile)
+    joined = labelled.join(customers, "customer_id", "left")
+    got = customer_insights(labelled, tx, customers)
+    assert rows_of(got) == rows_of(customer_insights(joined, tx))
+    assert got.where("customer_id = 1").first().total_calls == 9
+
+
 def test_hand_worked_metrics(spark):
     enriched, tx = hand_worked(spark)
     m = metrics_over_both(enriched, customer_insights(enriched, tx)).first()

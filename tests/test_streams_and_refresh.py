@@ -11,6 +11,7 @@ from callpulse.operators.reports import call_volume_by_month
 from callpulse.plans import changes as change_jobs
 from callpulse.plans.common import raw
 from callpulse.sources.schemas import CALL_TRANSCRIPTS, CALL_UPDATES, CUSTOMER_UPDATES, TRANSACTIONS
+from callpulse.sources import versioned
 from callpulse.streaming import jobs
 from callpulse.streaming.jobs import RUN_ONCE, StreamTarget
 from tests.helpers import rows_of
@@ -143,3 +144,14 @@ def test_refreshed_labels_are_kept_by_the_next_run(spark, odd, workdir):
     assert rows_of(first.drop("relabelled")) == rows_of(again.drop("relabelled"))
     calls = change_jobs.apply_call_updates(spark, odd)
     assert first.count() == calls.select("call_id", "transcript").distinct().count()
+
+
+def test_insights_published_twice_keep_the_old_version_readable(spark, odd, workdir):
+    root = os.path.join(workdir, "insights")
+    enriched = enrich_calls(raw(spark, odd, "call_transcripts"), raw(spark, odd, "customers"))
+    first = change_jobs.publish_insights(enriched, spark, odd, root)
+    before = rows_of(first)
+    second = change_jobs.publish_insights(enriched.where("customer_id > 1"), spark, odd, root)
+    assert len(versioned.published_versions(spark, root)) == 2
+    assert rows_of(first) == before
+    assert rows_of(second) == rows_of(first.where("customer_id > 1")) != before
