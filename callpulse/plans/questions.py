@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callpulse.operators import questions as q
+from callpulse.operators.enrich import enrich_calls
 from callpulse.operators.products import rows_with_product
 from callpulse.operators.ranking import latest_month, month_of, top_k
 from callpulse.plans.common import enriched_calls, labelled_calls, raw, stored_customer_insights
@@ -33,7 +34,10 @@ def top_complaints_this_month(spark: SparkSession, data_dir: str, as_of: str | N
     # from the raw calls: the scalar subqueries then label nothing.
     month = (month_of(F.lit(as_of).cast("date")) if as_of
              else latest_month(raw(spark, data_dir, "call_transcripts"), "call_date"))
-    return q.top_complaints(enriched_calls(spark, data_dir), month)
+    # The calls are scanned as they lie, not spread over the cores first, so that the scan
+    # itself leaves out other months.
+    calls = raw(spark, data_dir, "call_transcripts")
+    return q.top_complaints(enrich_calls(calls, raw(spark, data_dir, "customers")), month)
 
 
 def products_of_calls(spark: SparkSession, data_dir: str, extra=None) -> DataFrame:
