@@ -1,20 +1,20 @@
 """Mixing sources to target weights.
 
-The words of each source form one stream, cut into blocks of a fixed length. A source's target
-says how many slots of the mix it fills. Each slot falls into an output shard of its own accord,
-so the counts of a source over the shards are a multinomial draw. A pseudorandom permutation of
-the source's block indices, another one for each pass over the source, tells which block fills a
-slot, and blocks join the mix by index.
+The words of each source form one stream, cut into blocks of a fixed length; the last may be
+shorter. A source fills slots of the mix until they hold its target. Each slot falls into an output
+shard of its own accord, so the counts of a source over the shards are a multinomial draw. A
+pseudorandom permutation of the source's block indices, another one for each pass over the source,
+tells which block fills a slot, and the text of the blocks joins the mix by index.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callpulse.llm.ranks import running_start
 from callpulse.llm.stored import stored
-from callpulse.llm.text_rules import WORD, whole_text
+from callpulse.llm.text_rules import SPACE, WORD, whole_text
 from callpulse.sources.tables import load_table
 
 WEIGHTS = (5, 2, 1)
@@ -23,6 +23,8 @@ SHARD_SLOTS = 8192
 MOST_PASSES = 3
 #: Multipliers of the index permutations: primes.
 MULTIPLIERS = (469762049, 754974721, 998244353, 1000000007)
+#: A word with the white space after it, and before it at the start of a text.
+SPACED_WORD = f"(?:^{SPACE}+)?{WORD}+(?:{SPACE}+)?"
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, passes: int = MOST_PASSES) -> DataFrame:
@@ -78,9 +80,56 @@ def mix_slots(targets: DataFrame, seed: int = 17, block_words: int = BLOCK_WORDS
         F.least(F.lit(block_words), F.col("wanted") - F.col("slot") * block_words).cast("long").alias("words"))
 
 
+def _placed(sized: DataFrame, targets: DataFrame) -> DataFrame:
+    """Add to each document what is known of its source and its ``start`` in the source's stream."""
+    known = targets.withColumnRenamed("source", "target_source")
+    return running_start(sized.join(known, sized["source"].eqNullSafe(known["target_source"])).drop("target_source"),
+                         "source_no", ["doc_id", "size"], F.col("size"))
+
+
+def _size() -> Column:
+    return F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
+
+
+def _spaced_words() -> Column:
+    return F.regexp_extract_all("text", F.lit(SPACED_WORD), F.lit(0))
+
+
+def _fill_slots(placed: DataFrame, targets: DataFrame, seed: int, block_words: int) -> DataFrame:
+    """Cut placed documents into blocks and bring each to the slots that it fills."""
+    cuts = F.expr(f"""transform(sequence(start div {block_words}, (start + size - 1) div {block_words}), b -> struct(
+        b as block, greatest(start - b * {block_words}, 0L) as at,
+        least(start + size - b * {block_words}, {block_words}L) - greatest(start - b * {block_words}, 0L) as length,
+        array_join(slice(spaced_words, cast(greatest(b * {block_words} - start, 0L) + 1 as int), {block_words}
+                         - cast(greatest(start - b * {block_words}, 0L) as int)), '') as text))""")
+    parts = (placed.filter("size > 0").withColumn("spaced_words", _spaced_words())
+             .withColumn("part", F.explode(cuts)).drop("text", "spaced_words").select("*", "part.*").drop("part"))
+    slots = mix_slots(targets, seed, block_words).withColumnRenamed("words", "slot_words")
+    kept = F.least(F.col("length"), F.col("slot_words") - F.col("at"))
+    return (parts.join(slots.hint("merge"), ["source_no", "block"]).withColumn("words", kept).filter("words > 0")
+            .withColumn("text", F.when(F.col("words") == F.col("length"), F.col("text"))
+                        .otherwise(F.array_join(F.slice(_spaced_words(), F.lit(1), F.col("words").cast("int")), "")))
+            .drop("length", "slot_words"))
+
+
+def mix_blocks(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 17,
+               block_words: int = BLOCK_WORDS) -> DataFrame:
+    """The mix: the blocks of text that fill its slots.
+
+    A block may span documents; there is a row for each document's part of each slot. It has the
+    columns of ``docs`` (``doc_id``, ``text`` and ``source`` are needed) with ``text`` cut to the
+    part, the ``shard`` and ``slot`` of its source that it belongs to, the ``block``, the words
+    ``at`` which the part begins in it and its number of ``words``. White space stays as it was.
+    """
+    sized = docs.withColumn("size", _size())
+    targets = stored(source_targets(sized, weights), "source-targets")
+    return _fill_slots(_placed(sized, targets), targets, seed, block_words).select(
+        *docs.columns, "shard", "slot", "block", "at", "words")
+
+
 def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 17,
                   block_words: int = BLOCK_WORDS) -> DataFrame:
-    """How much of each document the mix takes.
+    """How much of each document the mix takes, counted in the stored mix.
 
     Returns a row for every row of ``docs`` (``doc_id``, ``text`` and ``source`` are read):
     ``doc_id``, ``source``, ``size`` in words, ``source_size``, ``target`` of its source, and
@@ -88,26 +137,15 @@ def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int
     or blank texts have size 0 and are taken 0 times; a null source is a source of its own. Equal
     rows are separate documents. The same input and seed give the same mix.
     """
-    sizes = stored(docs.select("doc_id", "source", F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size")),
-                   "document-sizes")
+    sizes = stored(docs.select("doc_id", "source", _size().alias("size")), "document-sizes")
     targets = stored(source_targets(sizes, weights), "source-targets")
-    placed = running_start(sizes.join(targets, sizes["source"].eqNullSafe(targets["source"]))
-                           .select("doc_id", sizes["source"], "size", "source_no", "source_size", "target"),
-                           "source_no", ["doc_id", "size"], F.col("size"))
-    fills = (mix_slots(targets, seed, block_words).groupBy("source_no", "block")
-             .agg(F.sum((F.col("words") == block_words).cast("long")).alias("whole"),
-                  F.max(F.when(F.col("words") < block_words, F.col("words"))).alias("part")).hint("merge"))
-    low = F.greatest(F.col("start") - F.col("block") * block_words, F.lit(0))
-    high = F.least(F.col("start") + F.col("size") - F.col("block") * block_words, F.lit(block_words))
-    taken = F.col("whole") * (high - low) + F.greatest(F.least(high, F.coalesce("part", F.lit(0))) - low, F.lit(0))
-    document = ["doc_id", "source", "size", "source_size", "target"]
-    some = (placed.filter("size > 0")
-            .withColumn("block", F.explode(F.expr(f"sequence(start div {block_words}, (start + size - 1) div {block_words})")))
-            .join(fills, ["source_no", "block"], "left")
-            .groupBy(*document, "source_no", "start").agg(F.coalesce(F.sum(taken), F.lit(0)).cast("long").alias("taken")))
-    none = sizes.filter("size = 0").join(targets, sizes["source"].eqNullSafe(targets["source"])) \
-                .select("doc_id", sizes["source"], "size", "source_size", "target", F.lit(0).cast("long").alias("taken"))
-    return some.select(*document, "taken").unionByName(none)
+    placed = _placed(docs.select("doc_id", "text", "source", _size().alias("size")), targets)
+    blocks = stored(_fill_slots(placed, targets, seed, block_words)
+                    .select("shard", "source_no", "slot", "block", "at", "source", "doc_id", "start", "size", "words", "text"),
+                    "mixed-blocks")
+    taken = blocks.groupBy("source_no", "start", "size").agg(F.sum(F.regexp_count("text", F.lit(WORD))).alias("taken"))
+    return (_placed(sizes, targets).join(taken.hint("merge"), ["source_no", "start", "size"], "left")
+            .select("doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
 
 
 def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 17) -> DataFrame:
@@ -128,5 +166,5 @@ def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 17) -
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mix of the whole ``documents`` table."""
+    """What the mix takes of the whole ``documents`` table."""
     return mix_documents(load_table(spark, data_dir, "documents"))

@@ -78,6 +78,18 @@ def test_mix_keeps_to_targets(docs):
     assert sum({row["source"]: row["target"] for row in found}.values()) == pytest.approx(sum(row["size"] for row in found))
 
 
+def test_mix_holds_the_text_of_its_blocks(docs):
+    slots = {}
+    for row in mixing.mix_blocks(docs, block_words=4).collect():
+        assert row["text"] in TEXTS[row["doc_id"]] and len(WORD.findall(row["text"])) == row["words"]
+        slots.setdefault((row["source"], row["slot"]), []).append(row)
+    for parts in slots.values():
+        parts.sort(key=lambda row: row["at"])
+        assert len({(row["shard"], row["block"]) for row in parts}) == 1
+        assert [row["at"] for row in parts] == [sum(row["words"] for row in parts[:k]) for k in range(len(parts))]
+        assert sum(row["words"] for row in parts) <= 4
+
+
 def test_secrets_and_ledger(spark):
     # Invented strings in the shape of credentials.
     texts = ['password = "hunter2hunter2"', "key AKIA" + "Q" * 16, "b" * 30, "token: ab", None, "b" * 30]
