@@ -55,13 +55,18 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, passes:
 
 def mix_slots(targets: DataFrame, seed: int = 17, block_words: int = BLOCK_WORDS) -> DataFrame:
     """The slots of the mix: ``shard``, ``source_no``, ``slot``, the ``block`` that fills it and the
-    number of ``words`` it takes of that block. Only a source's last slot may take fewer than all."""
+    number of ``words`` it takes of that block.
+
+    Every pass over a source but its last takes all blocks whole, and the last slot takes what is
+    then missing, so the words of a source add up to its target, rounded.
+    """
     sources = (targets.withColumn("wanted", F.round("target").cast("long"))
                .withColumn("shards", F.greatest(F.lit(1), F.ceil(F.sum("wanted").over(Window.partitionBy())
                                                                  / (block_words * SHARD_SLOTS))))
                .filter("wanted > 0")
-               .withColumn("slots", F.ceil(F.col("wanted") / block_words))
-               .withColumn("blocks", F.ceil(F.col("source_size") / block_words)))
+               .withColumn("blocks", F.ceil(F.col("source_size") / block_words))
+               .withColumn("slots", F.expr(f"""wanted div source_size * blocks
+                                               + least(blocks, (wanted % source_size + {block_words - 1}) div {block_words} + 1)""")))
     run = 4096
     spans = sources.withColumn("first", F.explode(F.expr(f"sequence(0L, slots - 1, {run}L)"))) \
                    .repartition("source_no", "first")
@@ -72,12 +77,17 @@ def mix_slots(targets: DataFrame, seed: int = 17, block_words: int = BLOCK_WORDS
                               (F.pmod(chance, F.lit(len(MULTIPLIERS))) + 1).cast("int"))
     coprime = F.when(multiplier % F.col("blocks") == 0, F.lit(1)).when(F.col("blocks") % multiplier == 0, F.lit(1)) \
                .otherwise(multiplier)
-    place = (F.col("slot") % F.col("blocks")).cast("decimal(18,0)") * coprime.cast("decimal(12,0)")
-    shifted = (place % F.col("blocks").cast("decimal(18,0)")).cast("long") + F.pmod(chance, F.col("blocks"))
+    # The last block, which may be short, comes at ``short_at`` in its pass.
+    place, short_at = F.col("slot") % F.col("blocks"), F.pmod(chance, F.col("blocks"))
+    ahead = F.pmod(place - short_at, F.col("blocks")).cast("decimal(18,0)") * coprime.cast("decimal(12,0)")
+    shifted = (ahead % F.col("blocks").cast("decimal(18,0)")).cast("long") + F.col("blocks") - 1
+    missing = F.col("blocks") * block_words - F.col("source_size")
+    before = turn * F.col("source_size") + place * block_words - F.when(place > short_at, missing).otherwise(0)
+    length = block_words - F.when(place == short_at, missing).otherwise(0)
     return slots.select(
         F.pmod(F.xxhash64(F.lit(seed), "source_no", "slot"), F.col("shards")).alias("shard"), "source_no", "slot",
         (shifted % F.col("blocks")).alias("block"),
-        F.least(F.lit(block_words), F.col("wanted") - F.col("slot") * block_words).cast("long").alias("words"))
+        F.least(length, F.col("wanted") - before).cast("long").alias("words")).filter("words > 0")
 
 
 def _placed(sized: DataFrame, targets: DataFrame) -> DataFrame:

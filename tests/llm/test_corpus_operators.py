@@ -90,6 +90,19 @@ def test_mix_holds_the_text_of_its_blocks(docs):
         assert sum(row["words"] for row in parts) <= 4
 
 
+def test_mix_meets_targets_of_short_sources(spark):
+    # Invented sources: one large and two shorter than a block.
+    sizes = [("a", 400)] * 20 + [("b", 10), ("c", 50)]
+    docs = spark.createDataFrame([(k, "w " * n, source) for k, (source, n) in enumerate(sizes)],
+                                 "doc_id long, text string, source string")
+    taken, targets = Counter(), {}
+    for row in mixing.mix_documents(docs).collect():
+        taken[row["source"]] += row["taken"]
+        targets[row["source"]] = row["target"]
+    assert targets["b"] == 30 and targets["c"] == 150
+    assert all(abs(taken[source] - target) <= 0.5 for source, target in targets.items())
+
+
 def test_secrets_and_ledger(spark):
     # Invented strings in the shape of credentials.
     texts = ['password = "hunter2hunter2"', "key AKIA" + "Q" * 16, "b" * 30, "token: ab", None, "b" * 30]
