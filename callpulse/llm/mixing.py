@@ -159,20 +159,12 @@ def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int
 
 
 def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 17) -> DataFrame:
-    """``docs`` as the mix takes them: whole documents, some repeated and some left out.
+    """``docs`` as the mix takes them: the parts of ``mix_blocks`` in the columns of ``docs``.
 
-    The words taken of a document over its size give the number of copies; what is over a whole
-    number decides by a pseudorandom draw, so that sources keep their targets on average. Texts
-    without words are left out.
+    Every source has its target of words. ``n_chars``, where there is one, is that of the part.
     """
-    copies = (mix_documents(docs, weights, seed).groupBy("doc_id")
-              .agg((F.sum("taken") / F.greatest(F.sum("size"), F.lit(1))).alias("times"))
-              .select(F.col("doc_id").alias("taken_id"),
-                      F.floor(F.col("times") + F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 20)) / (1 << 20))
-                      .alias("taken_copies")).filter("taken_copies > 0"))
-    return (docs.join(stored(copies, "copies").hint("merge"), F.col("doc_id") == F.col("taken_id"))
-            .withColumn("taken_copies", F.explode(F.sequence(F.lit(1).cast("long"), "taken_copies")))
-            .select(*docs.columns))
+    return mix_blocks(docs, weights, seed).select(
+        *[F.char_length("text").cast(kind).alias(name) if name == "n_chars" else name for name, kind in docs.dtypes])
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:

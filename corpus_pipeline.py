@@ -35,7 +35,7 @@ def without_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources meet their target weights."""
+    """Draw blocks of the documents so that sources meet their target weights."""
     return mixed(docs)
 
 

@@ -103,6 +103,17 @@ def test_mix_meets_targets_of_short_sources(spark):
     assert all(abs(taken[source] - target) <= 0.5 for source, target in targets.items())
 
 
+def test_mixed_rows_meet_the_target_of_a_single_long_document(spark):
+    # Invented sources: the second is one document.
+    docs = spark.createDataFrame([*[(k, "w " * 400, "a") for k in range(20)], (20, "w " * 9000, "b")],
+                                 "doc_id long, text string, source string")
+    targets = {row["source"]: row["target"] for row in mixing.mix_documents(docs).collect()}
+    taken = Counter()
+    for row in mixing.mixed(docs).collect():
+        taken[row["source"]] += len(row["text"].split())
+    assert all(abs(taken[source] - target) <= 0.5 for source, target in targets.items())
+
+
 def test_secrets_and_ledger(spark):
     # Invented strings in the shape of credentials.
     texts = ['password = "hunter2hunter2"', "key AKIA" + "Q" * 16, "b" * 30, "token: ab", None, "b" * 30]
