@@ -68,7 +68,7 @@ def chunk_tokenizer(definition: str) -> ChunkTokenizer:
     return ChunkTokenizer(definition)
 
 
-def cut_documents(docs: DataFrame, tokenizer_file: str, longest: int = SEQUENCE_TOKENS, with_ids: bool = True) -> DataFrame:
+def cut_documents(docs: DataFrame, tokenizer_file: str, longest: int = SEQUENCE_TOKENS) -> DataFrame:
     """Tokenize documents, end each with an end token and cut them into pieces of at most ``longest``."""
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -82,8 +82,7 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, longest: int = SEQUENCE_
                 ids = tokens.ids(text.as_py() or "") + end
                 for start in range(0, len(ids), 4 * longest):
                     piece = ids[start:start + 4 * longest]
-                    rows.append((doc_id, start // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4,
-                                 piece if with_ids else None))
+                    rows.append((doc_id, start // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4, piece))
             kinds = [pa.int64()] * 5 + [pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(
                 zip(*rows) if rows else [[]] * 6, kinds)], ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"])
@@ -135,15 +134,15 @@ def places(patterns: list[tuple[int, tuple[int, ...]]]) -> np.ndarray:
     return np.array(sorted(rows), np.int64).reshape(-1, 4)
 
 
-def pack_documents(docs: DataFrame, tokenizer_file: str, longest: int = SEQUENCE_TOKENS, with_ids: bool = True) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_file: str, longest: int = SEQUENCE_TOKENS) -> DataFrame:
     """Pack documents into sequences of at most ``longest`` tokens.
 
     Returns a row for each piece of a document: ``doc_id``, ``start`` (the document's tokens before
-    it), ``length``, ``ids_crc32``, ``doc_tokens``, ``sequence_id``, ``offset`` in the sequence and,
-    if asked for, its ``ids`` as little-endian 32-bit integers. Null and empty texts are a lone end
+    it), ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` in the sequence and its ``ids`` as
+    little-endian 32-bit integers. Null and empty texts are a lone end
     token. Equal rows are packed separately.
     """
-    pieces = stored(cut_documents(docs, tokenizer_file, longest, with_ids), "pieces")
+    pieces = stored(cut_documents(docs, tokenizer_file, longest), "pieces")
     histogram = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
     table = docs.sparkSession.sparkContext.broadcast(places(pack_lengths(histogram, longest)))
     ranked = running_start(pieces.withColumnRenamed("start", "piece_start"), "length",
@@ -155,11 +154,14 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, longest: int = SEQUENCE
         at = np.searchsorted(runs[:, 0] * width + runs[:, 1], length.to_numpy() * width + rank.to_numpy(), "right") - 1
         return pd.DataFrame({"sequence_id": runs[at, 2] + rank.to_numpy() - runs[at, 1], "offset": runs[at, 3]})
     return ranked.withColumn("place", place("length", "start")).select(
-        "doc_id", F.col("piece_start").alias("start"), "length", "ids_crc32", "doc_tokens", "place.sequence_id",
-        "place.offset", *["ids"] * with_ids)
+        "doc_id", F.col("piece_start").alias("start"), "length", "doc_tokens", "place.sequence_id", "place.offset", "ids")
 
 
 def pack_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The places of all pieces of the ``documents`` table; the tokenizer comes from ``TOKENIZER_DIR``."""
-    return pack_documents(load_table(spark, data_dir, "documents"),
-                          os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), with_ids=False)
+    """The places of all pieces of the ``documents`` table, with the CRC-32 of the ids packed there.
+
+    The tokenizer comes from ``TOKENIZER_DIR``.
+    """
+    packed = pack_documents(load_table(spark, data_dir, "documents"),
+                            os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from callpulse.llm import (conversations, exact_dedup, language_model, mixing, ngram_join, packing, quality_classifier,
                            quality_rules, secret_scan, toxicity)
 
@@ -133,11 +134,15 @@ def test_packing_round_trip(docs):
         assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids + [1]
     sequences = {}
     for row in sorted(found, key=lambda r: (r["sequence_id"], r["offset"])):
-        assert row["offset"] == sequences.get(row["sequence_id"], 0) and row["ids_crc32"] == zlib.crc32(row["ids"])
+        assert row["offset"] == sequences.get(row["sequence_id"], 0) and 4 * row["length"] == len(row["ids"])
         sequences[row["sequence_id"]] = row["offset"] + row["length"]
     assert max(sequences.values()) <= 2048
 
 
+def test_pipeline_ends_in_packed_token_ids(spark, docs):
+    assert all(len(row["ids"]) == 4 * row["length"] for row in corpus_pipeline.pack(spark, docs, "").collect())
+
+
 def test_language_model_is_normalised_and_beats_single_tokens(docs):
     found = rows_by_id(language_model.score_documents(docs))
     train = [WORD.findall((t or "").lower()) + [""] for k, t in enumerate(TEXTS) if zlib.crc32(str(k).encode()) % 5 != 1]
