@@ -1,30 +1,28 @@
-"""Katz backoff language model of word pairs, learned and applied in one pass over the pairs.
+"""Katz backoff language model: tables of n-grams, learned with groupBy and applied with joins.
 
-Every token and the one before it go to the bucket of the token, packed as arrays. There the pair
-and the token are counted over the training documents. A seen pair has its Good-Turing discounted
-count over that of its context, which is raised by one unseen event so that every context has mass
-to give away; an unseen one falls back to the token alone, weighted so that the probabilities after
-each context sum to 1:
+The n-grams of each order up to the model's are counted over the training documents. A seen n-gram
+has its Good-Turing discounted count over that of its context, which is raised by one unseen event
+so that every context has mass to give away; an unseen one falls back to the next lower order,
+weighted so that the probabilities after each context sum to 1:
 
-    p(w | v) = d(c(v w)) c(v w) / (c(v) + 1)                                    c(v w) > 0
-    p(w | v) = (1 + lost(v)) / (c(v) + 1) * p(w) / (1 - sum of p over the tokens seen after v)
+    p(w | h) = d(c(h w)) c(h w) / (c(h) + 1)                                    c(h w) > 0
+    p(w | h) = a(h) p(w | h less its first token)                               otherwise
+    a(h)     = (1 + lost(h)) / (c(h) + 1) / (1 - sum of the lower p over the tokens seen after h)
     p(w)     = (c(w) + 0.5) / (N + 0.5 (V + 1))
 
-Each token is the context of one other, the end being that of the first, so the factors c(v) + 1
-are summed with the tokens; only unseen pairs ask their context's bucket for its weight. The weights
-of common contexts are few and go to the documents instead, so that no bucket gathers all their pairs.
+a(h) is 1 for a context that was never seen. Texts are preceded by end tokens. N-grams are named by
+64-bit hashes. Counts, probabilities and weights are stored tables, which can score any text.
 """
 
 from __future__ import annotations
 
-import pickle
 import string
-from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callpulse.llm.labelled import remainder
@@ -32,37 +30,20 @@ from callpulse.llm.stored import stored
 from callpulse.llm.word_arrays import mix, split_words
 from callpulse.sources.tables import load_table
 
+ORDER = 3
 END = np.uint64(1)
 DISCOUNTED = 5
-BUCKET_TOKENS = 1_500_000
-#: Tokens with at least this share of a bucket, in thousandths, are spread by their context.
-HOT = 50
 CHUNK_BYTES = 4 << 20
 SMALL = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-PACKED = "kind int, key long, packed binary"
 
 
-def _pack(*arrays: np.ndarray) -> bytes:
-    data = pickle.dumps(arrays, 5)
-    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
-
-
-def _unpack(packed: bytes) -> tuple[np.ndarray, ...]:
-    return pickle.loads(pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True))
-
-
-def _deal(kind: int, key: np.ndarray, *arrays: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
-    """Pack rows by their key."""
-    order = np.argsort(key, kind="stable")
-    keys, begin = np.unique(key[order], return_index=True)
-    for k, a, b in zip(keys, begin, [*begin[1:], len(key)]):
-        yield kind, int(k), _pack(*[array[order[a:b]] for array in arrays])
-
-
-def _rows(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
-    kinds = (pa.int32(), pa.int64(), pa.binary())
-    return pa.RecordBatch.from_arrays([pa.array([row[k] for row in rows], kind) for k, kind in enumerate(kinds)],
-                                      ["kind", "key", "packed"])
+class Model(NamedTuple):
+    """``ngrams`` of each order from 1 (``ngram``, ``log_prob``), ``weights`` of the contexts of each
+    order from 2 (``context``, ``log_weight``) and the ``log_prob`` of an unknown token."""
+    ngrams: list[DataFrame]
+    weights: list[DataFrame]
+    unknown: float
+    train_tokens: int
 
 
 def _tokens(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -73,43 +54,52 @@ def _tokens(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield np.insert(words.hash, at, END), np.insert(words.text, at, np.arange(words.texts)) + words.first
 
 
-def _counts(batches: Iterator[pa.RecordBatch], chosen: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
-    """Tokens of the training rows: the common ones of each chunk, or exactly the ``chosen``; all under 0."""
-    for batch in batches:
-        train, found = batch.column("train").to_numpy(zero_copy_only=False), []
-        for token, row in _tokens(batch):
-            known, count = np.unique(token[train[row]], return_counts=True)
-            keep = count * 1000 >= count.sum() if chosen is None else np.isin(known, chosen)
-            found.append((np.append(known[keep], np.uint64(0)), np.append(count[keep], count.sum()), len(token)))
-        tokens = np.concatenate([f[0] for f in found]) if found else np.zeros(0, np.uint64)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(tokens.view(np.int64)), pa.array(np.concatenate([f[1] for f in found]) if found else [], pa.int64()),
-             pa.array([f[2] if t == 0 else 0 for f in found for t in f[0]], pa.int64())], ["token", "count", "tokens"])
+def _ngrams(token: np.ndarray, row: np.ndarray, order: int) -> dict[str, np.ndarray]:
+    """For each token the n-gram of each order that ends with it, and that n-gram's context."""
+    grams, start = {"ngram_1": token}, END
+    for k in range(1, order):
+        shorter, before = grams[f"ngram_{k}"], np.full(len(token), END)
+        inside = row[k:] == row[:-k]
+        before[k:][inside] = token[:-k][inside]
+        first = np.append(True, row[1:] != row[:-1])[:len(row)]
+        grams[f"context_{k + 1}"] = np.where(first, start, np.roll(shorter, 1))
+        grams[f"ngram_{k + 1}"] = mix(shorter + mix(before + np.uint64(k)))
+        start = mix(np.array([start]) + mix(np.array([END + np.uint64(k)])))[0]
+    return grams
+
+
+def _table(**columns: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns.values()], list(columns))
 
 
-def _buckets(rows: DataFrame, work: Callable[[list[tuple]], list[tuple]], number: int) -> DataFrame:
-    """Bring the packed rows of each key together and apply ``work`` to one key at a time."""
+def _occurrences(text: DataFrame, order: int, names: list[str]) -> DataFrame:
+    """A row for every token of ``text``: the ``row`` it is in and the named n-grams and contexts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, held = None, []
         for batch in batches:
-            for kind, k, packed in zip(*(batch.column(n).to_pylist() for n in ("kind", "key", "packed"))):
-                if k != key and held:
-                    yield _rows(work(held))
-                    held = []
-                key = k
-                held.append((kind, k, packed))
-        if held:
-            yield _rows(work(held))
-    return rows.repartition(number, "key").sortWithinPartitions("key").mapInArrow(run, PACKED)
+            rows = batch.column("row").to_numpy()
+            for token, row in _tokens(batch):
+                grams = _ngrams(token, row, order)
+                yield _table(row=rows[row], **{name: grams[name] for name in names})
+    return text.select("row", "text").mapInArrow(run, ", ".join(f"{name} long" for name in ["row", *names]))
 
 
-def _joined(held: list[tuple], kind: int, width: int) -> list[np.ndarray]:
-    parts = [_unpack(packed) for k, _, packed in held if k == kind]
-    return [np.concatenate([part[i] for part in parts]) for i in range(width)] if parts else [np.zeros(0)] * width
+def count_ngrams(text: DataFrame, order: int = ORDER) -> DataFrame:
+    """How often each n-gram occurs, with its ``context`` and the ``lower`` n-gram without its first token."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for token, row in _tokens(batch):
+                grams, none = _ngrams(token, row, order), np.zeros(len(token), np.uint64)
+                for k in range(1, order + 1):
+                    ngram, first, count = np.unique(grams[f"ngram_{k}"], return_index=True, return_counts=True)
+                    yield _table(order=np.full(len(ngram), k), ngram=ngram, context=grams.get(f"context_{k}", none)[first],
+                                 lower=grams.get(f"ngram_{k - 1}", none)[first], count=count)
+    return (text.select("text").mapInArrow(run, "order long, ngram long, context long, lower long, count long")
+            .groupBy("order", "ngram").agg(F.first("context").alias("context"), F.first("lower").alias("lower"),
+                                           F.sum("count").alias("count")))
 
 
 def discounts(times: np.ndarray) -> np.ndarray:
-    """Katz's discounts d(1) to d(5) from the numbers of pairs seen 1 to 6 times; 1 where those are
+    """Katz's discounts d(1) to d(5) from the numbers of n-grams seen 1 to 6 times; 1 where those are
     too few to give a discount between 0 and 1."""
     r = np.arange(1, DISCOUNTED + 1)
     with np.errstate(all="ignore"):
@@ -118,86 +108,66 @@ def discounts(times: np.ndarray) -> np.ndarray:
     return np.where((d > 0) & (d <= 1), d, 1.0)
 
 
-def _count_pairs(hot: dict[int, int], buckets: int):
-    """For one bucket of tokens: sums for each document (kind 0), what contexts need (1), the unseen
-    pairs that ask for their context's weight (2), totals (3), and for common contexts what they need
-    (5) and the documents that ask for their weight (6)."""
-    hot_token, hot_count = np.array(sorted(hot), np.uint64), np.array([hot[k] for k in sorted(hot)], np.float64)
-
-    def work(held: list[tuple]) -> list[tuple]:
-        token, before, row, train = _joined(held, 0, 4)
-        known, place = np.unique(token, return_inverse=True)
-        count = np.bincount(place, train, len(known))
-        common = np.isin(known, hot_token)
-        count[common] = hot_count[np.searchsorted(hot_token, known[common])]
-        _, first, pair = np.unique(mix(token) + before, return_index=True, return_inverse=True)
-        times = np.bincount(pair, train, len(first))
-        c, r = count[place], times[pair]
-        low = np.minimum(r, DISCOUNTED + 1).astype(int)
-        doc, at = np.unique(row, return_inverse=True)
-        known_log = np.log10(c + 0.5)
-        own = np.where(r > DISCOUNTED, np.log10(np.maximum(r, 1)), np.where(r == 0, known_log, 0)) - np.log10(c + 1)
-        sums = [np.bincount(at, weights, len(doc)) for weights in (token == END, np.ones(len(at)), c > 0, known_log, own)]
-        sums += [np.bincount(at, low == k, len(doc)) for k in range(DISCOUNTED + 1)]
-        out = list(_deal(0, doc % buckets, doc, np.stack(sums, 1).astype(np.float64)))
-        seen = times > 0
-        context, at = np.unique(before[first[seen]], return_inverse=True)
-        r, c = times[seen], c[first[seen]]
-        needs = [np.bincount(at, r == k, len(context)) for k in range(1, DISCOUNTED + 1)]
-        needs.append(np.bincount(at, c + 0.5, len(context)))
-        needs, wide = np.stack(needs, 1).astype(np.float64), np.isin(context, hot_token)
-        out += _deal(1, (context[~wide] % np.uint64(buckets)).astype(np.int64), context[~wide], needs[~wide])
-        out.append((5, 0, _pack(context[wide], needs[wide])))
-        unseen, wide = low == 0, np.isin(before, hot_token)
-        ask, ask_wide = unseen & ~wide, unseen & wide
-        out += _deal(2, (before[ask] % np.uint64(buckets)).astype(np.int64), before[ask], row[ask])
-        out += _deal(6, row[ask_wide] % buckets, row[ask_wide], before[ask_wide])
-        totals = [(r == k).sum() for k in range(1, DISCOUNTED + 2)] + [((count > 0) & ~common).sum()]
-        return [*out, (3, 0, _pack(np.array(totals)))]
-    return work
-
-
-def _log_weight(needs: np.ndarray, discount: np.ndarray, size: float) -> np.ndarray:
-    """The log weight of contexts, less the factors that are summed with the tokens."""
-    lost = np.arange(1, DISCOUNTED + 1) * (1 - discount)
-    return np.log10(1 + needs[:, :DISCOUNTED] @ lost) - np.log10(1 - needs[:, DISCOUNTED] / size)
-
-
-def _common_needs(counted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The common contexts, sorted, and what they need, summed over all buckets."""
-    names = [f"need_{k}" for k in range(DISCOUNTED + 1)]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for packed in batch.column("packed").to_pylist():
-                context, needs = _unpack(packed)
-                yield pa.RecordBatch.from_arrays([pa.array(context.view(np.int64)), *[pa.array(n) for n in needs.T]],
-                                                 ["context", *names])
-    rows = (counted.filter("kind = 5").select("packed")
-            .mapInArrow(run, ", ".join(["context long", *[f"{name} double" for name in names]]))
-            .groupBy("context").agg(*[F.sum(name) for name in names]).collect())
-    context = np.array([row[0] for row in rows], np.int64).view(np.uint64)
-    order = np.argsort(context)
-    return context[order], np.array([row[1:] for row in rows], np.float64).reshape(-1, DISCOUNTED + 1)[order]
-
-
-def _weigh_contexts(discount: np.ndarray, size: float, buckets: int):
-    """For one bucket of contexts: the summed log weights that each document asked for."""
-    def work(held: list[tuple]) -> list[tuple]:
-        context, needs = _joined(held, 1, 2)
-        before, row = _joined(held, 2, 2)
-        if not len(before) or not len(context):
-            return []
-        known, at = np.unique(context, return_inverse=True)
-        total = np.stack([np.bincount(at, column, len(known)) for column in needs.T], 1)
-        weight = _log_weight(total, discount, size)
-        place = np.minimum(np.searchsorted(known, before), len(known) - 1)
-        doc, at = np.unique(row, return_inverse=True)
-        return list(_deal(4, doc % buckets, doc, np.bincount(at, np.where(known[place] == before, weight[place], 0), len(doc))))
-    return work
-
-
-def score_documents(docs: DataFrame) -> DataFrame:
+def learn(text: DataFrame, order: int = ORDER) -> Model:
+    """Learn a model of the given order, at least 2, from the column ``text``."""
+    counts = stored(count_ngrams(text, order), "ngram-counts", "order")
+    times = np.zeros((order + 1, DISCOUNTED + 1))
+    for row in counts.filter(F.col("count") <= DISCOUNTED + 1).groupBy("order", "count").agg(F.count("*").alias("n")).collect():
+        times[row["order"], row["count"] - 1] = row["n"]
+    words = counts.filter("order = 1")
+    trained, known = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    size = trained + 0.5 * (known + 1)
+    ngrams = [stored(words.select("ngram", F.log10((F.col("count") + 0.5) / size).alias("log_prob")), "ngrams-1")]
+    weights = []
+    for k in range(2, order + 1):
+        seen = counts.filter(F.col("order") == k)
+        kept = F.col("count") * F.element_at(F.array(*[F.lit(float(d)) for d in [*discounts(times[k]), 1.0]]),
+                                             F.least("count", F.lit(DISCOUNTED + 1)).cast("int"))
+        lower = ngrams[-1].select(F.col("ngram").alias("lower"), F.pow(F.lit(10.0), "log_prob").alias("lower_prob"))
+        contexts = stored(seen.join(lower.hint("merge"), "lower").groupBy("context")
+                          .agg(F.sum("count").alias("total"), F.sum(F.col("count") - kept).alias("lost"),
+                               F.sum("lower_prob").alias("covered"))
+                          .select("context", "total", (F.log10((1 + F.col("lost")) / (F.col("total") + 1))
+                                                       - F.log10(1 - F.col("covered"))).alias("log_weight")), f"backoff-weights-{k}")
+        weights.append(contexts.select("context", "log_weight"))
+        ngrams.append(stored(seen.join(contexts.select("context", "total").hint("merge"), "context")
+                             .select("ngram", F.log10(kept / (F.col("total") + 1)).alias("log_prob")), f"ngrams-{k}"))
+    return Model(ngrams, weights, float(np.log10(0.5 / size)), trained)
+
+
+def score_texts(text: DataFrame, model: Model, learned: Column | None = None) -> DataFrame:
+    """Sum the log10 probabilities of the tokens of each ``row`` of ``text``.
+
+    Returns ``row``, ``rows`` that have its number, ``n_tokens``, ``n_known``, ``base_score`` of the
+    single tokens and ``score``. ``learned`` tells which texts the model was learned from: all their
+    n-grams are in its tables, so none of them is looked up in the lower orders.
+    """
+    order = len(model.ngrams)
+
+    def found(tokens: DataFrame, k: int) -> DataFrame:
+        log_prob = F.coalesce("log_prob", F.lit(model.unknown)) if k == 1 else F.col("log_prob")
+        return tokens.join(model.ngrams[k - 1].hint("merge"), F.col(f"ngram_{k}") == F.col("ngram"), "left" if k == 1 else "inner") \
+                     .select("row", log_prob.alias("score"), F.col("ngram").isNotNull().alias("known"), f"ngram_{k}")
+
+    parts = [found(_occurrences(text, order, [f"ngram_{order}"]), order).select("row", "score")]
+    names = [f"ngram_{k}" for k in range(1, order + 1)] + [f"context_{k}" for k in range(2, order + 1)]
+    unseen = _occurrences(text if learned is None else text.filter(~learned), order, names)
+    for k in range(order, 1, -1):
+        unseen = stored(unseen.join(model.ngrams[k - 1].hint("merge"), F.col(f"ngram_{k}") == F.col("ngram"), "left_anti"),
+                        f"unseen-ngrams-{k}")
+        parts.append(unseen.join(model.weights[k - 2].hint("merge"), F.col(f"context_{k}") == F.col("context"))
+                     .select("row", F.col("log_weight").alias("score")))
+        parts.append(found(unseen, k - 1).select("row", "score"))
+    scores = parts[0]
+    for part in parts[1:]:
+        scores = scores.unionByName(part)
+    single = found(_occurrences(text, order, ["ngram_1"]), 1).groupBy("row").agg(
+        F.count_if(F.col("ngram_1") == int(END)).alias("rows"), F.count("*").alias("n_tokens"),
+        F.count_if("known").alias("n_known"), F.sum("score").alias("base_score"))
+    return single.join(scores.groupBy("row").agg(F.sum("score").alias("score")), "row")
+
+
+def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """Score every row of ``docs`` (``doc_id`` and ``text`` are read) by its log10 probability.
 
     The model learns from documents whose part of five is not 1; those are ``held_out``. Returns
@@ -206,58 +176,14 @@ def score_documents(docs: DataFrame) -> DataFrame:
     Letters A to Z count as small ones. ``doc_id`` must not be null, and rows that repeat one must
     repeat its text.
     """
-    text = docs.select(F.col("doc_id").cast("long").alias("row"), "text",
-                       (remainder(5) != 1).alias("train"))
-    kinds = "token long, count long, tokens long"
-    common = stored(text.mapInArrow(_counts, kinds).groupBy("token").agg(F.sum("count").alias("count"),
-                                                                         F.sum("tokens").alias("tokens")), "common-tokens")
-    trained, tokens = common.filter("token = 0").select("count", "tokens").first() or (0, 0)
-    buckets = tokens // BUCKET_TOKENS + 1
-    chosen = np.array([r[0] for r in common.filter((F.col("token") != 0) & (F.col("count") * 1000 * buckets >= HOT * trained))
-                      .select("token").collect()], np.int64).view(np.uint64)
-    exact = text.mapInArrow(lambda batches: _counts(batches, chosen), kinds).filter("token != 0").groupBy("token").sum("count")
-    hot = {int(np.int64(token).view(np.uint64)): count for token, count in exact.collect()}
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, train = batch.column("row").to_numpy(), batch.column("train").to_numpy(zero_copy_only=False)
-            for token, row in _tokens(batch):
-                before = np.roll(token, 1)
-                spread = np.where(np.isin(token, chosen), mix(token ^ mix(before)), token) % np.uint64(buckets)
-                yield _rows(list(_deal(0, spread.astype(np.int64), token, before, rows[row], train[row])))
-    counted = stored(_buckets(text.mapInArrow(deal, PACKED), _count_pairs(hot, buckets), buckets), "pair-counts")
-    totals = sum((_unpack(r[0])[0] for r in counted.filter("kind = 3").select("packed").collect()), np.zeros(DISCOUNTED + 2))
-    discount, size = discounts(totals[:-1]), trained + 0.5 * (totals[-1] + len(hot) + 1)
-    weights = _buckets(counted.filter("kind in (1, 2)"), _weigh_contexts(discount, size, buckets), buckets)
-    common_context, needs = _common_needs(counted)
-    common_weight = _log_weight(needs, discount, size)
-    steps = np.log10(discount * np.arange(1, DISCOUNTED + 1))
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = defaultdict(list)
-        for batch in batches:
-            for kind, key, packed in zip(*(batch.column(n).to_pylist() for n in ("kind", "key", "packed"))):
-                held[key].append((kind, key, packed))
-        for part in held.values():
-            row, sums = _joined(part, 0, 2)
-            asked, weight = _joined(part, 4, 2)
-            doc, at = np.unique(row, return_inverse=True)
-            rows, n, known, base, own, *low = (np.bincount(at, column, len(doc)) for column in sums.T)
-            score = own + sum(step * count for step, count in zip(steps, low[1:])) - low[0] * np.log10(size)
-            score += np.bincount(np.searchsorted(doc, asked), weight, len(doc)) if len(asked) else 0
-            asked, context = _joined(part, 6, 2)
-            if len(asked):
-                weight = common_weight[np.searchsorted(common_context, context)]
-                score += np.bincount(np.searchsorted(doc, asked), weight, len(doc))
-            yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array((n / rows).astype(np.int64)),
-                                              pa.array((known / rows).astype(np.int64)),
-                                              pa.array((base - n * np.log10(size)) / rows), pa.array(score / rows)],
-                                             ["row", "n_tokens", "n_known", "base_score", "score"])
-    scored = counted.filter("kind in (0, 6)").unionByName(weights).repartition("key") \
-                    .mapInArrow(add_up, "row long, n_tokens long, n_known long, base_score double, score double")
+    text = docs.select(F.col("doc_id").cast("long").alias("row"), "text", (remainder(5) != 1).alias("train"))
+    model = learn(text.filter("train"), order)
+    scored = score_texts(text, model, F.col("train"))
+    each = [(F.col(name) / F.col("rows")).cast(kind).alias(name) for name, kind in
+            (("n_tokens", "long"), ("n_known", "long"), ("base_score", "double"), ("score", "double"))]
     return (text.select("row", (~F.col("train")).alias("held_out")).join(scored, "row")
-            .select(F.col("row").alias("doc_id"), "held_out", "n_tokens", "n_known", F.lit(trained).cast("long").alias("train_tokens"),
-                    "base_score", "score"))
+            .select(F.col("row").alias("doc_id"), "held_out", *each[:2],
+                    F.lit(model.train_tokens).cast("long").alias("train_tokens"), *each[2:]))
 
 
 def score_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -155,12 +155,30 @@ def test_language_model_is_normalised_and_beats_single_tokens(docs):
     assert sum(row["score"] for row in found.values()) > sum(row["base_score"] for row in found.values())
 
 
-def test_common_contexts_score_like_others(docs, monkeypatch):
-    scores = []
-    for share in (1, 2000):
-        monkeypatch.setattr(language_model, "HOT", share)
-        scores.append({k: row["score"] for k, row in rows_by_id(language_model.score_documents(docs)).items()})
-    assert scores[0] == pytest.approx(scores[1])
+def test_language_model_backs_off_through_all_orders(docs):
+    texts = [[""] * 2 + WORD.findall((t or "").lower()) + [""] for t in TEXTS]
+    train = [words for k, words in enumerate(texts) if zlib.crc32(str(k).encode()) % 5 != 1]
+    counts = [Counter(tuple(w[i - n:i + 1]) for w in train for i in range(2, len(w))) for n in range(3)]
+    size = sum(counts[0].values()) + 0.5 * (len(counts[0]) + 1)
+    discount = [[*language_model.discounts(np.array([list(c.values()).count(r) for r in range(1, 7)], float)), 1] for c in counts]
+    after = {}
+    for count in counts[1:]:
+        for gram in count:
+            after.setdefault(gram[:-1], []).append(gram)
+
+    def prob(gram):
+        n = len(gram) - 1
+        if n == 0:
+            return (counts[0][gram] + 0.5) / size
+        seen = after.get(gram[:-1], [])
+        total, kept = sum(counts[n][g] for g in seen), {g: counts[n][g] * discount[n][min(counts[n][g], 6) - 1] for g in seen}
+        if gram in kept:
+            return kept[gram] / (total + 1)
+        weight = (total + 1 - sum(kept.values())) / (total + 1) / (1 - sum(prob(g[1:]) for g in seen))
+        return weight * prob(gram[1:])
+    found = rows_by_id(language_model.score_documents(docs))
+    for k, words in enumerate(texts):
+        assert found[k]["score"] == pytest.approx(sum(math.log10(prob(tuple(words[i - 2:i + 1]))) for i in range(2, len(words))))
 
 
 def test_reply_trees(spark):
