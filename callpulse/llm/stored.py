@@ -17,7 +17,7 @@ def stored(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
     """Write ``df`` under the shared folder and return a scan of it; the files go when Python ends."""
     spark = df.sparkSession
     path = new_work_path(spark, name)
-    df.write.parquet(path, partitionBy=list(partition_by) or None)
+    df.write.parquet(path, partitionBy=list(partition_by) or None, compression="zstd")
     atexit.register(_remove, spark, path)
     return spark.read.schema(df.schema).parquet(path)
 
