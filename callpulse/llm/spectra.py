@@ -31,23 +31,30 @@ def secular_roots(poles: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, n
     """Roots of ``1 + sum(weights / (poles - x)) = 0`` for rising, distinct poles and weights above 0.
 
     Returns the roots and the matrix of every pole less every root (a row for each root). Each root
-    is sought by bisection as a distance from its nearer pole, so that small differences stay exact.
+    is sought as a distance from its nearer pole, so that small differences stay exact. Newton's
+    method goes by the function times that distance, which has no pole there; where a step leaves
+    the bounds known so far, the middle between them is tried instead.
     """
     n = len(poles)
     gap = np.append(poles[1:], poles[-1] + weights.sum()) - poles
     apart = poles[None, :] - poles[:, None]
-    f = lambda away, at: 1 + (1 / (away - at[:, None])) @ weights
-    lower_half = (f(apart, gap / 2) > 0) | (np.arange(n) == n - 1)
+    lower_half = (1 + (1 / (apart - gap[:, None] / 2)) @ weights > 0) | (np.arange(n) == n - 1)
     origin = np.where(lower_half, np.arange(n), np.minimum(np.arange(n) + 1, n - 1))
     away = poles[None, :] - poles[origin][:, None]
     low, high = np.where(lower_half, 0, -gap / 2), np.where(lower_half, gap / 2, 0)
     high[-1] = gap[-1]
+    at, turn = (low + high) / 2, 0
     while True:
-        at = (low + high) / 2
-        if np.all((at <= low) | (at >= high) | (high - low <= EPS * np.abs(at))):
+        inverse = 1 / (away - at[:, None])
+        value, slope = 1 + inverse @ weights, inverse ** 2 @ weights
+        low, high = np.where(value > 0, low, at), np.where(value > 0, at, high)
+        middle, turn = (low + high) / 2, turn + 1
+        step = at - at * value / (value + at * slope)
+        new = np.where((step > low) & (step < high) & (turn % 8 > 0), step, middle)
+        exact = np.abs(value) <= 8 * EPS * (1 + np.abs(inverse) @ weights)
+        if np.all(exact | (np.abs(new - at) <= 4 * EPS * np.abs(at)) | (middle <= low) | (middle >= high)):
             return poles[origin] + at, away - at[:, None]
-        above = f(away, at) > 0
-        low, high = np.where(above, low, at), np.where(above, at, high)
+        at = np.where(exact, at, new)
 
 
 def rank_one_update(values: np.ndarray, vectors: np.ndarray, update: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -82,33 +89,32 @@ def rank_one_update(values: np.ndarray, vectors: np.ndarray, update: np.ndarray)
     return values[order], vectors[:, order]
 
 
+def condensed(rows: np.ndarray) -> np.ndarray:
+    """No more rows than columns with the same sum of outer products, by an orthogonal transformation."""
+    return np.linalg.qr(rows, mode="r") if len(rows) > rows.shape[1] else rows
+
+
 def _updated(spectrum: Spectrum, count: int, mean: np.ndarray, updates: np.ndarray) -> Spectrum:
     """Add vectors given by their number, mean and rows whose outer products add up to their scatter."""
     total = spectrum.count + count
     shift = mean - spectrum.mean
     values, vectors = spectrum.values, spectrum.vectors
-    for update in (*updates, shift * np.sqrt(spectrum.count * count / total)):
+    for update in (*condensed(updates), shift * np.sqrt(spectrum.count * count / total)):
         values, vectors = rank_one_update(values, vectors, update)
     return Spectrum(total, spectrum.mean + shift * (count / total), values, vectors)
 
 
 def add_vectors(spectrum: Spectrum, rows: np.ndarray) -> Spectrum:
-    """Add the rows of a matrix.
+    """Add the rows of a matrix."""
+    return _updated(spectrum, len(rows), rows.mean(0), rows - rows.mean(0)) if len(rows) else spectrum
 
-    More rows than there are dimensions are first turned, by an orthogonal transformation, into as
-    many rows as dimensions that have the same scatter.
-    """
-    if not len(rows):
+
+def combine(spectrum: Spectrum, others: list[Spectrum]) -> Spectrum:
+    """Add all vectors of other spectra: their eigenvectors and the distances of their means are updates."""
+    count = sum(other.count for other in others)
+    if not count:
         return spectrum
-    mean = rows.mean(0)
-    centred = rows - mean
-    if len(rows) > rows.shape[1]:
-        centred = np.linalg.qr(centred, mode="r")
-    return _updated(spectrum, len(rows), mean, centred)
-
-
-def combine(one: Spectrum, other: Spectrum) -> Spectrum:
-    """The spectrum of the vectors of both: each eigenvector of the other is an update."""
-    if not other.count:
-        return one
-    return _updated(one, other.count, other.mean, (other.vectors * np.sqrt(np.maximum(other.values, 0))).T)
+    mean = sum(other.mean * (other.count / count) for other in others)
+    updates = [np.vstack([(other.vectors * np.sqrt(np.maximum(other.values, 0))).T,
+                          (other.mean - mean) * np.sqrt(other.count)]) for other in others]
+    return _updated(spectrum, count, mean, np.concatenate(updates))

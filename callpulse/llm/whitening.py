@@ -79,9 +79,9 @@ def combine_spectra(spectra: DataFrame, dimensions: int) -> tuple[Spectrum, np.n
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         all_of, total = empty(dimensions), np.zeros(dimensions, np.int64)
         for batch in batches:
-            for row in batch.to_pylist():
-                spectrum, part = _spectrum(row, dimensions)
-                all_of, total = combine(all_of, spectrum), total + part
+            some = [_spectrum(row, dimensions) for row in batch.to_pylist()]
+            all_of = combine(all_of, [spectrum for spectrum, _ in some])
+            total = sum((part for _, part in some), total)
         if all_of.count:
             yield _row(all_of, total)
     number = spectra.count()

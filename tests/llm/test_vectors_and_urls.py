@@ -32,7 +32,7 @@ def test_spectra_equal_a_whole_decomposition(rows):
     some, rest = spectra.empty(12), spectra.empty(12)
     for part in np.array_split(rows[:len(rows) // 3], 5):
         some = spectra.add_vectors(some, part)
-    spectrum = spectra.combine(some, spectra.add_vectors(rest, rows[len(rows) // 3:]))
+    spectrum = spectra.combine(some, [rest, spectra.add_vectors(rest, rows[len(rows) // 3:])])
     size = max(np.linalg.eigvalsh(scatter)[-1], 1)
     assert spectrum.count == len(rows) and np.allclose(spectrum.mean, rows.mean(0))
     assert np.abs(spectrum.vectors.T @ spectrum.vectors - np.eye(12)).max() < 1e-12
