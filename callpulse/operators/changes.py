@@ -61,3 +61,30 @@ def apply_customer_changes(customers: DataFrame, latest: DataFrame) -> DataFrame
 def apply_customer_updates(customers: DataFrame, updates: DataFrame) -> DataFrame:
     """Current customer profiles after every insert, edit and delete of the feed."""
     return apply_customer_changes(customers, latest_changes(updates, "customer_id", CUSTOMER_PAYLOAD))
+
+
+#: What a stored table keeps beside its own columns: the change that each row comes from, if any.
+CHANGE = ["op", "changed_at", "update_id"]
+
+
+def merge_changes(key: str, payload: list[str], fixed: tuple[str, ...] = ()):
+    """A merge of a change feed into a stored table with the columns ``CHANGE``.
+
+    Deleted rows stay, marked as such, because an older change that arrives later must still lose to
+    the deletion. ``fixed`` columns, which changes do not carry, come from one stored row of the key.
+    """
+    def merge(old: DataFrame, updates: DataFrame) -> DataFrame:
+        columns = [key, *payload, *CHANGE]
+        known = old.where(F.col("op").isNotNull()).select(*columns)
+        latest = latest_changes(updates.select(*columns).unionByName(known), key, payload)
+        kept = old.where(F.col("op").isNull()).join(latest.select(key), on=key, how="left_anti")
+        if fixed:
+            stored = (old.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(F.struct(*fixed)).alias("f")))
+            latest = latest.join(stored, on=key, how="left").select("*", *[f"f.{c}" for c in fixed]).drop("f")
+        return kept.unionByName(latest.select(*old.columns))
+    return merge
+
+
+def without_deleted(stored: DataFrame) -> DataFrame:
+    """The rows of a stored table that exist, without the columns ``CHANGE``."""
+    return stored.where(~F.col("op").eqNullSafe("delete")).drop(*CHANGE)

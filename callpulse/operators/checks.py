@@ -116,15 +116,40 @@ def min_children(customers: DataFrame, transactions: DataFrame, calls: DataFrame
     return counted.withColumn("failed_rule", rule).where(F.col("failed_rule").isNotNull())
 
 
+#: Groups of rows whose fingerprints are compared.
+GROUPS = 4096
+
+
+def _fingerprints(df: DataFrame) -> DataFrame:
+    """Per group of rows: their number and the sums of two 64-bit hashes, whatever the rows' order.
+
+    Hashes skip NULLs, so a mark for each NULL column is hashed as well.
+    """
+    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in df.columns])
+    sums = [F.sum(F.xxhash64(F.lit(seed), *df.columns, nulls).cast("decimal(38,0)")).alias(f"_s{seed}") for seed in (1, 2)]
+    return df.groupBy(_group(df.columns).alias("_g")).agg(F.count(F.lit(1)).alias("_n"), *sums)
+
+
+def _group(columns: list[str]) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(GROUPS))
+
+
 def multiset_difference(a: DataFrame, b: DataFrame) -> DataFrame:
     """Row values whose count differs between ``a`` and ``b`` (NULLs equal).
 
     ``side`` is ``only_a`` when ``a`` holds more copies, else ``only_b``; ``copies``
-    is the difference. One tagged union and one aggregation, no join on text.
+    is the difference. Both tables are first reduced to order-free fingerprints of
+    groups of rows; only groups whose fingerprints differ are compared row by row,
+    so equal tables shuffle nothing but fingerprints.
     """
-    cols = a.columns
-    tagged = (a.select(*cols, F.lit(1).alias("_a"), F.lit(0).alias("_b"))
-              .unionByName(b.select(*cols, F.lit(0).alias("_a"), F.lit(1).alias("_b"))))
+    cols, prints = a.columns, _fingerprints(a).columns
+    same = [F.count(F.lit(1)).alias("_tables"), *[F.min(c).alias(f"{c}_min") for c in prints[1:]], *[F.max(c).alias(f"{c}_max") for c in prints[1:]]]
+    unequal = F.expr("_tables < 2 OR " + " OR ".join(f"{c}_min != {c}_max" for c in prints[1:]))
+    differing = [row["_g"] for row in _fingerprints(a).unionByName(_fingerprints(b.select(*cols))).groupBy("_g").agg(*same)
+                 .where(unequal).select("_g").collect()]
+    some = lambda df: df.where(_group(cols).isin(differing)) if differing else df.limit(0)
+    tagged = (some(a).select(*cols, F.lit(1).alias("_a"), F.lit(0).alias("_b"))
+              .unionByName(some(b.select(*cols)).select(*cols, F.lit(0).alias("_a"), F.lit(1).alias("_b"))))
     counted = tagged.groupBy(*cols).agg(F.sum("_a").alias("_ca"), F.sum("_b").alias("_cb"))
     return (
         counted.where(F.col("_ca") != F.col("_cb"))

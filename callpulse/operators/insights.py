@@ -11,7 +11,7 @@ it after they are summed, so the customer table too meets one row per caller.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callpulse.functions.labels import label_score
@@ -49,19 +49,18 @@ def latest_of(*fields: str, where=None):
     return F.max(s if where is None else F.when(where, s))
 
 
-def call_rollup(calls: DataFrame, customers: DataFrame | None = None) -> DataFrame:
-    """Per non-NULL customer: profile, call count, score sums, latest calls.
+COUNTS = ["total_calls", "score_sum", "score_count", "negative_call_count"]
 
-    ``calls`` are enriched, or only labelled when ``customers`` is given.
-    """
+
+def sum_calls(calls: DataFrame, *more: Column) -> DataFrame:
+    """Per non-NULL customer: call count, score sums and latest calls, and ``more`` aggregates."""
     negative = F.col("overall_sentiment") == "negative"
-    profile = [F.min(F.struct(*PROFILE)).alias("profile")] if customers is None else []
-    per_customer = (
+    return (
         scored_calls(calls)
         .where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(
-            *profile,
+            *more,
             F.count(F.lit(1)).alias("total_calls"),
             F.sum("sentiment_score").alias("score_sum"),
             F.count("sentiment_score").alias("score_count"),
@@ -70,9 +69,22 @@ def call_rollup(calls: DataFrame, customers: DataFrame | None = None) -> DataFra
             latest_of("call_category", "transcript", where=negative).alias("latest_negative"),
         )
     )
+
+
+def merge_sums(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The sums over the calls of both."""
+    return (one.unionByName(other).groupBy("customer_id")
+            .agg(*[F.sum(c).alias(c) for c in COUNTS], *[F.max(c).alias(c) for c in ("latest", "latest_negative")]))
+
+
+def call_rollup(calls: DataFrame, customers: DataFrame | None = None) -> DataFrame:
+    """Per non-NULL customer: profile, call count, score sums, latest calls.
+
+    ``calls`` are enriched, or only labelled when ``customers`` is given.
+    """
     if customers is None:
-        return per_customer
-    return with_profiles(per_customer, customers, ["total_calls", "score_sum", "score_count", "negative_call_count"])
+        return sum_calls(calls, F.min(F.struct(*PROFILE)).alias("profile"))
+    return with_profiles(sum_calls(calls), customers, COUNTS)
 
 
 def spend_metrics(transactions: DataFrame) -> DataFrame:
@@ -99,8 +111,11 @@ def spend_metrics(transactions: DataFrame) -> DataFrame:
 def customer_insights(calls: DataFrame, transactions: DataFrame, customers: DataFrame | None = None) -> DataFrame:
     """The customer insights table from raw purchases and enriched calls, or from calls
     that are only labelled when ``customers`` is given."""
-    calls = call_rollup(calls, customers)
-    spend = spend_metrics(transactions)
+    return insights_of(call_rollup(calls, customers), spend_metrics(transactions))
+
+
+def insights_of(calls: DataFrame, spend: DataFrame) -> DataFrame:
+    """The customer insights table from calls and purchases that are summed per customer."""
     avg = rounded_mean(F.col("score_sum"), F.col("score_count"), 4)
     latest_score = label_score(F.col("latest.overall_sentiment"))
     out = (

@@ -137,6 +137,14 @@ def metrics_over_both(enriched: DataFrame, insights: DataFrame) -> DataFrame:
     )
 
 
+#: Metrics that count rows, and so are 0 where a group has none.
+COUNTED = ["total_calls", "negative_call_count", "positive_call_count", "total_customers"]
+
+
+def _or_zero(metric: Column, name: str) -> Column:
+    return F.coalesce(metric, F.lit(0).cast("long")).alias(name) if name in COUNTED else metric
+
+
 def metrics_across_grain(enriched: DataFrame, insights: DataFrame, by: list[str],
                          call_names: list[str] | None = None,
                          customer_names: list[str] | None = None) -> DataFrame:
@@ -156,9 +164,7 @@ def metrics_across_grain(enriched: DataFrame, insights: DataFrame, by: list[str]
     joined = calls.join(customer_side, on=cond, how="left")
     out_cols = [calls[c] for c in by]
     out_cols += [calls[n] for n in (call_names or CALL_METRICS)]
-    for n in (customer_names or CUSTOMER_METRICS):
-        col = customer_side[n]
-        out_cols.append(F.coalesce(col, F.lit(0).cast("long")).alias(n) if n == "total_customers" else col)
+    out_cols += [_or_zero(customer_side[n], n) for n in (customer_names or CUSTOMER_METRICS)]
     return joined.select(*out_cols)
 
 
@@ -218,4 +224,4 @@ def evaluate_metrics(enriched: DataFrame, insights: DataFrame, names: list[str],
     cond = [per_calls[k].eqNullSafe(per_customers[k]) for k in keys]
     return per_calls.join(per_customers, on=cond, how="full_outer").select(
         *[F.coalesce(per_calls[k], per_customers[k]).alias(c) for k, c in zip(keys, columns)],
-        *[per_calls[m] for m in call_names], *[per_customers[m] for m in customer_names])
+        *[_or_zero(per_calls[m], m) for m in call_names], *[_or_zero(per_customers[m], m) for m in customer_names])

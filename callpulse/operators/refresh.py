@@ -1,52 +1,45 @@
-"""Incremental refresh of the enriched calls table.
+"""Incremental refresh of labelled calls.
 
-A refreshed table equals a fresh enrichment of the current calls and customers,
-except that a call whose ``(call_id, transcript)`` is already in the previous
-table keeps its stored labels. Only inserted and edited transcripts are labelled.
-
-Stored and current rows are matched on ``call_id`` and a SHA-256 fingerprint of
-the transcript, so the previous table contributes only ids, fingerprints and
-labels to the join, never its text. The customer profile is joined afresh, so
-changed names, regions and tiers show on old calls.
+Labelling is the costly part of enrichment, so stored labels are kept wherever the transcript is the
+same. A change feed names the calls that changed: only those are compared and, where their text is
+new, labelled. Customer profiles are joined when the table is read, so changed names, regions and
+tiers show on old calls without touching them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callpulse.operators.enrich import Labeller, attach_customer, label_calls, lexicon_labeller
+from callpulse.operators.enrich import Labeller, label_calls, lexicon_labeller
+from callpulse.session import new_work_path
+from callpulse.sources.tables import store_table
+
+LABELS = ["overall_sentiment", "call_category"]
 
 
 def fingerprint(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
-def stored_labels(previous: DataFrame) -> DataFrame:
-    """One label pair per ``(call_id, transcript fingerprint)`` of a stored table."""
-    return (
-        previous.where(F.col("transcript").isNotNull())
-        .groupBy(F.col("call_id").alias("_id"), fingerprint(F.col("transcript")).alias("_fp"))
-        .agg(F.min(F.struct("overall_sentiment", "call_category")).alias("_labels"))
-    )
-
-
-def refresh_enrichment(previous: DataFrame, calls: DataFrame, customers: DataFrame,
-                       labeller: Labeller | None = None) -> DataFrame:
-    """Enriched rows for the current ``calls`` and ``customers``, reusing labels of
-    ``previous`` for unchanged transcripts and labelling the rest."""
-    current = calls.select("call_id", "customer_id", "call_date", "transcript",
-                           fingerprint(F.col("transcript")).alias("_fp"))
-    stored = stored_labels(previous)
-    same = current["call_id"].eqNullSafe(stored["_id"]) & (current["_fp"] == stored["_fp"])
-    matched = current.join(stored, on=same, how="left")
-    reused = (matched.where(F.col("_labels").isNotNull())
-              .select("call_id", "customer_id", "call_date", "transcript",
-                      F.col("_labels.overall_sentiment").alias("overall_sentiment"),
-                      F.col("_labels.call_category").alias("call_category")))
-    fresh = label_calls(matched.where(F.col("_labels").isNull())
-                        .select("call_id", "customer_id", "call_date", "transcript"), labeller)
-    return attach_customer(reused.unionByName(fresh), customers)
+def merge_labelled(labeller: Labeller | None = None) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """A merge of the deciding changes of a call feed into labelled calls.
+
+    An edited call whose ``(call_id, transcript)`` is already stored keeps its labels; other inserted
+    and edited ones are labelled. Only rows of changed calls are compared by text.
+    """
+    def merge(old: DataFrame, latest: DataFrame) -> DataFrame:
+        ids = latest.select("call_id")
+        edited = latest.where(F.col("op").isin("insert", "update")).select("call_id", "customer_id", "call_date", "transcript")
+        known = (old.join(ids, "call_id", "left_semi").groupBy("call_id", "transcript")
+                 .agg(F.min(F.struct(*LABELS)).alias("labels")))
+        matched = edited.join(known, ["call_id", "transcript"], "left")
+        reused = matched.where("labels IS NOT NULL").select(*edited.columns, "labels.*")
+        fresh = label_calls(matched.where("labels IS NULL"), labeller)
+        return old.join(ids, "call_id", "left_anti").unionByName(reused).unionByName(fresh)
+    return merge
 
 
 def refresh_labels(stored: DataFrame, calls: DataFrame, version: int, labeller: Labeller | None = None) -> DataFrame:
@@ -55,18 +48,20 @@ def refresh_labels(stored: DataFrame, calls: DataFrame, version: int, labeller:
     ``stored`` has ``call_id``, ``transcript_sha256``, ``labeller_version`` and both labels. Its labels
     of the same version stay; only the other calls are labelled (``relabelled``).
     """
-    current = calls.select("call_id", "transcript", fingerprint(F.col("transcript")).alias("transcript_sha256"))
+    hashed = calls.select("call_id", "transcript", fingerprint(F.col("transcript")).alias("transcript_sha256"))
     valid = stored.where(F.col("labeller_version") == version).select(
-        F.col("call_id").alias("_id"), F.col("transcript_sha256").alias("_fp"),
-        F.struct("overall_sentiment", "call_category").alias("_labels"))
-    same = current["call_id"].eqNullSafe(valid["_id"]) & current["transcript_sha256"].eqNullSafe(valid["_fp"])
-    keys = current.select("call_id", "transcript_sha256").distinct()
-    kept = keys.join(valid, on=keys["call_id"].eqNullSafe(valid["_id"])
-                     & keys["transcript_sha256"].eqNullSafe(valid["_fp"]))
-    fresh = (labeller or lexicon_labeller)(current.join(valid, on=same, how="left_anti")).drop("transcript").distinct()
+        F.col("call_id").alias("_id"), F.col("transcript_sha256").alias("_fp"), F.struct(*LABELS).alias("_labels"))
+    keys = hashed.select("call_id", "transcript_sha256").distinct()
+    same = keys["call_id"].eqNullSafe(valid["_id"]) & keys["transcript_sha256"].eqNullSafe(valid["_fp"])
+    kept = keys.join(valid, same)
+    # Stored, so that its size is known: a short list is sent to the texts instead of shuffling them.
+    outdated = store_table(keys.join(valid, same, "left_anti").toDF("_id", "_fp"), new_work_path(calls.sparkSession, "outdated_labels"))
+    texts = hashed.join(outdated, hashed["call_id"].eqNullSafe(outdated["_id"])
+                        & hashed["transcript_sha256"].eqNullSafe(outdated["_fp"]), "left_semi")
+    fresh = (labeller or lexicon_labeller)(texts).drop("transcript").distinct()
     columns = ["call_id", "transcript_sha256", F.lit(version).cast("long").alias("labeller_version")]
     return kept.select(*columns, "_labels.*", F.lit(False).alias("relabelled")).unionByName(
-        fresh.select(*columns, "overall_sentiment", "call_category", F.lit(True).alias("relabelled")))
+        fresh.select(*columns, *LABELS, F.lit(True).alias("relabelled")))
 
 
 def changed_rows(before: DataFrame, after: DataFrame, key: str) -> DataFrame:

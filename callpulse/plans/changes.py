@@ -2,9 +2,9 @@
 
 * ``apply_call_updates`` / ``apply_customer_updates``: the current call and
   customer tables after their change feeds.
-* ``refresh_enrichment``: the enriched table after those changes, labelling only
-  new or edited transcripts and reusing stored labels for the rest; written to a
-  new location, never over the table it reads.
+* ``refresh_enrichment``: the enriched table after those changes. The labelled calls
+  are stored in buckets by call; the buckets of changed calls are written to a new
+  location, with only new or edited transcripts labelled, and the others stay.
 * ``refresh_insights``: the customer insights recomputed in full from the refreshed
   enrichment and published atomically as a new table version.
 * ``refresh_stored_labels``: a standing table of call labels brought up to date.
@@ -17,14 +17,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from callpulse.operators import changes, refresh
+from callpulse.operators.enrich import attach_customer, spread_for_cpu
 from callpulse.operators.insights import customer_insights
-from callpulse.plans.common import raw, raw_calls, stored_enriched_calls
+from callpulse.plans.common import labelled_calls, raw, raw_calls
 from callpulse.session import new_work_path
 from callpulse.sources import versioned
+from callpulse.sources.buckets import BucketedTable
+from callpulse.sources.schemas import LABELLED_CALLS
 from callpulse.sources.tables import store_table
 
 #: Version of the labeller; labels stored under another one are made anew.
 LABELLER_VERSION = 3
+LABELLED_BUCKETS = 64
 
 
 def apply_call_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,32 +41,45 @@ def apply_customer_updates(spark: SparkSession, data_dir: str) -> DataFrame:
                                           raw(spark, data_dir, "customer_updates"))
 
 
-def refreshed_enrichment(spark: SparkSession, data_dir: str, previous: DataFrame) -> DataFrame:
-    """Refresh a stored enrichment ``previous`` against both change feeds and store
-    the result in a new location."""
-    calls_now = changes.apply_call_updates(raw_calls(spark, data_dir), raw(spark, data_dir, "call_updates"))
-    customers_now = apply_customer_updates(spark, data_dir)
-    refreshed = refresh.refresh_enrichment(previous, calls_now, customers_now)
-    return store_table(refreshed, new_work_path(spark, "enriched_calls_refreshed"))
+def labelled_table(spark: SparkSession, root: str | None = None) -> BucketedTable:
+    """The stored table of labelled calls at ``root``."""
+    return BucketedTable(root or new_work_path(spark, "labelled_calls"), ("call_id",), LABELLED_CALLS, LABELLED_BUCKETS)
 
 
-def refresh_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return refreshed_enrichment(spark, data_dir, stored_enriched_calls(spark, data_dir))
+def refresh_labelled_calls(spark: SparkSession, data_dir: str, table: BucketedTable) -> None:
+    """Publish the labelled calls after the call change feed as the next version of ``table``.
 
+    The first version is built from the raw calls.
+    """
+    if table.latest(spark) is None:
+        table.replace(labelled_calls(spark, data_dir))
+    latest = changes.latest_changes(raw(spark, data_dir, "call_updates"), "call_id", changes.CALL_PAYLOAD)
+    latest = store_table(latest, new_work_path(spark, "latest_call_changes"))
+    table.update(spread_for_cpu(latest), refresh.merge_labelled())
 
-def publish_insights(enriched: DataFrame, spark: SparkSession, data_dir: str,
-                     table_root: str | None = None) -> DataFrame:
+
+def refresh_enrichment(spark: SparkSession, data_dir: str, labels_root: str | None = None) -> DataFrame:
+    table = labelled_table(spark, labels_root)
+    refresh_labelled_calls(spark, data_dir, table)
+    return attach_customer(table.read(spark), apply_customer_updates(spark, data_dir))
+
+
+def publish_insights(calls: DataFrame, spark: SparkSession, data_dir: str, table_root: str | None = None,
+                     customers: DataFrame | None = None) -> DataFrame:
     """Recompute customer insights in full and publish them as a new version of the
-    table at ``table_root``; returns a scan of the published version."""
+    table at ``table_root``; returns a scan of the published version. ``calls`` are
+    enriched, or only labelled when ``customers`` is given."""
     root = table_root or new_work_path(spark, "customer_insights_table")
-    versioned.publish(customer_insights(enriched, raw(spark, data_dir, "transactions")), root)
+    versioned.publish(customer_insights(calls, raw(spark, data_dir, "transactions"), customers), root)
     return versioned.read_current(spark, root)
 
 
-def refresh_insights(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+def refresh_insights(spark: SparkSession, data_dir: str, table_root: str | None = None,
+                     labels_root: str | None = None) -> DataFrame:
     """Publish the refreshed insights as the next version of the table at ``table_root``."""
-    refreshed = refreshed_enrichment(spark, data_dir, stored_enriched_calls(spark, data_dir))
-    return publish_insights(refreshed, spark, data_dir, table_root)
+    table = labelled_table(spark, labels_root)
+    refresh_labelled_calls(spark, data_dir, table)
+    return publish_insights(table.read(spark), spark, data_dir, table_root, apply_customer_updates(spark, data_dir))
 
 
 def refresh_stored_labels(spark: SparkSession, data_dir: str, table_root: str | None = None,
@@ -79,8 +96,8 @@ def refresh_stored_labels(spark: SparkSession, data_dir: str, table_root: str |
 
 
 def insights_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    previous = stored_enriched_calls(spark, data_dir)
-    before = store_table(customer_insights(previous, raw(spark, data_dir, "transactions")),
-                         new_work_path(spark, "customer_insights_before"))
-    after = publish_insights(refreshed_enrichment(spark, data_dir, previous), spark, data_dir)
+    table = labelled_table(spark)
+    table.replace(labelled_calls(spark, data_dir))
+    before = publish_insights(table.read(spark), spark, data_dir, customers=raw(spark, data_dir, "customers"))
+    after = refresh_insights(spark, data_dir, labels_root=table.root)
     return refresh.changed_rows(before, after, "customer_id")

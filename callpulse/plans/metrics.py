@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from callpulse.operators import metrics as m
+from callpulse.operators.rollup import metrics_rollup
 from callpulse.plans.common import enriched_calls, insights_from, insights_of_raw, stored_enriched_calls
+from callpulse.session import new_work_path
+from callpulse.sources.tables import store_table
 
 
 def metrics_ungrouped(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,3 +44,8 @@ def metrics_by_region_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     enriched = stored_enriched_calls(spark, data_dir)
     return m.evaluate_metrics(enriched, insights_from(enriched, spark, data_dir), m.CALL_METRICS + m.CUSTOMER_METRICS,
                               by=["region", "sentiment_trend"])
+
+
+def build_metrics_rollup(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Store the call metrics by every set of dimensions at ``path``; ``read_rollup`` answers from it."""
+    return store_table(metrics_rollup(enriched_calls(spark, data_dir)), path or new_work_path(spark, "metrics_rollup"))

@@ -52,7 +52,7 @@ def oracles() -> dict[str, str]:
     out = {name: with_models(load(name)) for name in names()}
     out["enrich_calls"] = with_models("SELECT * FROM enriched_calls")
     out["stream_enrich_calls"] = out["enrich_calls"]
-    out["export_insights_csv"] = out["customer_insights"]
+    out["export_insights_csv"] = out["stream_refresh_insights"] = out["customer_insights"]
     out["refresh_enrichment"] = with_refreshed_models("SELECT * FROM enriched_calls")
     out["refresh_insights"] = with_refreshed_models("SELECT * FROM customer_insights")
     from callpulse.plans.sql.enriched.changes import INSIGHTS_CHANGE_REPORT_SQL

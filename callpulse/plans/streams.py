@@ -22,12 +22,12 @@ def _target(spark: SparkSession, name: str) -> StreamTarget:
     return StreamTarget(new_work_path(spark, f"{name}-sink"), new_work_path(spark, f"{name}-checkpoint"))
 
 
-def _source(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def _source(spark: SparkSession, data_dir: str, table: str, arrival: bool = False) -> DataFrame:
     """The table, a folder of part files or a single file, read as a stream of arriving files.
 
     A plain path must be a folder, so the table is named by a pattern that matches it alone.
     """
-    return jobs.read_stream(spark, table_path(data_dir, f"{{{table}}}"), SOURCE_SCHEMAS[table])
+    return jobs.read_stream(spark, table_path(data_dir, f"{{{table}}}"), SOURCE_SCHEMAS[table], arrival=arrival)
 
 
 def _finish(query) -> None:
@@ -62,11 +62,21 @@ def stream_spend_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_apply_call_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     target = _target(spark, "stream_apply_call_updates")
-    _finish(jobs.start_call_updates(_source(spark, data_dir, "call_updates"), target, RUN_ONCE))
-    return jobs.read_calls(spark, target, raw(spark, data_dir, "call_transcripts"))
+    _finish(jobs.start_call_updates(_source(spark, data_dir, "call_updates"),
+                                    raw(spark, data_dir, "call_transcripts"), target, RUN_ONCE))
+    return jobs.read_calls(spark, target)
 
 
 def stream_customer_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     target = _target(spark, "stream_customer_updates")
-    _finish(jobs.start_customer_updates(_source(spark, data_dir, "customer_updates"), target, RUN_ONCE))
-    return jobs.read_customers(spark, target, raw(spark, data_dir, "customers"))
+    _finish(jobs.start_customer_updates(_source(spark, data_dir, "customer_updates"),
+                                        raw(spark, data_dir, "customers"), target, RUN_ONCE))
+    return jobs.read_customers(spark, target)
+
+
+def stream_refresh_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    target = _target(spark, "stream_refresh_insights")
+    _finish(jobs.start_refresh_insights(_source(spark, data_dir, "call_transcripts", arrival=True),
+                                        raw(spark, data_dir, "customers"), raw(spark, data_dir, "transactions"),
+                                        target, RUN_ONCE))
+    return jobs.read_insights(spark, target)

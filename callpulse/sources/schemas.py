@@ -106,6 +106,25 @@ ENRICHED_CALLS = T.StructType([
     T.StructField("call_category", T.StringType()),
 ])
 
+#: Calls with their labels, before a customer profile is attached.
+LABELLED_CALLS = T.StructType([
+    *CALL_TRANSCRIPTS.fields,
+    T.StructField("overall_sentiment", T.StringType()),
+    T.StructField("call_category", T.StringType()),
+])
+
+#: Calls summed per customer; sums over different calls can be merged.
+CALL_SUMS = T.StructType([
+    T.StructField("customer_id", T.LongType()),
+    *[T.StructField(count, T.LongType()) for count in ("total_calls", "score_sum", "score_count", "negative_call_count")],
+    T.StructField("latest", T.StructType([
+        T.StructField("call_date", T.DateType()), T.StructField("call_id", T.LongType()),
+        T.StructField("overall_sentiment", T.StringType()), T.StructField("call_category", T.StringType())])),
+    T.StructField("latest_negative", T.StructType([
+        T.StructField("call_date", T.DateType()), T.StructField("call_id", T.LongType()),
+        T.StructField("call_category", T.StringType()), T.StructField("transcript", T.StringType())])),
+])
+
 CUSTOMER_INSIGHTS = T.StructType([
     T.StructField("customer_id", T.LongType()),
     T.StructField("customer_name", T.StringType()),

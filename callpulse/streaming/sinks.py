@@ -1,53 +1,44 @@
-"""Keyed upsert sink for streaming results.
-
-Each micro-batch writes the rows it updated to its own folder
-``<root>/batch_id=<n>/``. A replayed batch (after a failure or restart) rewrites
-exactly that folder, so the sink is idempotent, and a batch costs work in
-proportion to the keys it touched, not to the size of the table. Readers resolve
-the current row of each key: the row from the greatest batch, or for change
-feeds, the greatest change by an explicit order.
+"""Keyed streaming results, kept in bucketed tables.
+
+Each micro-batch rewrites the buckets that its keys fall into and publishes the next version of the
+table, so a reader scans current rows only, not the history of all batches. The version is named
+after the batch: a batch that is repeated after a failure starts from the version before it and gives
+the same table. Versions that this run wrote and no reader needs any more are removed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from collections.abc import Callable
+from functools import reduce
 
+from pyspark.sql import DataFrame
 
-def write_batch(batch: DataFrame, root: str, batch_id: int) -> None:
-    batch.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+from callpulse.sources.buckets import BucketedTable
 
 
-def upsert_writer(root: str):
-    """A ``foreachBatch`` function appending each batch's updated rows to ``root``."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, root, batch_id)
-    return write
+#: The version of a table before the first batch; it sorts before those of batches.
+BASE_VERSION = "base"
 
 
-def read_log(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """Every logged row with its ``batch_id``; empty before the first batch."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    if not fs.exists(path) or not any(s.getPath().getName().startswith("batch_id=")
-                                      for s in fs.listStatus(path)):
-        return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(root)
+def replace_rows(keys: tuple[str, ...]) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """A merge by which a changed row takes the place of the stored one with equal keys, NULLs equal."""
+    def merge(old: DataFrame, changes: DataFrame) -> DataFrame:
+        same = reduce(lambda a, b: a & b, [old[key].eqNullSafe(changes[key]) for key in keys])
+        return old.join(changes, same, "left_anti").unionByName(changes)
+    return merge
 
 
-def latest_per_key(log: DataFrame, keys: list[str], order: list[Column] | None = None) -> DataFrame:
-    """The current row of each key: greatest ``order`` (default: the batch id).
+def batch_version(batch_id: int) -> str:
+    return f"batch-{batch_id:020d}"
 
-    A ``max`` over an ordered struct, so a key updated in every batch still reduces
-    map-side before the shuffle. NULL keys form their own group.
-    """
-    value_cols = [c for c in log.columns if c not in keys and c != "batch_id"]
-    order = order or [F.col("batch_id")]
-    ordered = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)],
-                       *[F.col(c).alias(c) for c in value_cols])
-    return log.groupBy(*keys).agg(F.max(ordered).alias("_r")).select(
-        *keys, *[F.col(f"_r.{c}").alias(c) for c in value_cols])
 
+def table_writer(table: BucketedTable, merge: Callable[[DataFrame, DataFrame], DataFrame]):
+    """A ``foreachBatch`` function that merges each batch into ``table``."""
+    made: list[str] = []
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        made.append(table.update(batch, merge, batch_version(batch_id)))
+        batch.unpersist()
+        made[:] = table.retire(batch.sparkSession, made)
+    return write

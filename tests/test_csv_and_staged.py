@@ -7,9 +7,11 @@ import io
 import os
 import re
 from collections import defaultdict
+from urllib.parse import unquote
 
-from callpulse.plans import core
+from callpulse.plans import core, staging
 from callpulse.sources import csv_io, staged
+from callpulse.sources.arrivals import LoadedTables
 from callpulse.sources.schemas import CUSTOMER_INSIGHTS
 from tests.helpers import rows_of
 
@@ -114,14 +116,43 @@ def test_staged_parsing_matches_brute_force(spark):
 
 
 def test_staged_values_are_unescaped_and_nulls_kept(spark):
-    rows = staged.typed_rows(_staged(spark), "call_transcripts").orderBy("call_id").collect()
+    rows = staged.typed_rows(staged.judged_records(_staged(spark)), "call_transcripts").orderBy("call_id").collect()
     assert rows[0].transcript == 'Agent: hi, there\r\nCustomer: I said "no".'
     assert rows[1].customer_id is None and rows[1].transcript == ""
     assert rows[2].call_date is None and rows[2].transcript == "plain"
-    cust = staged.typed_rows(_staged(spark), "customers").collect()
+    cust = staged.typed_rows(staged.judged_records(_staged(spark)), "customers").collect()
     assert [(r.customer_name, r.email, r.age_group) for r in cust] == [(" spaced ", "", None)]
 
 
+def test_quoted_empty_numbers_and_dates_load_as_null(spark, workdir):
+    # A made-up file.
+    files = spark.createDataFrame([(1, "call_transcripts", 'A,B,C,D\n"","","",""\n')], "file_id long, target_table string, body string")
+    assert staging.load_staged_files(spark, files, workdir).first()["rows_loaded"] == 1
+    assert [tuple(r) for r in spark.read.parquet(f"{workdir}/call_transcripts").collect()] == [(None, None, None, "")]
+
+
+def test_each_file_of_a_folder_loads_once(spark, workdir):
+    folder, tables = os.path.join(workdir, "in coming"), LoadedTables(os.path.join(workdir, "tables"))
+
+    def arrive(files):
+        for fid, target, body in files:
+            os.makedirs(f"{folder}/{target}", exist_ok=True)
+            with open(f"{folder}/{target}/file {fid}%[1].csv", "w", newline="") as file:
+                file.write(body)
+        return {re.search(r"file (\d+)%", unquote(r["file"]))[1]: (r["status"], r["rows_loaded"])
+                for r in staging.load_csv_folder(spark, folder, tables.root).collect()}
+    os.makedirs(f"{folder}/others")
+    assert arrive([]) == {}
+    expected, _ = brute_force(FILES)
+    assert arrive(FILES[:3]) == {str(k): v for k, v in expected.items() if k <= 3}
+    # A run that broke off before it was published.
+    tables.read(spark, "call_transcripts").write.parquet(f"{tables.root}/call_transcripts/load=broken")
+    assert arrive(FILES[3:]) == arrive([]) == {str(k): v for k, v in expected.items()}
+    judged = staged.judged_records(_staged(spark))
+    for target in staged.TARGET_SCHEMAS:
+        assert rows_of(tables.read(spark, target)) == rows_of(staged.typed_rows(judged, target))
+
+
 def test_inferred_types(spark):
     got = {(r.target_table, r.column_name): r.inferred_type for r in staged.infer_types(_staged(spark)).collect()}
     assert got[("call_transcripts", "call_id")] == "bigint"
@@ -146,7 +177,6 @@ def test_models_published_only_when_tests_pass(spark, odd, workdir):
 
 
 def test_real_staged_files_match_brute_force(spark, sf01, odd):
-    from callpulse.plans import staging
     for data_dir in (sf01, odd):
         files = [(r.file_id, r.target_table, r.body) for r in
                  spark.read.parquet(os.path.join(data_dir, "staged_files.parquet")).collect()]
@@ -161,7 +191,6 @@ def test_real_staged_files_match_brute_force(spark, sf01, odd):
 
 
 def test_real_staged_schema_inference_matches_brute_force(spark, sf01):
-    from callpulse.plans import staging
     files = [(r.target_table, r.body) for r in spark.read.parquet(os.path.join(sf01, "staged_files.parquet")).collect()]
     values, headers = defaultdict(list), {}
     for target, body in files:

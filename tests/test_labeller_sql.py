@@ -32,7 +32,7 @@ def _jobs():
     from callpulse.plans import changes, core, streams
     return {**JOBS, "enrich_calls": core.enrich_calls, "stream_enrich_calls": streams.stream_enrich_calls,
             "export_insights_csv": core.export_insights_csv, "refresh_enrichment": changes.refresh_enrichment,
-            "refresh_insights": changes.refresh_insights,
+            "refresh_insights": changes.refresh_insights, "stream_refresh_insights": streams.stream_refresh_insights,
             "insights_change_report": changes.insights_change_report}
 
 

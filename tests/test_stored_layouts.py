@@ -2,12 +2,19 @@
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from callpulse.operators.metrics import evaluate_metrics
-from callpulse.operators.refresh import refresh_enrichment
-from callpulse.plans import streams
+from callpulse.operators.checks import multiset_difference
+from callpulse.operators.metrics import call_metrics, evaluate_metrics
+from callpulse.operators.rollup import read_rollup
+from callpulse.plans import metrics, streams
+from callpulse.plans.common import enriched_calls
+from callpulse.sources.buckets import BucketedTable
 from callpulse.sources.staged import _RECORD
 from callpulse.sources.tables import load_table
+from callpulse.sources.versioned import published_versions
+from callpulse.streaming.sinks import replace_rows
+from tests.helpers import rows_of
 
 
 @pytest.mark.parametrize("job", [streams.stream_spend_totals, streams.stream_apply_call_updates])
@@ -45,8 +52,51 @@ def test_metric_filters_and_mixed_dimensions(spark):
         ("Billing", None, 1)}
 
 
-def test_refresh_keeps_labels_of_calls_without_id(spark, sf001):
-    calls = load_table(spark, sf001, "call_transcripts").filter("transcript is not null").limit(1) \
-        .withColumn("call_id", F.lit(None).cast("long"))
-    previous = calls.withColumn("overall_sentiment", F.lit("kept")).withColumn("call_category", F.lit("kept"))
-    assert refresh_enrichment(previous, calls, load_table(spark, sf001, "customers")).first()["overall_sentiment"] == "kept"
+def test_counts_of_groups_without_customers_are_zero(spark):
+    # Made-up calls: the only billing call has no customer.
+    calls = spark.createDataFrame([(1, None, "Billing", "negative"), (2, 1, "Other", "positive")],
+                                  "call_id long, customer_id long, call_category string, overall_sentiment string")
+    customers = spark.createDataFrame([(1, "stable", 0)], "customer_id long, sentiment_trend string, negative_call_count long") \
+        .selectExpr("*", "CAST(5 AS DECIMAL(10,2)) AS total_spend", "2L AS total_transactions")
+    for by, key in (("call_category", "Billing"), ("sentiment_trend", None)):
+        found = evaluate_metrics(calls, customers, ["total_calls", "total_customers"], by=[by]).where(F.col(by).eqNullSafe(key))
+        assert [tuple(r) for r in found.collect()] == [(key, 1, 0)]
+
+
+def test_bucketed_table_rewrites_only_touched_buckets(spark, workdir):
+    table = BucketedTable(f"{workdir}/t", ("k",), T.StructType.fromDDL("k long, v string"), 8)
+    assert table.read(spark).isEmpty()
+    rows = spark.createDataFrame([*[(k, "old") for k in range(100)], (None, "none"), (None, "none")], table.schema)
+    made = [table.replace(rows)]
+    change = spark.createDataFrame([(7, "new"), (200, "new")], table.schema)
+    before = table.read(spark)
+    made.append(table.update(change, replace_rows(("k",))))
+    wrote = table.folders(spark, made[1])
+    assert 0 < sum(version == made[1] for version in wrote.values()) <= 2 and len(wrote) == 8
+    expected = rows_of(rows.where("k IS NULL OR k != 7").unionByName(change))
+    assert rows_of(table.read(spark)) == expected and rows_of(before) == rows_of(rows)
+    # Writing a version again starts from the one before it.
+    table.update(change, lambda old, changes: old.unionByName(changes), made[1])
+    assert table.read(spark).count() == 104
+    table.update(change, replace_rows(("k",)), made[1])
+    made += [table.update(change, replace_rows(("k",))) for _ in range(3)]
+    left = table.retire(spark, made, keep=2)
+    assert rows_of(table.read(spark)) == expected and published_versions(spark, table.root) == sorted(made)[-2:]
+    assert set(left) == {made[0], *made[-2:]}
+
+
+def test_equal_tables_have_no_differing_rows_and_unequal_ones_few(spark):
+    a = spark.createDataFrame([(1, None, "x"), (None, 1, "x"), (2, 2, None), (2, 2, None)], "a long, b long, c string")
+    b = spark.createDataFrame([(None, 1, "x"), (None, 1, "x"), (2, 2, None), (3, 3, "y")], a.schema)
+    assert multiset_difference(a, a.repartition(3)).isEmpty() and multiset_difference(a.limit(0), a.limit(0)).isEmpty()
+    assert rows_of(multiset_difference(a, b)) == {("only_a", 1, 1, None, "x"): 1, ("only_b", 1, None, 1, "x"): 1,
+                                                  ("only_a", 1, 2, 2, None): 1, ("only_b", 1, 3, 3, "y"): 1}
+
+
+def test_rollup_answers_groupings_like_the_calls(spark, odd):
+    rollup = metrics.build_metrics_rollup(spark, odd)
+    enriched = enriched_calls(spark, odd)
+    for by in ([], ["region"], ["loyalty_tier", "call_category"]):
+        assert rows_of(read_rollup(rollup, by)) == rows_of(call_metrics(enriched, by))
+    with pytest.raises(KeyError):
+        read_rollup(rollup, ["transcript"])

@@ -5,8 +5,9 @@ import os
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from callpulse.operators import changes, refresh
-from callpulse.operators.enrich import enrich_calls, label_calls
+from callpulse.operators import changes
+from callpulse.operators.enrich import attach_customer, enrich_calls, label_calls
+from callpulse.operators.insights import customer_insights
 from callpulse.operators.reports import call_volume_by_month
 from callpulse.plans import changes as change_jobs
 from callpulse.plans.common import raw
@@ -81,14 +82,14 @@ def test_stream_spend_totals_equal_batch(spark, odd, workdir):
 def test_change_streams_out_of_order_equal_batch(spark, odd, workdir):
     calls_src, cust_src = os.path.join(workdir, "cu"), os.path.join(workdir, "ku")
     calls_t, cust_t = _target(workdir, "calls"), _target(workdir, "customers")
+    base_calls, base_customers = raw(spark, odd, "call_transcripts"), raw(spark, odd, "customers")
     for _ in _split(odd, "call_updates", calls_src, 3, reverse=True):
-        _run(jobs.start_call_updates(jobs.read_stream(spark, calls_src, CALL_UPDATES), calls_t, RUN_ONCE))
+        _run(jobs.start_call_updates(jobs.read_stream(spark, calls_src, CALL_UPDATES), base_calls, calls_t, RUN_ONCE))
     for _ in _split(odd, "customer_updates", cust_src, 3, reverse=True):
-        _run(jobs.start_customer_updates(jobs.read_stream(spark, cust_src, CUSTOMER_UPDATES), cust_t, RUN_ONCE))
-    base_calls, base_customers = raw(spark, odd, "call_transcripts"), raw(spark, odd, "customers")
-    assert rows_of(jobs.read_calls(spark, calls_t, base_calls)) == rows_of(
+        _run(jobs.start_customer_updates(jobs.read_stream(spark, cust_src, CUSTOMER_UPDATES), base_customers, cust_t, RUN_ONCE))
+    assert rows_of(jobs.read_calls(spark, calls_t)) == rows_of(
         changes.apply_call_updates(base_calls, raw(spark, odd, "call_updates")))
-    assert rows_of(jobs.read_customers(spark, cust_t, base_customers)) == rows_of(
+    assert rows_of(jobs.read_customers(spark, cust_t)) == rows_of(
         changes.apply_customer_updates(base_customers, raw(spark, odd, "customer_updates")))
 
 
@@ -112,23 +113,42 @@ def test_apply_customer_updates_brute_force(spark, odd):
     assert Counter(tuple(r) for r in got.collect()) == Counter(want)
 
 
-def test_refresh_reuses_stored_labels_and_labels_the_rest(spark, odd):
-    calls, customers = raw(spark, odd, "call_transcripts"), raw(spark, odd, "customers")
-    # A previous build whose labels are replaced by markers: kept rows must carry them.
-    previous = enrich_calls(calls, customers).withColumn("overall_sentiment", F.lit("marker")) \
-        .withColumn("call_category", F.lit("Marker"))
+def test_refresh_reuses_stored_labels_and_labels_the_rest(spark, odd, workdir):
+    calls = raw(spark, odd, "call_transcripts")
+    table = change_jobs.labelled_table(spark, os.path.join(workdir, "labelled"))
+    # Stored labels are replaced by markers: kept rows must carry them.
+    table.replace(label_calls(calls).withColumn("overall_sentiment", F.lit("marker")).withColumn("call_category", F.lit("Marker")))
+    refreshed = change_jobs.refresh_enrichment(spark, odd, table.root)
     calls_now = changes.apply_call_updates(calls, raw(spark, odd, "call_updates"))
-    customers_now = changes.apply_customer_updates(customers, raw(spark, odd, "customer_updates"))
-    refreshed = refresh.refresh_enrichment(previous, calls_now, customers_now)
-    fresh = enrich_calls(calls_now, customers_now)
-    old_pairs = calls.select("call_id", "transcript").where("call_id is not null and transcript is not null").distinct()
-    kept = refreshed.join(old_pairs, ["call_id", "transcript"], "left_semi")
-    assert kept.where("overall_sentiment <> 'marker'").count() == 0
-    cols = [c for c in fresh.columns if c not in ("overall_sentiment", "call_category")]
-    assert rows_of(refreshed.select(*cols)) == rows_of(fresh.select(*cols))
-    new_rows = refreshed.join(old_pairs, ["call_id", "transcript"], "left_anti").select(*fresh.columns)
-    fresh_new = fresh.join(old_pairs, ["call_id", "transcript"], "left_anti").select(*fresh.columns)
-    assert rows_of(new_rows) == rows_of(fresh_new)
+    customers_now = changes.apply_customer_updates(raw(spark, odd, "customers"), raw(spark, odd, "customer_updates"))
+    old = calls.select("call_id", "transcript").distinct().withColumn("known", F.lit(True)).toDF("i", "t", "known")
+    labelled = label_calls(calls_now).join(old, F.col("call_id").eqNullSafe(F.col("i")) & F.col("transcript").eqNullSafe(F.col("t")), "left")
+    expected = labelled.withColumn("overall_sentiment", F.when(F.col("known"), "marker").otherwise(F.col("overall_sentiment"))) \
+        .withColumn("call_category", F.when(F.col("known"), "Marker").otherwise(F.col("call_category")))
+    assert rows_of(refreshed) == rows_of(attach_customer(expected, customers_now))
+
+
+def test_stream_refreshes_insights_after_each_batch(spark, odd, workdir):
+    src, target = os.path.join(workdir, "calls"), _target(workdir, "insights")
+    customers, transactions = raw(spark, odd, "customers"), raw(spark, odd, "transactions")
+
+    def run():
+        _run(jobs.start_refresh_insights(jobs.read_stream(spark, src, CALL_TRANSCRIPTS, arrival=True, max_files_per_trigger=1),
+                                         customers, transactions, target, RUN_ONCE))
+    for part in _split(odd, "call_transcripts", src, 4):
+        if part != 1:
+            run()
+    # A restart that repeats the last batch, as after a stop before its end was recorded.
+    last = max(os.listdir(f"{target.checkpoint}/commits"), key=lambda name: int(name) if name.isdigit() else -1)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(f"{target.checkpoint}/commits/{name}"):
+            os.remove(f"{target.checkpoint}/commits/{name}")
+    run()
+    expected = customer_insights(enrich_calls(raw(spark, odd, "call_transcripts"), customers), transactions)
+    assert rows_of(jobs.read_insights(spark, target)) == rows_of(expected)
+    fresh = jobs.read_freshness(spark, target).collect()
+    assert sum(r["calls"] for r in fresh) == raw(spark, odd, "call_transcripts").count()
+    assert all(0 <= r["delay_seconds"] and r["in_time"] == (r["delay_seconds"] <= 60) for r in fresh)
 
 
 def test_call_volume_counts_repeats(spark, odd):
