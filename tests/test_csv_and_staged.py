@@ -136,8 +136,8 @@ def test_each_file_of_a_folder_loads_once(spark, workdir):
 
     def arrive(files):
         for fid, target, body in files:
-            os.makedirs(f"{folder}/{target}", exist_ok=True)
-            with open(f"{folder}/{target}/file {fid}%[1].csv", "w", newline="") as file:
+            os.makedirs(f"{folder}/{target}/day {fid % 2}", exist_ok=True)
+            with open(f"{folder}/{target}/day {fid % 2}/file {fid}%[1].csv", "w", newline="") as file:
                 file.write(body)
         return {re.search(r"file (\d+)%", unquote(r["file"]))[1]: (r["status"], r["rows_loaded"])
                 for r in staging.load_csv_folder(spark, folder, tables.root).collect()}
