@@ -89,31 +89,15 @@ def latest_complaint_flags(insights: DataFrame) -> DataFrame:
         "negative_call_count", "last_negative_transcript", "total_spend")
 
 
-def product_stats(enriched_with_product: DataFrame, by: list[str]) -> DataFrame:
-    """Call count, complaints, praise and mean sentiment per product group.
-
-    Input rows carry ``rows`` (enriched rows they stand for), score sums and label
-    counts, as produced by :func:`pair_stats`.
-    """
-    return (
-        enriched_with_product.where(F.col("product_name").isNotNull())
-        .groupBy(*by)
-        .agg(F.sum("rows").cast("long").alias("total_calls"),
-             F.sum("negatives").cast("long").alias("negative_call_count"),
-             F.sum("positives").cast("long").alias("positive_call_count"),
-             rounded_mean(F.sum("score_sum"), F.sum("score_count"), 4).alias("avg_sentiment"))
-    )
-
-
-def pair_stats(enriched: DataFrame, extra: list[Column] | None = None) -> DataFrame:
-    """Enriched rows grouped by ``(call_id, transcript, *extra)`` with their counts,
-    so the product of each distinct text is found once."""
+def product_stats(calls: DataFrame, by: list[str]) -> DataFrame:
+    """Call count, complaints, praise and mean sentiment per product group, over enriched
+    calls with the product they name."""
     score = _score()
     return (
-        enriched.groupBy("call_id", "transcript", *(extra or []))
-        .agg(F.count(F.lit(1)).alias("rows"),
-             F.sum(score).alias("score_sum"),
-             F.count(score).alias("score_count"),
-             F.count_if(F.col("overall_sentiment") == "negative").alias("negatives"),
-             F.count_if(F.col("overall_sentiment") == "positive").alias("positives"))
+        calls.where(F.col("product_name").isNotNull())
+        .groupBy(*by)
+        .agg(F.count(F.lit(1)).alias("total_calls"),
+             F.count_if(F.col("overall_sentiment") == "negative").alias("negative_call_count"),
+             F.count_if(F.col("overall_sentiment") == "positive").alias("positive_call_count"),
+             rounded_mean(F.sum(score), F.count(score), 4).alias("avg_sentiment"))
     )

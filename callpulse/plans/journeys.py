@@ -33,5 +33,5 @@ def spend_around_calls(spark: SparkSession, data_dir: str, summary_path: str | N
 
 def match_calls_to_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     calls = raw_calls(spark, data_dir).select("call_id", "customer_id", "call_date", "transcript").distinct()
-    named = attach_product(calls, raw(spark, data_dir, "products"), calls.columns)
+    named = attach_product(calls, raw(spark, data_dir, "products"))
     return journeys.match_purchases(named, raw(spark, data_dir, "transactions"))

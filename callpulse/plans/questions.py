@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from callpulse.operators import questions as q
 from callpulse.operators.enrich import enrich_calls
-from callpulse.operators.products import rows_with_product
+from callpulse.operators.products import attach_product
 from callpulse.operators.ranking import latest_month, month_of, top_k
 from callpulse.plans.common import enriched_calls, labelled_calls, raw, stored_customer_insights
 
@@ -40,11 +40,9 @@ def top_complaints_this_month(spark: SparkSession, data_dir: str, as_of: str | N
     return q.top_complaints(enrich_calls(calls, raw(spark, data_dir, "customers")), month)
 
 
-def products_of_calls(spark: SparkSession, data_dir: str, extra=None) -> DataFrame:
-    """Enriched rows grouped by text (and ``extra``), each with its named product."""
-    stats = q.pair_stats(enriched_calls(spark, data_dir), extra)
-    keys = ["call_id", "transcript"] + ([c for c in stats.columns if c == "month"])
-    return rows_with_product(stats, raw(spark, data_dir, "products"), keys)
+def products_of_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched calls with the product that each names."""
+    return attach_product(enriched_calls(spark, data_dir), raw(spark, data_dir, "products"))
 
 
 def worst_product_sentiment(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
@@ -61,10 +59,8 @@ def product_complaint_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_sentiment_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    enriched = enriched_calls(spark, data_dir).where(F.col("call_date").isNotNull())
-    stats = q.pair_stats(enriched, [F.trunc("call_date", "month").alias("month")])
-    with_product = rows_with_product(stats, raw(spark, data_dir, "products"), ["call_id", "transcript", "month"])
-    return q.product_stats(with_product, ["month", "product_name"]).select(
+    dated = products_of_calls(spark, data_dir).where(F.col("call_date").isNotNull())
+    return q.product_stats(dated.withColumn("month", F.trunc("call_date", "month")), ["month", "product_name"]).select(
         "month", "product_name", "total_calls", "avg_sentiment")
 
 

@@ -34,8 +34,7 @@ def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_call_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    with_product = attach_product(_pairs(spark, data_dir), raw(spark, data_dir, "products"),
-                                  ["call_id", "transcript"])
+    with_product = attach_product(_pairs(spark, data_dir), raw(spark, data_dir, "products"))
     return with_product.select("call_id", "transcript", "product_name", "product_category")
 
 
