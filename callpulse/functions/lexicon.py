@@ -8,22 +8,30 @@ positive call, so the problem description must not pull the label down.
 
 from __future__ import annotations
 
-# Words that express a favourable feeling or judgement.
+# Words that express a favourable feeling or judgement. Words of mere courtesy, such as
+# thanks, are left out: callers use them whatever the call was like.
 POSITIVE_WORDS = [
-    "amazing", "appreciate", "appreciated", "awesome", "best", "brilliant", "delighted",
-    "easy", "excellent", "fantastic", "fixed", "friendly", "glad", "good", "great",
-    "happy", "helped", "helpful", "impressed", "love", "loved", "lovely", "nice",
-    "perfect", "pleased", "pleasant", "quick", "recommend", "resolved", "satisfied",
-    "smooth", "sorted", "superb", "thank", "thanks", "thankful", "wonderful",
+    "amazed", "amazing", "appreciate", "appreciated", "awesome", "best", "brilliant", "cheerful",
+    "delighted", "delightful", "easy", "excellent", "exceptional", "fantastic", "fast", "fixed",
+    "flawless", "friendly", "generous", "glad", "good", "gorgeous", "grateful", "great", "happy",
+    "helped", "helpful", "impressed", "impressive", "incredible", "kind", "love", "loved", "lovely",
+    "marvellous", "nice", "outstanding", "patient", "perfect", "perfectly", "phenomenal", "pleasant",
+    "pleased", "quick", "recommend", "relieved", "resolved", "satisfied", "smooth", "sorted", "splendid",
+    "superb", "terrific", "thankful", "thorough", "thrilled", "wonderful",
 ]
 
 # Words that express an unfavourable feeling or judgement.
 NEGATIVE_WORDS = [
-    "angry", "annoyed", "annoying", "awful", "bad", "disappointed", "disappointing",
-    "disaster", "disgusted", "dissatisfied", "dreadful", "frustrated", "frustrating",
-    "furious", "hate", "hated", "horrible", "horrendous", "mess", "pathetic", "poor",
-    "ridiculous", "rude", "terrible", "unacceptable", "unhappy", "upset", "useless",
-    "worse", "worst",
+    "abysmal", "angry", "annoyed", "annoying", "appalled", "appalling", "atrocious", "awful", "bad",
+    "badly", "betrayed", "cheated", "disappointed", "disappointing", "disappointment", "disaster",
+    "disgrace", "disgraceful", "disgusted", "disgusting", "dissatisfied", "dreadful", "exhausting",
+    "frustrated", "frustrating", "frustration", "fuming", "furious", "garbage", "hate", "hated", "hopeless",
+    "horrendous", "horrible", "horribly", "ignored", "incompetent", "inexcusable", "infuriating",
+    "insulted", "insulting", "irritated", "irritating", "joke", "livid", "lousy", "mess", "miserable",
+    "misled", "nightmare", "offensive", "outraged", "outrageous", "painful", "pathetic", "poor",
+    "regret", "ridiculous", "rubbish", "rude", "scam", "shameful", "shocking", "stressful",
+    "terrible", "unacceptable", "unhappy", "unhelpful", "unprofessional", "upset", "upsetting", "useless",
+    "waste", "wasted", "worse", "worst",
 ]
 
 # Tokens that flip the polarity of a lexicon word up to three tokens after them in
@@ -38,40 +46,49 @@ NEGATORS = [
 # first in the call wins, and the declared category order breaks ties.
 CATEGORY_CUES = {
     "Order Status": [
-        "where is my order", "where's my order", "where my order", "order status",
-        "status of my order", "checking on order", "checking on my order",
-        "still says processing", "still shows processing", "hasn't shipped yet",
+        "order status", "status of my order", "status of order", "where is my order", "where my order", "where's my order",
+        "on order", "my order yet", "my order ships", "my order ship", "order number", "placed an order",
+        "an order", "order been", "order gone", "order go out", "order left", "processing", "pending",
+        "hasn't shipped", "not shipped", "when will it ship",
     ],
     "Product Issue": [
-        "stopped working", "cracked", "won't turn on", "doesn't work", "does not work",
-        "defective", "faulty", "damaged", "malfunction", "malfunctioning",
+        "stopped working", "not working", "isn't working", "doesn't work", "does not work", "won't turn on",
+        "won't start", "won't charge", "came apart", "fell apart", "broke", "broken", "cracked", "damaged",
+        "dead", "defect", "defective", "dented", "died", "faulty", "leak", "leaking", "leaks", "loose",
+        "malfunction", "malfunctioning", "noise", "overheats", "ripped", "scratched", "shattered", "smashed",
+        "snapped", "torn",
     ],
     "Return or Exchange": [
-        "send back", "send it back", "exchange", "return", "returning",
-        "swap it",
+        "bring back", "bring it back", "different size", "exchange", "exchanged", "exchanging", "give it back",
+        "return", "returned", "returning", "returns", "send back", "send it back", "sent it back", "swap",
+        "swapped", "too big", "too small", "wrong size",
     ],
     "Billing or Refund": [
-        "charged", "charge", "charges", "refund", "refunded", "billing", "billed",
-        "statement", "invoice", "overcharged",
+        "bill", "billed", "billing", "card", "charge", "charged", "charges", "debited", "fee", "fees", "invoice",
+        "money back", "overcharged", "paid", "payment", "receipt", "refund", "refunded", "refunds", "statement",
     ],
     "Shipping or Tracking": [
-        "tracking", "courier", "delivered", "delivery", "shipping", "shipment",
-        "package", "parcel",
+        "carrier", "courier", "deliver", "delivered", "deliveries", "delivery", "driver", "in transit", "package",
+        "parcel", "shipment", "shipping", "showed up", "tracking",
     ],
     "Loyalty or Rewards": [
-        "reward", "rewards", "loyalty", "points",
+        "coupon", "gift card", "loyalty", "member", "membership", "points", "reward", "rewards", "voucher",
     ],
     "Product Inquiry": [
-        "warranty", "available in", "dimensions", "before i buy", "does it come with",
-        "in stock", "what size",
+        "available in", "before i buy", "before buying", "come with", "comes with", "compatible", "difference between",
+        "dimensions", "do you have", "do you sell", "does it", "does the", "how big", "how much is", "in stock", "included",
+        "what size", "warranty", "which of the", "which one", "waterproof", "wondering whether", "wondering if",
     ],
     "Cancellation": [
-        "cancel", "cancelled", "canceled", "cancellation",
+        "call off", "cancel", "canceled", "cancellation", "canceling", "cancelled", "cancelling", "end my",
+        "subscription", "stop my", "unsubscribe",
     ],
     "Feedback or Complaint": [
-        "feedback", "complaint", "complain", "described on",
+        "as advertised", "as described", "complain", "complaint", "compliment", "described on", "feedback", "manager",
+        "suggestion", "supervisor", "treated",
     ],
     "Website Issue": [
-        "website", "web site", "checkout", "log in", "login", "password", "my cart",
+        "basket", "browser", "checkout", "error message", "log in", "logged out", "login", "my cart", "password",
+        "sign in", "site", "the app", "the page", "web site", "website", "your app",
     ],
 }
