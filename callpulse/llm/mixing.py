@@ -123,18 +123,23 @@ def _fill_slots(placed: DataFrame, targets: DataFrame, seed: int, block_words: i
 
 
 def mix_blocks(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 17,
-               block_words: int = BLOCK_WORDS) -> DataFrame:
+               block_words: int = BLOCK_WORDS, prefix: str = "") -> DataFrame:
     """The mix: the blocks of text that fill its slots.
 
     A block may span documents; there is a row for each document's part of each slot. It has the
     columns of ``docs`` (``doc_id``, ``text`` and ``source`` are needed) with ``text`` cut to the
     part, the ``shard`` and ``slot`` of its source that it belongs to, the ``block``, the words
-    ``at`` which the part begins in it and its number of ``words``. White space stays as it was.
+    ``at`` which the part begins in it and its number of ``words``; ``prefix`` goes before those names.
+    White space stays as it was.
     """
-    sized = docs.withColumn("size", _size())
+    read = ["doc_id", "text", "source"]
+    others = [name for name in docs.columns if name not in read]
+    # The other columns travel together, so that no name among them gets in the way.
+    sized = docs.select(*read, F.struct(F.lit(0).alias("_"), *others).alias("others"), _size().alias("size"))
     targets = stored(source_targets(sized, weights), "source-targets")
     return _fill_slots(_placed(sized, targets), targets, seed, block_words).select(
-        *docs.columns, "shard", "slot", "block", "at", "words")
+        *[name if name in read else F.col("others")[name].alias(name) for name in docs.columns],
+        *[F.col(name).alias(prefix + name) for name in ("shard", "slot", "block", "at", "words")])
 
 
 def mix_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 17,
@@ -163,7 +168,7 @@ def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 17) -
 
     Every source has its target of words. ``n_chars``, where there is one, is that of the part.
     """
-    return mix_blocks(docs, weights, seed).select(
+    return mix_blocks(docs, weights, seed, prefix="mix_of_").select(
         *[F.char_length("text").cast(kind).alias(name) if name == "n_chars" else name for name, kind in docs.dtypes])
 
 

@@ -29,8 +29,18 @@ RECALL = 0.9999
 SMALL_BUCKET = 200
 BLOCK_SETS = 1000
 BLOCK_NGRAMS = 2_000_000
+#: Least number of sampled n-grams of a set; large buckets are split by those that runs do not use.
 SAMPLES = 16
-SEEDS = np.random.default_rng(5).integers(1, 2 ** 63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def runs_needed(similarity: float, recall: float) -> int:
+    """Runs after which sets of this similarity have met with a chance of ``recall``."""
+    return 1 if similarity >= 1 else math.ceil(math.log(1 - recall) / math.log(1 - similarity))
+
+
+def sample_seeds(samples: int) -> np.ndarray:
+    """Odd multipliers, one for each sampled n-gram; the first ones are the same for any number."""
+    return np.random.default_rng(5).integers(1, 2 ** 63, samples, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def ngram_hashes(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -50,27 +60,29 @@ def _lower(column: pa.Array) -> list[str | None]:
     return [text and text.lower() for text in column.to_pylist()]
 
 
-def _sample(n: int):
+def _sample(n: int, samples: int):
+    seeds = sample_seeds(samples)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints, sizes, samples = [], [], []
+            prints, sizes, sampled = [], [], []
             for words in split_words(_lower(batch.column("text"))):
                 at = words.bounds()
                 prints += [hashlib.blake2b(words.hash[a:b].tobytes(), digest_size=16).digest() if b > a else None
                            for a, b in zip(at, at[1:])]
                 grams, begin = ngram_hashes(words, n)
                 full = np.flatnonzero(np.diff(begin))
-                least = np.zeros((words.texts, SAMPLES), np.uint64)
-                for k, seed in enumerate(SEEDS if len(grams) else ()):
+                least = np.zeros((words.texts, samples), np.uint64)
+                for k, seed in enumerate(seeds if len(grams) else ()):
                     scrambled = grams * seed
                     least[full, k] = np.minimum.reduceat(scrambled ^ (scrambled >> np.uint64(29)), begin[full])
                 sizes.append(np.diff(begin))
-                samples.append(least.view(np.int64))
-            flat = pa.array(np.concatenate(samples).reshape(-1)) if samples else pa.array([], pa.int64())
+                sampled.append(least.view(np.int64))
+            flat = pa.array(np.concatenate(sampled).reshape(-1)) if sampled else pa.array([], pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(prints, pa.binary()),
                  pa.array(np.concatenate(sizes) if sizes else [], pa.int64()),
-                 pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, SAMPLES, dtype=np.int32), flat)],
+                 pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, samples, dtype=np.int32), flat)],
                 ["doc_id", "print", "ngrams", "sample"])
     return run
 
@@ -94,7 +106,8 @@ def buckets(reps: DataFrame, similarity: float, recall: float, small: int = SMAL
     one of them. Every part is at most half the size of what was split, or is a group held together
     by likeness and split no further; so splitting ends.
     """
-    runs = min(SAMPLES, math.ceil(math.log(1 - recall) / math.log(1 - similarity)))
+    runs = runs_needed(similarity, recall)
+    samples = max(SAMPLES, runs)
     size = lambda paths: paths.groupBy("bucket").agg(F.count("*").alias("members"), F.sum("ngrams").alias("total"))
     paths = reps.select("rep", "ngrams", "sample", F.lit(None).cast("long").alias("parent_members"),
                         F.posexplode(F.slice("sample", 1, runs)).alias("run", "token")) \
@@ -109,10 +122,10 @@ def buckets(reps: DataFrame, similarity: float, recall: float, small: int = SMAL
         large = paths.filter(~done)
         if large.isEmpty():
             return leaves
-        pick = F.pmod(F.xxhash64("bucket", F.lit("split")), F.lit(SAMPLES * (SAMPLES - 1)))
-        one, step = (pick % SAMPLES).cast("int"), (F.floor(pick / SAMPLES) + 1).cast("int")
+        pick = F.pmod(F.xxhash64("bucket", F.lit("split")), F.lit(samples * (samples - 1)))
+        one, step = (pick % samples).cast("int"), (F.floor(pick / samples) + 1).cast("int")
         paths = large.select("rep", "ngrams", "sample", F.col("members").alias("parent_members"), "bucket",
-                             F.explode(F.array(one, (one + step) % SAMPLES)).alias("at")) \
+                             F.explode(F.array(one, (one + step) % samples)).alias("at")) \
                      .select("rep", "ngrams", "sample", "parent_members",
                              F.xxhash64("bucket", "at", F.get("sample", F.col("at"))).alias("bucket"))
 
@@ -206,7 +219,7 @@ def similar_documents(docs: DataFrame, similarity: float = SIMILARITY, ngram: in
     Texts without words, null ones among them, have no links and are classes of their own.
     """
     text = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    all_docs = stored(text.mapInArrow(_sample(ngram), "doc_id long, print binary, ngrams long, sample array<long>"),
+    all_docs = stored(text.mapInArrow(_sample(ngram, max(SAMPLES, runs_needed(similarity, recall))), "doc_id long, print binary, ngrams long, sample array<long>"),
                       "ngram-samples")
     reps = stored(all_docs.filter("print is not null").groupBy("print")
                   .agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies"), F.first("ngrams").alias("ngrams"),

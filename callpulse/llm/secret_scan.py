@@ -18,18 +18,19 @@ from callpulse.llm.stored import stored
 from callpulse.llm.text_rules import whole_text
 from callpulse.sources.tables import load_table
 
-RULE_VERSION = 1
+RULE_VERSION = 2
 #: Kind, a string without which a text needs no search (None: always search), pattern, the group
 #: that holds the secret and its least length. Order breaks ties between spans of one start.
 RULES = (
     ("assign", None, r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     ("access", "AKIA", r"AKIA[A-Z0-9]+", 0, 20),
     ("hex", None, r"[0-9a-f]{24,}", 0, 24),
-    ("private_key", "-----BEGIN", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1),
+    ("private_key", "-----BEGIN", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+                                  r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----)?", 0, 1),
     ("forge_token", "gh", r"\bgh[opsur]_[A-Za-z0-9]{36,}", 0, 1),
     ("chat_token", "xox", r"\bxox[abprs]-[A-Za-z0-9-]{10,}", 0, 1),
     ("web_token", "eyJ", r"\beyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}", 0, 1),
-    ("url_login", "://", r"://[^\s/:@]{1,64}:[^\s/:@]{3,64}@", 0, 1),
+    ("url_login", "://", r"://[^\s/:@]*+:[^\s/@]{3,}+@", 0, 1),
 )
 BASE_KINDS = ("assign", "access", "hex")
 FINDINGS = "blob string, rule_version int, findings array<struct<start:int,rank:int,kind:string,stop:int>>"

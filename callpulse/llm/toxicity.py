@@ -7,6 +7,7 @@ network is trained here in numpy; a text scores as its most toxic window.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +23,8 @@ WINDOW, STRIDE = 24, 16
 ROWS, INPUTS, HIDDEN = 1 << 20, 4, 8
 #: Bytes in a character sequence; a word's first one begins with the space before it.
 CHARACTERS = 5
-#: Most documents of each label to train on, and most characters of such a document.
+#: Most documents of each label to train on, and most characters of such a document. Where only longer
+#: documents have one of the labels, whole ones of any length serve, in as many characters altogether.
 SAMPLE, SAMPLE_CHARS = 2000, 8_000
 #: Parts of the sample, each read with what the others say about its words.
 FOLDS = 4
@@ -224,16 +226,32 @@ def training_sample(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
     """Texts and labels to train on, at most ``sample`` of each label, and the share of toxic ones."""
     known = labels.filter(F.col("toxic").isin(0, 1) & ~held_out()).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     share_toxic = known.agg(F.avg("toxic")).first()[0] or 0.0
-    some = [known.filter(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for k in (0, 1)]
-    rows = (docs.select("doc_id", "text").filter(F.length("text") <= SAMPLE_CHARS)
-            .join(F.broadcast(some[0].unionByName(some[1])), "doc_id").orderBy("doc_id").select("text", "toxic").collect())
+    of_label = lambda k: known.filter(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id")
+    texts = docs.select("doc_id", "text").filter("text is not null")
+    short = (texts.filter(F.length("text") <= SAMPLE_CHARS)
+             .join(F.broadcast(of_label(0).limit(sample).unionByName(of_label(1).limit(sample))), "doc_id"))
+    rows = short.orderBy("doc_id").select("text", "toxic").collect()
+    if len({row["toxic"] for row in rows}) < 2:
+        # Only long texts have one of the labels: learn both from whole texts of any length.
+        sizes, rows = texts.join(known, "doc_id").select("doc_id", "toxic", F.length("text").alias("size")), []
+        for k in (0, 1):
+            room, chosen = sample * SAMPLE_CHARS, []
+            for row in sizes.filter(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).collect():
+                if row["size"] <= room or not chosen:
+                    chosen.append(row["doc_id"])
+                    room -= row["size"]
+            if chosen:
+                rows += texts.filter(F.col("doc_id").isin(chosen)).orderBy("doc_id").select("text", F.lit(k).alias("toxic")).collect()
     return [row["text"] for row in rows], np.array([row["toxic"] for row in rows], np.int64), share_toxic
 
 
 def learn(docs: DataFrame, labels: DataFrame) -> dict[str, np.ndarray] | None:
     """A trained network, or none where the labels do not hold both kinds."""
     texts, known, share_toxic = training_sample(docs, labels)
-    return train(texts, known, share_toxic) if len(set(known)) == 2 else None
+    if len(set(known)) < 2:
+        warnings.warn("no text is scored as toxic: the labels to learn from lack toxic or other documents")
+        return None
+    return train(texts, known, share_toxic)
 
 
 def score_batch(net: dict[str, np.ndarray] | None, batch: pa.RecordBatch) -> np.ndarray:

@@ -125,6 +125,39 @@ def test_secrets_and_ledger(spark):
     assert entries.count() == 5 and secret_scan.scan_history(docs, entries)[0].isEmpty()
 
 
+def test_whole_keys_and_long_logins_are_spanned():
+    # Invented strings in the shape of credentials.
+    key = "-----BEGIN RSA PRIVATE KEY-----\nab-cd\nEF==\n-----END RSA PRIVATE KEY-----"
+    for secret in (key, "-----BEGIN PRIVATE KEY-----", "://:" + "p" * 200 + "@", "://me:pass:word@"):
+        found = [f for f in secret_scan.scan_text(f"see {secret} end") if f["kind"] in ("private_key", "url_login")]
+        assert [(f["start"], f["stop"]) for f in found] == [(4, 4 + len(secret))]
+
+
+def test_runs_follow_similarity_and_recall(spark):
+    assert ngram_join.runs_needed(0.3, 0.9999) == 26 and ngram_join.runs_needed(1, 0.9999) == 1
+    # Invented texts: 40 pairs that share about half of their n-grams.
+    words = [[f"w{k}x{j}" for j in range(60)] for k in range(40)]
+    rows = [(2 * k, " ".join(w)) for k, w in enumerate(words)] + [(2 * k + 1, " ".join(w[:45] + ["y"] * 15)) for k, w in enumerate(words)]
+    found = rows_by_id(ngram_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), similarity=0.3))
+    assert all(found[2 * k + 1]["class_id"] == 2 * k for k in range(40))
+
+
+def test_toxicity_is_learned_from_long_texts_alone(spark):
+    # Invented texts; the word "vile" stands for toxic speech, which only long texts hold.
+    rng = np.random.default_rng(0)
+    rows = [(k, " ".join(["vile"] * (k % 4 == 0) + [f"w{n}" for n in rng.integers(0, 300, 2500 if k % 2 == 0 else 80)]), int(k % 4 == 0))
+            for k in range(160)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = rows_by_id(toxicity.score_toxicity(table, table))
+    assert np.mean([found[k]["predicted"] == label for k, _, label in rows]) > 0.9
+
+
+def test_mixed_rows_keep_columns_of_any_name(docs):
+    more = docs.selectExpr("*", *[f"doc_id AS {name}" for name in ("size", "start", "words", "target", "shard", "block", "length", "slot", "at")])
+    found = mixing.mixed(more)
+    assert found.columns == more.columns and all(row["size"] == row["at"] == row["doc_id"] for row in found.collect())
+
+
 def test_packing_round_trip(docs):
     from tokenizers import Tokenizer
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
