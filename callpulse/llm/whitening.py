@@ -87,7 +87,7 @@ def combine_spectra(spectra: DataFrame, dimensions: int) -> tuple[Spectrum, np.n
     number = spectra.count()
     while number > 1:
         parts = -(-number // COMBINED)
-        spectra = stored(spectra.repartition(parts, "count", "total").mapInArrow(run, SPECTRUM), "spectra")
+        spectra = stored(spectra.repartition(parts).mapInArrow(run, SPECTRUM), "spectra")
         number = spectra.count()
     return _spectrum(spectra.first().asDict(), dimensions) if number else None
 

@@ -145,8 +145,8 @@ def test_runs_follow_similarity_and_recall(spark):
 def test_toxicity_is_learned_from_long_texts_alone(spark):
     # Invented texts; the word "vile" stands for toxic speech, which only long texts hold.
     rng = np.random.default_rng(0)
-    rows = [(k, " ".join(["vile"] * (k % 4 == 0) + [f"w{n}" for n in rng.integers(0, 300, 2500 if k % 2 == 0 else 80)]), int(k % 4 == 0))
-            for k in range(160)]
+    rows = [(k, " ".join(["vile"] * (k % 4 == 0) + [f"w{n}" for n in rng.integers(0, 300, 1800 if k % 2 == 0 else 80)]), int(k % 4 == 0))
+            for k in range(480)]
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     found = rows_by_id(toxicity.score_toxicity(table, table))
     assert np.mean([found[k]["predicted"] == label for k, _, label in rows]) > 0.9
