@@ -5,7 +5,7 @@
 * ``split_transcript_turns``: one row per speaker turn.
 * ``recent_billing_summary``: a digest of the latest billing or refund calls.
 * ``summarize_calls_by_category``: an extractive summary per support category.
-* ``discover_categories``: candidate support topics proposed from the corpus.
+* ``discover_categories``: support topics found in the corpus, each with its phrases.
 * ``approx_frequent_complaint_terms``: the words found in most complaint calls.
 * ``approx_distinct_callers`` / ``approx_spend_quantiles``: sketch-based estimates.
 """
@@ -21,6 +21,7 @@ from callpulse.functions.text import caller_text
 from callpulse.operators import text as tx
 from callpulse.operators.products import attach_product
 from callpulse.operators.ranking import top_k
+from callpulse.operators.topics import discover_topics, without_names
 from callpulse.plans.common import enriched_calls, raw, raw_calls
 from callpulse.session import checkpoint_base
 
@@ -82,15 +83,13 @@ def summarize_calls_by_category(spark: SparkSession, data_dir: str, k: int = 3)
     return stats.join(tx.key_sentences(docs, ["call_category"], k), on="call_category", how="left")
 
 
-def discover_categories(spark: SparkSession, data_dir: str, k: int = 25, max_share: float = 0.5) -> DataFrame:
-    """Two-word phrases of all that callers say, ranked by the number of
-    calls using them; phrases in more than ``max_share`` of calls are too generic
-    to be topics. A person reviews the list to seed the classification labels."""
+def discover_categories(spark: SparkSession, data_dir: str, k: int = 25) -> DataFrame:
+    """The ``k`` topics that most calls bring up, each with its phrases, names of products
+    left out. A person reviews the list to seed the classification labels."""
     docs = _pairs(spark, data_dir).where(F.col("transcript").isNotNull()) \
-        .select(caller_text(F.col("transcript")).alias("text"))
-    phrases = tx.phrase_frequencies(docs, "text", 2).where(F.col("share") <= max_share)
-    ranked = top_k(phrases, [F.col("docs").desc(), F.col("phrase").asc()], k)
-    return ranked.select("rank", "phrase", F.col("docs").alias("calls"), "share")
+        .select(caller_text(without_names(F.col("transcript"))).alias("text"))
+    ranked = top_k(discover_topics(docs, "text"), [F.col("calls").desc(), F.col("topic").asc()], k)
+    return ranked.select("rank", "topic", "phrases", "calls", "share")
 
 
 def approx_frequent_complaint_terms(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
