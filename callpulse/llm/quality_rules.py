@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callpulse.llm.stored import stored
 from callpulse.llm.text_rules import SPACE, WORD, whole_text
 from callpulse.sources.tables import load_table
 
@@ -112,19 +113,24 @@ def ablation(entries: DataFrame, policy: str) -> DataFrame:
     return entries.agg(F.array(*counts).alias("rules")).select(F.inline("rules"))
 
 
-def judge_quality(docs: DataFrame, policy: str = "1") -> DataFrame:
-    """The ledger with ``base_failed`` and ``kept``, the verdict of a policy.
-
-    A row for every row of ``docs``; only ``doc_id`` and ``text`` are read. Null and empty texts
-    have no words and fail.
-    """
+def verdicts(entries: DataFrame, policy: str = "1") -> DataFrame:
+    """The entries of a ledger with ``base_failed`` and ``kept``, the verdict of a policy."""
     base = ~passes("base")
-    entries = ledger(docs)
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return entries.select(*first, base.alias("base_failed"), (~base & passes(policy)).alias("kept"), "failed",
                           *[c for c in entries.columns if c not in (*first, "failed")])
 
 
+def judge_quality(docs: DataFrame, policy: str = "1") -> DataFrame:
+    """Store the ledger of ``docs`` and return the verdicts of a policy on it.
+
+    A row for every row of ``docs``; only ``doc_id`` and ``text`` are read. Null and empty texts
+    have no words and fail. To try several policies, store ``ledger(docs)`` once and give it to
+    ``verdicts`` and ``ablation``.
+    """
+    return verdicts(stored(ledger(docs), "quality-ledger"), policy)
+
+
 def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality verdicts over the whole ``documents`` table."""
     return judge_quality(load_table(spark, data_dir, "documents"))
