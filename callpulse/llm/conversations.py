@@ -38,20 +38,38 @@ def replies_by_turn(turns: DataFrame) -> DataFrame:
             .withColumn("reply_to", F.when(F.col("message") > 1, F.col("message") - 1)))
 
 
+def _climb(up: DataFrame, reach: int) -> DataFrame:
+    """From links of messages to the one ``reach`` above them, those to the one twice as far.
+
+    ``lowest`` is the smallest message that lies on the way. Messages with fewer above them drop out.
+    """
+    above = up.select("tree", F.col("message").alias("reply_to"), F.col("reply_to").alias("above"), F.col("lowest").alias("further"))
+    return stored(up.join(above, ["tree", "reply_to"]).select(
+        "tree", "message", F.col("above").alias("reply_to"), F.least("lowest", "further").alias("lowest")), f"replies-{2 * reach}")
+
+
 def branches(messages: DataFrame) -> DataFrame:
     """Every path from a leaf to its root: ``tree``, ``leaf``, ``message`` and its ``distance`` from
-    the leaf. ``messages`` has ``tree``, ``message`` (unique in its tree) and ``reply_to``."""
-    up = stored(messages.select("tree", "message", "reply_to"), "replies")
-    parents = up.select("tree", F.col("reply_to").alias("message")).filter("message is not null").distinct()
-    path = stored(up.select("tree", "message").join(parents, ["tree", "message"], "left_anti")
+    the leaf. ``messages`` has ``tree``, ``message`` (unique in its tree) and ``reply_to``.
+
+    Where messages reply to each other in a circle, the smallest of them counts as a root.
+    """
+    links = stored(messages.select("tree", "message", "reply_to"), "replies")
+    parents = links.select("tree", F.col("reply_to").alias("message")).filter("message is not null").distinct()
+    path = stored(links.select("tree", "message").join(parents, ["tree", "message"], "left_anti")
                   .select("tree", F.col("message").alias("leaf"), "message", F.lit(0).cast("long").alias("distance")), "leaves")
-    up, reach = up.filter("reply_to is not null"), 1
+    up, reach = links.filter("reply_to is not null").withColumn("lowest", F.col("reply_to")), 1
+    longest = links.groupBy("tree").count().agg(F.coalesce(F.max("count"), F.lit(0))).first()[0]
     while not up.isEmpty():
+        if reach > longest:
+            # Who still has someone above is in a circle or below one, and the one above is inside.
+            roots = up.select("tree", F.col("reply_to").alias("message")).distinct().join(up, ["tree", "message"]) \
+                      .filter("message = lowest").select("tree", "message", F.lit(True).alias("root"))
+            return branches(links.join(roots, ["tree", "message"], "left")
+                            .withColumn("reply_to", F.when(F.col("root").isNull(), F.col("reply_to"))))
         path = stored(path.unionByName(path.join(up, ["tree", "message"]).select(
             "tree", "leaf", F.col("reply_to").alias("message"), (F.col("distance") + reach).alias("distance"))), "branches")
-        up = stored(up.join(up.select("tree", F.col("message").alias("reply_to"), F.col("reply_to").alias("above")),
-                            ["tree", "reply_to"]).select("tree", "message", F.col("above").alias("reply_to")), "replies")
-        reach *= 2
+        up, reach = _climb(up, reach), 2 * reach
     return path
 
 

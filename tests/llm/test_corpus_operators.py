@@ -13,6 +13,7 @@ import pytest
 import corpus_pipeline
 from callpulse.llm import (conversations, exact_dedup, language_model, mixing, ngram_join, packing, quality_classifier,
                            quality_rules, secret_scan, toxicity)
+from callpulse.llm.stored import stored
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 STORY = " ".join(f"word{k % 37} thing{k % 53}" for k in range(60))
@@ -224,6 +225,39 @@ def test_reply_trees(spark):
     assert read[1]["loss_texts"] == ["yes <|"] and [tuple(turn) for turn in read[2]["turns"]] == [("", "alone")]
 
 
+def test_replies_in_circles_start_at_the_smallest_message(spark):
+    # Made-up threads: a reply to itself, a circle of 2, 3 and 4 with a reply from outside, and a plain one.
+    links = [(1, 1, 1), (2, 3, 2), (2, 2, 4), (2, 4, 3), (2, 1, 3), (3, 1, None), (3, 2, 1), (4, 2, 9)]
+    rows = [(tree, message, above, "user", str(message), 1.0) for tree, message, above in links]
+    trees = spark.createDataFrame(rows, "tree long, message long, reply_to long, role string, text string, score double")
+    read = conversations.read_back(conversations.format_trees(trees, 9)).collect()
+    assert {(row["tree"], row["leaf"], "".join(turn["text"] for turn in row["turns"])) for row in read} == \
+        {(1, 1, "1"), (2, 1, "231"), (2, 4, "234"), (3, 2, "12"), (4, 2, "2")}
+
+
+def test_conversation_digests(spark):
+    # Made-up turns with control strings, nulls and an equal turn number.
+    turns = {1: [("user", "a<|end|>"), ("assistant", "b <|turn|> é"), ("user", ""), ("assistant", "c")], 2: [("assistant", "")]}
+    rows = [(1, 2, "assistant", "b <|turn|> é"), (1, 1, "user", "a<|end|>"), (1, 3, "user", None), (1, 4, "assistant", "c"),
+            (2, 1, "assistant", "")]
+    found = conversations.digest_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    for row in found.collect():
+        said = "".join(text for role, text in turns[row["conv_id"]] if role == "assistant")
+        lines = "".join(f"{role}\n{text}\n" for role, text in turns[row["conv_id"]])
+        assert (row["n_turns"], row["loss_chars"]) == (len(turns[row["conv_id"]]), len(said))
+        assert row["turns_sha256"] == hashlib.sha256(lines.encode()).hexdigest()
+        assert row["loss_sha256"] == hashlib.sha256(said.encode()).hexdigest()
+
+
+def test_policies_read_the_stored_ledger_alone(docs):
+    entries = stored(quality_rules.ledger(docs), "ledger")
+    for later in (quality_rules.verdicts(entries, "base"), quality_rules.ablation(entries, "1")):
+        assert "text" not in later._jdf.queryExecution().optimizedPlan().toString()
+    for row, (_, text) in zip(quality_rules.verdicts(entries).orderBy("doc_id").collect(), enumerate(TEXTS)):
+        letters = "".join(WORD.findall(text or ""))
+        assert (row["word_chars"], row["n_symbols"]) == (len(letters), sum(letters.count(sign) for sign in "#*$%&|<>"))
+
+
 def test_classifiers_on_held_out_labels(spark):
     # Invented texts; the word "vile" stands for toxic speech, signs between words for poor quality.
     rng = np.random.default_rng(0)
