@@ -15,6 +15,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from sys import getsizeof
 
 import numpy as np
 import pandas as pd
@@ -29,7 +30,8 @@ from callpulse.sources.tables import load_table
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
-KNOWN_CHUNKS = 1_000_000
+#: Memory for remembered chunks in each Python worker, with about 100 bytes of the dictionary for each.
+KNOWN_BYTES = 128 << 20
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary"
 
 
@@ -44,6 +46,7 @@ class ChunkTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -55,10 +58,12 @@ class ChunkTokenizer:
         chunks = re.split(r"(?= \S)", text)
         new = list({chunk for chunk in chunks if chunk not in self.known})
         if new:
-            if len(self.known) > KNOWN_CHUNKS:
+            if self.known_bytes > KNOWN_BYTES:
                 self.known.clear()
-                new = list(set(chunks))
-            self.known.update(zip(new, self._encode(new)))
+                self.known_bytes, new = 0, list(set(chunks))
+            encoded = self._encode(new)
+            self.known_bytes += sum(map(getsizeof, new)) + sum(map(getsizeof, encoded)) + 100 * len(new)
+            self.known.update(zip(new, encoded))
         return b"".join(map(self.known.__getitem__, chunks))
 
 
