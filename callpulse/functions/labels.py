@@ -19,8 +19,8 @@ Every label is a function of the transcript alone, so equal transcripts get
 equal labels; a NULL transcript gives NULL labels.
 
 The DataFrame-level helpers compute in stages: the caller text once, its token
-and word strings once, every regex count and cue position once, then the labels
-from those numbers. Each stage is a separate projection that Catalyst keeps,
+and word strings once, every regex count and the first cue once, then the labels from
+those. Each stage is a separate projection that Catalyst keeps,
 because the expensive columns are read more than once by the next stage.
 """
 
@@ -42,7 +42,6 @@ NEGATED_NEGATIVE_PATTERN = negated_word_pattern(lexicon.NEGATIVE_WORDS, lexicon.
 _TEXT = "_caller_text"
 _TOKENS, _WORDS = "_token_string", "_word_string"
 _POS, _NEG = "_pos_evidence", "_neg_evidence"
-_CAT = "_category_code"
 
 
 def category_cues(cues: dict[str, list[str]] | None = None,
@@ -71,8 +70,9 @@ def _with_evidence(df: DataFrame) -> DataFrame:
     raw = df.withColumns({
         "_p": count_matches(text, POSITIVE_PATTERN),
         "_n": count_matches(text, NEGATIVE_PATTERN),
-        "_pf": count_matches(text, NEGATED_POSITIVE_PATTERN),
-        "_nf": count_matches(text, NEGATED_NEGATIVE_PATTERN),
+    }).withColumns({
+        "_pf": F.when(F.col("_p") > 0, count_matches(text, NEGATED_POSITIVE_PATTERN)).otherwise(0),
+        "_nf": F.when(F.col("_n") > 0, count_matches(text, NEGATED_NEGATIVE_PATTERN)).otherwise(0),
     })
     return raw.withColumns({
         _POS: F.col("_p") - F.col("_pf") + F.col("_nf"),
@@ -98,25 +98,14 @@ def _score(p: Column, n: Column) -> Column:
     )
 
 
-def _first_position(words: Column, phrases: list[str]) -> Column:
-    """Earliest character position of any `` phrase `` in a word string, or NULL."""
-    found = [F.when(F.instr(words, f" {p} ") > 0, F.instr(words, f" {p} ")) for p in phrases]
-    return F.least(*found) if len(found) > 1 else found[0]
-
-
 def _with_category(df: DataFrame, cues: list[tuple[str, list[str]]]) -> DataFrame:
-    words = F.col(_WORDS)
-    width = 1 << max(1, (len(cues) - 1).bit_length())
-    positions = {f"_c{i}": _first_position(words, phrases).cast("long") for i, (_, phrases) in enumerate(cues)}
-    staged = df.withColumns(positions)
-    codes = [F.col(f"_c{i}") * width + i for i in range(len(cues))]
-    best = F.least(*codes) if len(codes) > 1 else codes[0]
-    return staged.withColumn(_CAT, best).drop(*positions).withColumn(
-        "_category_label",
-        F.when(F.col(_CAT).isNotNull(),
-               F.element_at(F.array(*[F.lit(label) for label, _ in cues]),
-                            (F.col(_CAT) % width + 1).cast("int"))),
-    ).drop(_CAT)
+    """Adds the label of the first cue phrase. Of phrases that begin at the same word each
+    longer one begins with the shorter ones, so the longest tells which labels compete."""
+    declared = [(phrase, label) for label, phrases in cues for phrase in phrases if phrase]
+    label_of = {phrase: next(label for cue, label in declared if f"{phrase} ".startswith(f"{cue} ")) for phrase, _ in declared}
+    found = F.regexp_extract(F.col(_WORDS), word_pattern(label_of), 0)
+    labels = F.create_map(*[F.lit(text) for pair in label_of.items() for text in pair])
+    return df.withColumn("_category_label", F.element_at(labels, found))
 
 
 def _staged(df: DataFrame, text_col: str) -> DataFrame:

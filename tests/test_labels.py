@@ -1,9 +1,11 @@
 """The default labeller: review agreement, determinism and hand-built cases."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from callpulse.functions.labels import add_labels, add_sentiment_score
-from callpulse.functions.text import caller_text
+from callpulse.functions.text import any_of, caller_text
 from callpulse.plans import text
 from callpulse.plans.common import enriched_calls, raw
 
@@ -86,3 +88,18 @@ def test_a_turn_goes_on_until_the_next_speaker(spark):
     got = [r[0] for r in spark.createDataFrame([(short,), (long,)], "t string").select(caller_text(F.col("t"))).collect()]
     assert got[0].split() == "it broke again today and smokes bye".split()
     assert got[1].count("b") == 50_000
+
+
+def test_the_first_cue_decides_and_declared_order_breaks_ties(spark):
+    # Made-up cues and words for this test.
+    cues = {"Late": ["late", "very late"], "Odd": ["very", "very late today", "od"], "Lost": ["lost"]}
+    df = spark.createDataFrame([(t,) for t in ["very late", "a very late today", "lost, very late", "lateral odd", "late lost", None]],
+                               "transcript string")
+    got = [r.call_category for r in add_labels(df, cues=cues, labels=["Late", "Odd", "Lost"]).collect()]
+    assert got == ["Late", "Late", "Lost", None, "Late", None]
+
+
+def test_words_that_share_beginnings_share_a_pattern():
+    assert any_of(["bill", "billed", "bills", "card"]) == "(?:bill(?:ed|s)?|card)"
+    found = re.findall(rf"\b{any_of(['no', 'not', 'nothing', 'a.b'])}\b", "no nothing not note a.b axb")
+    assert found == ["no", "nothing", "not", "a.b"]
