@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callpulse.functions.lexicon import NEGATIVE_WORDS, POSITIVE_WORDS
-from callpulse.functions.text import TOKEN
+from callpulse.functions.text import telling_tokens
 from callpulse.operators.text import STOP_WORDS
 from callpulse.session import new_work_path
 from callpulse.sources.tables import store_table
@@ -26,34 +26,30 @@ def without_names(text: Column) -> Column:
 
 def _phrases(line: Column) -> Column:
     """Pairs of neighbouring words of a line and its single words, without stop words, words of
-    feeling and numbers."""
-    plain = F.array(*[F.lit(word) for word in sorted({*STOP_WORDS, *POSITIVE_WORDS, *NEGATIVE_WORDS})])
-    tokens = F.regexp_extract_all(line, F.lit(TOKEN), 0)
-    telling = F.transform(tokens, lambda word: F.when(~F.array_contains(plain, word) & ~word.rlike("[0-9]"), word))
-    pairs = F.zip_with(telling, F.slice(telling, 2, 1 << 30), lambda a, b: F.concat(a, F.lit(" "), b))
-    return F.array_compact(F.concat(telling, pairs))
+    feeling and numbers. ``line`` holds its tokens, empty where they are such words."""
+    pairs = F.zip_with(line, F.slice(line, 2, 1 << 30), lambda a, b: F.when((a != "") & (b != ""), F.concat(a, F.lit(" "), b)))
+    return F.concat(F.array_remove(line, ""), F.array_compact(pairs))
 
 
-def _call_phrases(text: str) -> tuple[Column, Column]:
-    """The distinct phrases of a call, and those found only in the last of its several lines."""
-    lines = F.split(text, "\n")
-    body, last = F.slice(lines, 1, F.greatest(F.size(lines) - 1, F.lit(1))), F.element_at(lines, -1)
-    before = F.flatten(F.transform(body, _phrases))
-    return F.array_distinct(before), F.when(F.size(lines) > 1, F.array_except(_phrases(last), before)) \
-        .otherwise(F.array().cast("array<string>"))
+def call_phrases(calls: DataFrame, text: str) -> DataFrame:
+    """For each call its distinct phrases ``before`` the last of its lines, or in a single one, and
+    those found only in a ``closing`` line."""
+    plain, number = {*STOP_WORDS, *POSITIVE_WORDS, *NEGATIVE_WORDS}, r"[\p{L}\p{N}']*[0-9][\p{L}\p{N}']*"
+    words = F.transform(F.split(text, "\n"), lambda line: telling_tokens(line, plain, number))
+    lines = calls.select(F.transform(words, _phrases).alias("lines"))
+    parted = lines.select(F.array_distinct(F.flatten(F.slice("lines", 1, F.greatest(F.size("lines") - 1, F.lit(1))))).alias("before"),
+                          F.when(F.size("lines") > 1, F.element_at("lines", -1)).otherwise(F.array().cast("array<string>")).alias("last"))
+    return parted.select("before", F.array_except("last", "before").alias("closing"))
 
 
-def topic_phrases(calls: DataFrame, text: str, most: int, least_share: float, most_share: float) -> dict[str, int]:
+def topic_phrases(said: DataFrame, total: int, most: int, least_share: float, most_share: float) -> dict[str, int]:
     """The ``most`` phrases of most calls, with their numbers of calls.
 
     Their share of all calls lies between the two given, and no more than half of their calls have
     them in the closing line alone.
     """
-    before, closing = _call_phrases(text)
-    total = calls.count()
-    counted = (calls.select(before.alias("before"), closing.alias("closing"))
-               .select(F.explode(F.concat(F.transform("before", lambda p: F.struct(p.alias("phrase"), F.lit(0).alias("closes"))),
-                                          F.transform("closing", lambda p: F.struct(p.alias("phrase"), F.lit(1).alias("closes"))))).alias("_"))
+    counted = (said.select(F.explode(F.concat(F.transform("before", lambda p: F.struct(p.alias("phrase"), F.lit(0).alias("closes"))),
+                                              F.transform("closing", lambda p: F.struct(p.alias("phrase"), F.lit(1).alias("closes"))))).alias("_"))
                .groupBy("_.phrase").agg(F.count("*").alias("calls"), F.sum("_.closes").alias("closes"))
                .filter((F.col("calls") >= least_share * total) & (F.col("calls") <= most_share * total)
                        & (F.col("closes") * 2 <= F.col("calls"))))
@@ -89,14 +85,15 @@ def discover_topics(calls: DataFrame, text: str, phrases: int = 200, least_share
     ``phrases`` nodes whatever the number of calls; only its links are brought together in one place.
     """
     spark = calls.sparkSession
-    known = topic_phrases(calls, text, phrases, least_share, most_share)
+    said = store_table(call_phrases(calls, text), new_work_path(spark, "phrases"))
+    total = said.count()
+    known = topic_phrases(said, total, phrases, least_share, most_share)
     nodes = F.array(*[F.lit(phrase) for phrase in known]).cast("array<string>")
-    found = store_table(calls.select(F.sort_array(F.array_intersect(F.concat(*_call_phrases(text)), nodes)).alias("found")),
+    found = store_table(said.select(F.sort_array(F.array_intersect(F.concat("before", "closing"), nodes)).alias("found")),
                         new_work_path(spark, "call-phrases"))
     pairs = F.flatten(F.transform("found", lambda a: F.transform(F.filter("found", lambda b: b > a),
                                                                  lambda b: F.struct(a.alias("a"), b.alias("b")))))
     links = found.select(F.explode(pairs).alias("_")).groupBy("_.a", "_.b").agg(F.count("*").alias("both")).collect()
-    total = found.count()
     excess = {(row["a"], row["b"]): (row["both"] - known[row["a"]] * known[row["b"]] / total)
               / (known[row["a"]] * known[row["b"]]) ** 0.5 for row in links}
     topics = []

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from callpulse.operators.reviews import enrichment_accuracy
+from callpulse.operators.topics import discover_topics
 
 
 @pytest.fixture()
@@ -33,3 +34,10 @@ def test_accuracy_reads_calls_once(spark, counted):
     assert sorted(map(tuple, found)) == [("category", "product issue", 1, 1, 1.0), ("sentiment", "negative", 1, 1, 1.0),
                                          ("sentiment", "positive", 1, 0, 0.0)]
     assert seen.value == 30
+
+
+def test_topics_read_what_callers_say_once(spark, counted):
+    watch, seen = counted
+    said = watch(labelled(spark).select(F.regexp_replace(F.lower("transcript"), "(?m)^[a-z]+: ", "").alias("text")), "text")
+    assert {r.calls for r in discover_topics(said, "text", most_share=0.9).collect()} == {10, 20}
+    assert seen.value == 30
