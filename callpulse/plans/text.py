@@ -23,7 +23,8 @@ from callpulse.operators.products import attach_product
 from callpulse.operators.ranking import top_k
 from callpulse.operators.topics import discover_topics, without_names
 from callpulse.plans.common import enriched_calls, raw, raw_calls
-from callpulse.session import checkpoint_base
+from callpulse.session import checkpoint_base, new_work_path
+from callpulse.sources.tables import store_table
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,16 +71,20 @@ def recent_billing_summary(spark: SparkSession, data_dir: str, n: int = 20,
 
 
 def summarize_calls_by_category(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
-    """Per category: call volume, tone, and ``k`` representative sentences."""
-    enriched = enriched_calls(spark, data_dir).where(F.col("call_category").isNotNull())
+    """Per category: call volume, tone, and ``k`` representative sentences. Calls are labelled
+    once and stored, as are the distinct texts, which are read for terms and for sentences."""
+    enriched = store_table(enriched_calls(spark, data_dir).where(F.col("call_category").isNotNull())
+                           .select("call_id", "transcript", "overall_sentiment", "call_category"),
+                           new_work_path(spark, "categorized_calls"))
     score = label_score(F.col("overall_sentiment"))
     stats = enriched.groupBy("call_category").agg(
         F.count(F.lit(1)).alias("total_calls"),
         F.count_if(F.col("overall_sentiment") == "negative").alias("negative_calls"),
         F.count_if(F.col("overall_sentiment") == "positive").alias("positive_calls"),
         rounded_mean(F.sum(score), F.count(score), 4).alias("avg_sentiment"))
-    docs = (enriched.where(F.col("transcript").isNotNull())
-            .select("call_category", "call_id", "transcript").distinct())
+    docs = store_table(enriched.where(F.col("transcript").isNotNull())
+                       .select("call_category", "call_id", "transcript").distinct(),
+                       new_work_path(spark, "categorized_texts"))
     return stats.join(tx.key_sentences(docs, ["call_category"], k), on="call_category", how="left")
 
 

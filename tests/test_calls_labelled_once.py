@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from callpulse.operators.reviews import enrichment_accuracy
 from callpulse.operators.topics import discover_topics
+from callpulse.plans import text
 
 
 @pytest.fixture()
@@ -41,3 +42,12 @@ def test_topics_read_what_callers_say_once(spark, counted):
     said = watch(labelled(spark).select(F.regexp_replace(F.lower("transcript"), "(?m)^[a-z]+: ", "").alias("text")), "text")
     assert {r.calls for r in discover_topics(said, "text", most_share=0.9).collect()} == {10, 20}
     assert seen.value == 30
+
+
+def test_summaries_label_calls_once(spark, counted, monkeypatch):
+    watch, seen = counted
+    monkeypatch.setattr(text, "enriched_calls", lambda *_: watch(labelled(spark), "call_category"))
+    found = {r.call_category: r for r in text.summarize_calls_by_category(spark, "").collect()}
+    assert {name: r.total_calls for name, r in found.items()} == {"Product Issue": 10, "Shipping or Tracking": 20}
+    assert found["Product Issue"].key_sentences == ["My kettle leaks water again."]
+    assert seen.value == 30
