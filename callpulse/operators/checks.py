@@ -31,15 +31,13 @@ def null_key_counts(tables: dict[str, DataFrame], keys: dict[str, str] | None =
     return _union_all(frames).withColumn("passed", F.col("null_rows") == 0)
 
 
-def accepted_values(df: DataFrame, column: str, values: list[str]) -> DataFrame:
-    """``(column_name, bad_value, row_count)`` for non-NULL values outside ``values``;
-    comparison is exact."""
-    c = F.col(column)
-    return (
-        df.where(c.isNotNull() & ~c.isin(*values))
-        .groupBy(c.alias("bad_value")).agg(F.count(F.lit(1)).alias("row_count"))
-        .select(F.lit(column).alias("column_name"), "bad_value", "row_count")
-    )
+def accepted_values(df: DataFrame, accepted: dict[str, list[str]]) -> DataFrame:
+    """``(column_name, bad_value, row_count)`` for non-NULL values outside those accepted for
+    their column; comparison is exact. ``df`` is read once, whatever the number of columns."""
+    bad = [F.when(~F.col(name).isin(*values), F.struct(F.lit(name).alias("column_name"), F.col(name).alias("bad_value")))
+           for name, values in accepted.items()]
+    return (df.select(F.inline(F.array_compact(F.array(*bad))))
+            .groupBy("column_name", "bad_value").agg(F.count(F.lit(1)).alias("row_count")))
 
 
 def model_tests(enriched: DataFrame, insights: DataFrame, categories: list[str],

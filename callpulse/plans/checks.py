@@ -43,9 +43,8 @@ def check_min_children(spark: SparkSession, data_dir: str, min_transactions: int
 
 
 def check_category_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    enriched = enriched_calls(spark, data_dir)
-    return (checks.accepted_values(enriched, "call_category", CATEGORIES)
-            .unionByName(checks.accepted_values(enriched, "overall_sentiment", SENTIMENTS)))
+    return checks.accepted_values(enriched_calls(spark, data_dir),
+                                  {"call_category": CATEGORIES, "overall_sentiment": SENTIMENTS})
 
 
 def check_same_output(spark: SparkSession, data_dir: str) -> DataFrame:

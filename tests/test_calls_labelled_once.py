@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from callpulse.operators.checks import accepted_values
 from callpulse.operators.reviews import enrichment_accuracy
 from callpulse.operators.topics import discover_topics
 from callpulse.plans import text
@@ -26,6 +27,14 @@ def labelled(spark):
     return spark.createDataFrame(rows, "call_id long, transcript string, overall_sentiment string, call_category string")
 
 
+def test_values_of_several_columns_are_checked_in_one_reading(spark, counted):
+    watch, seen = counted
+    calls = watch(labelled(spark), "call_category")
+    bad = accepted_values(calls, {"call_category": ["Product Issue", "Other"], "overall_sentiment": ["positive", "negative"]})
+    assert [tuple(r) for r in bad.collect()] == [("call_category", "Shipping or Tracking", 20)]
+    assert seen.value == 30
+
+
 def test_accuracy_reads_calls_once(spark, counted):
     watch, seen = counted
     reviews = spark.createDataFrame([(1, 0, 7, None, " Negative", "product issue"), (2, 0, 8, None, "positive", None),
