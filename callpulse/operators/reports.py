@@ -126,11 +126,14 @@ def tier_health(insights: DataFrame) -> DataFrame:
 def label_drift_by_month(enriched: DataFrame) -> DataFrame:
     """Per month and label field, each label's calls and share of the month's calls
     (NULL labels form their own row), so a shift after a lexicon change or in the
-    call mix shows up month by month. The window runs over the aggregated rows."""
-    dated = enriched.where(F.col("call_date").isNotNull()).withColumn("month", month_start(F.col("call_date")))
-    stacked = (dated.select("month", F.lit("sentiment").alias("label_field"), F.col("overall_sentiment").alias("label"))
-               .unionByName(dated.select("month", F.lit("category").alias("label_field"),
-                                         F.col("call_category").alias("label"))))
-    counted = stacked.groupBy("month", "label_field", "label").agg(F.count(F.lit(1)).alias("calls"))
+    call mix shows up month by month. Calls are read once and counted by both labels;
+    the fields are told apart and the window runs over the aggregated rows."""
+    both = (enriched.where(F.col("call_date").isNotNull())
+            .groupBy(month_start(F.col("call_date")).alias("month"), "overall_sentiment", "call_category")
+            .agg(F.count(F.lit(1)).alias("n")))
+    labels = F.array(*[F.struct(F.lit(field).alias("label_field"), F.col(column).alias("label"))
+                       for field, column in (("sentiment", "overall_sentiment"), ("category", "call_category"))])
+    counted = (both.select("month", "n", F.inline(labels))
+               .groupBy("month", "label_field", "label").agg(F.sum("n").alias("calls")))
     month_total = F.sum("calls").over(Window.partitionBy("month", "label_field"))
     return counted.withColumn("share", F.col("calls") / month_total)

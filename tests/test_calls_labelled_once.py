@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from callpulse.operators.checks import accepted_values
+from callpulse.operators.enrich import label_calls
+from callpulse.operators.reports import label_drift_by_month
 from callpulse.operators.reviews import enrichment_accuracy
 from callpulse.operators.topics import discover_topics
 from callpulse.plans import text
@@ -60,3 +62,18 @@ def test_summaries_label_calls_once(spark, counted, monkeypatch):
     assert {name: r.total_calls for name, r in found.items()} == {"Product Issue": 10, "Shipping or Tracking": 20}
     assert found["Product Issue"].key_sentences == ["My kettle leaks water again."]
     assert seen.value == 30
+
+
+def relabelled(watch, calls):
+    """Calls whose labels come from their transcripts, which are watched."""
+    return label_calls(watch(calls.withColumns({"call_date": F.lit("2024-05-09").cast("date"), "customer_id": F.col("call_id") % 5}),
+                             "transcript"))
+
+
+def test_label_drift_labels_calls_once(spark, counted):
+    watch, seen = counted
+    found = label_drift_by_month(relabelled(watch, labelled(spark))).collect()
+    assert {(r.label, r.calls, r.share) for r in found if r.label_field == "category"} == \
+        {("Product Issue", 10, 10 / 30), ("Shipping or Tracking", 20, 20 / 30)}
+    assert sum(r.calls for r in found if r.label_field == "sentiment") == 30
+    assert seen.value == 30
