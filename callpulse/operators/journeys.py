@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callpulse.functions.text import tokens
+from callpulse.session import new_work_path
+from callpulse.sources.tables import store_table
 
 
 def _day(date: str) -> Column:
@@ -47,7 +49,9 @@ def spend_around_calls(labelled: DataFrame, transactions: DataFrame, days: int =
 
     ``after_complete`` tells whether the purchases reach to the end of the days after the call.
     """
-    calls = distinct_labelled(labelled).dropna(subset=["customer_id", "call_date"])
+    # Stored, as the calls are read for their days and again for the result: labelling them is the costly part.
+    calls = store_table(distinct_labelled(labelled).dropna(subset=["customer_id", "call_date"]),
+                        new_work_path(labelled.sparkSession, "distinct_calls"))
     bought = (transactions.dropna(subset=["customer_id", "purchase_date"])
               .groupBy("customer_id", F.col("purchase_date").alias("call_date"))
               .agg(F.count("*").alias("purchases"), F.sum("amount").alias("spend")))

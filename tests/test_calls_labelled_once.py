@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from callpulse.operators.checks import accepted_values
 from callpulse.operators.enrich import label_calls
+from callpulse.operators.journeys import spend_around_calls
 from callpulse.operators.reports import label_drift_by_month
 from callpulse.operators.reviews import enrichment_accuracy
 from callpulse.operators.topics import discover_topics
@@ -77,3 +78,11 @@ def test_label_drift_labels_calls_once(spark, counted):
         {("Product Issue", 10, 10 / 30), ("Shipping or Tracking", 20, 20 / 30)}
     assert sum(r.calls for r in found if r.label_field == "sentiment") == 30
     assert seen.value == 30
+
+
+def test_spend_around_calls_labels_calls_once(spark, counted):
+    watch, seen = counted
+    bought = spark.sql("SELECT 2L customer_id, DATE'2024-05-01' purchase_date, CAST(3.5 AS DECIMAL(10,2)) amount")
+    found = spend_around_calls(relabelled(watch, labelled(spark)), bought).collect()
+    assert sorted(float(r.spend_before) for r in found) == [0.0] * 24 + [3.5] * 6
+    assert seen.value == 30
