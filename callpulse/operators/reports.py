@@ -76,21 +76,24 @@ def spend_by_tier_month(transactions: DataFrame, customers: DataFrame) -> DataFr
     """Purchases paired with every customer row of their id, per tier and month.
 
     Purchases are first reduced to one row per (customer, month); only those rows
-    meet the customer table, and repeated customer ids multiply them as the
-    pairing requires.
+    meet the customer table, of which equal rows of an id are counted first, so that
+    a customer is one row per tier and month and buyers are counted without
+    gathering their ids again.
     """
     per_customer = (
         transactions.where(F.col("purchase_date").isNotNull())
         .groupBy("customer_id", month_start(F.col("purchase_date")).alias("month"))
         .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("spend"))
     )
-    tiers = customers.where(F.col("customer_id").isNotNull()).select("customer_id", "loyalty_tier")
-    paired = per_customer.join(tiers, on="customer_id", how="left")
+    tiers = (customers.where(F.col("customer_id").isNotNull())
+             .groupBy("customer_id", "loyalty_tier").agg(F.count(F.lit(1)).cast("int").alias("copies")))
+    copies = F.coalesce("copies", F.lit(1))
     return (
-        paired.groupBy("month", "loyalty_tier")
-        .agg(F.sum("n").cast("long").alias("transactions"),
-             F.sum("spend").cast("decimal(20,2)").alias("total_spend"),
-             F.count_distinct("customer_id").alias("buyers"))
+        per_customer.join(tiers, on="customer_id", how="left")
+        .groupBy("month", "loyalty_tier")
+        .agg(F.sum(F.col("n") * copies).cast("long").alias("transactions"),
+             F.sum(F.col("spend") * copies).cast("decimal(20,2)").alias("total_spend"),
+             F.count("customer_id").alias("buyers"))
     )
 
 

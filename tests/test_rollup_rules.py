@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from callpulse.functions.numeric import rounded_mean
 from callpulse.operators.insights import customer_insights
 from callpulse.operators.metrics import metrics_over_both
+from callpulse.operators.reports import spend_by_tier_month
 from tests.helpers import rows_of
 
 
@@ -92,3 +93,13 @@ def test_rounding_is_exact_half_away_from_zero(spark):
     assert str(_mean(spark, [Decimal("1.00"), Decimal("1.01")], 11)) == "1.01"
     assert str(_mean(spark, [Decimal("-1.00"), Decimal("-1.01")], 11)) == "-1.01"
     assert _mean(spark, [None]) is None
+
+
+def test_buyers_are_counted_without_gathering_their_ids(spark):
+    bought = spark.sql("""SELECT * FROM VALUES (1L, DATE'2024-05-01', 2.50BD), (1L, DATE'2024-05-09', 1.00BD), (2L, DATE'2024-05-09', NULL),
+                          (NULL, DATE'2024-05-09', 4.00BD), (3L, DATE'2024-05-09', 8.00BD) AS t(customer_id, purchase_date, amount)""")
+    customers = spark.createDataFrame([(1, "gold"), (1, "gold"), (1, None), (2, "gold"), (None, "gold")], "customer_id long, loyalty_tier string")
+    found = spend_by_tier_month(bought, customers)
+    assert {(r.loyalty_tier, r.transactions, float(r.total_spend), r.buyers) for r in found.collect()} == \
+        {("gold", 5, 7.0, 2), (None, 4, 15.5, 2)}
+    assert "distinct" not in found._jdf.queryExecution().optimizedPlan().toString().lower()
