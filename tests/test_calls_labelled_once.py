@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from callpulse.operators import enrich
 from callpulse.operators.checks import accepted_values
 from callpulse.operators.enrich import label_calls
 from callpulse.operators.journeys import spend_around_calls
@@ -86,3 +87,11 @@ def test_spend_around_calls_labels_calls_once(spark, counted):
     found = spend_around_calls(relabelled(watch, labelled(spark)), bought).collect()
     assert sorted(float(r.spend_before) for r in found) == [0.0] * 24 + [3.5] * 6
     assert seen.value == 30
+
+
+def test_tasks_that_label_calls_grow_in_number_not_in_size(spark, monkeypatch):
+    monkeypatch.setattr(enrich, "ROWS_PER_TASK", 50)
+    cores = spark.sparkContext.defaultParallelism
+    spread = enrich.spread_for_cpu(spark.range(0, 100 * cores, numPartitions=cores))
+    sizes = [len(rows) for rows in spread.rdd.glom().collect()]
+    assert len(sizes) == 2 * cores and sum(sizes) == 100 * cores and max(sizes) < 100
