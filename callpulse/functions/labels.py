@@ -19,7 +19,7 @@ Every label is a function of the transcript alone, so equal transcripts get
 equal labels; a NULL transcript gives NULL labels.
 
 The DataFrame-level helpers compute in stages: the caller text once, its token
-and word strings once, every regex count and the first cue once, then the labels from
+string once, every regex count and the first cue once, then the labels from
 those. Each stage is a separate projection that Catalyst keeps,
 because the expensive columns are read more than once by the next stage.
 """
@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callpulse.functions import lexicon
-from callpulse.functions.text import (caller_text, count_matches, negated_word_pattern, phrase_tokens,
+from callpulse.functions.text import (caller_text, count_matches, negated_word_pattern, negator_pattern, phrase_tokens,
                                       token_string, word_pattern, word_string)
 from callpulse.sources.schemas import CATEGORIES
 
@@ -38,9 +38,10 @@ POSITIVE_PATTERN = word_pattern(lexicon.POSITIVE_WORDS)
 NEGATIVE_PATTERN = word_pattern(lexicon.NEGATIVE_WORDS)
 NEGATED_POSITIVE_PATTERN = negated_word_pattern(lexicon.POSITIVE_WORDS, lexicon.NEGATORS)
 NEGATED_NEGATIVE_PATTERN = negated_word_pattern(lexicon.NEGATIVE_WORDS, lexicon.NEGATORS)
+NEGATOR_PATTERN = f" {negator_pattern(lexicon.NEGATORS)} "
 
 _TEXT = "_caller_text"
-_TOKENS, _WORDS = "_token_string", "_word_string"
+_TOKENS = "_token_string"
 _POS, _NEG = "_pos_evidence", "_neg_evidence"
 
 
@@ -60,19 +61,20 @@ def _with_caller_text(df: DataFrame, text_col: str) -> DataFrame:
     return df.withColumn(_TEXT, caller_text(F.col(text_col)))
 
 
-def _with_token_strings(df: DataFrame) -> DataFrame:
-    return df.withColumns({_TOKENS: token_string(F.col(_TEXT)), _WORDS: word_string(F.col(_TEXT))})
+def _with_token_string(df: DataFrame) -> DataFrame:
+    return df.withColumn(_TOKENS, token_string(F.col(_TEXT)))
 
 
 def _with_evidence(df: DataFrame) -> DataFrame:
     """Adds favourable and unfavourable evidence counts (NULL for NULL text)."""
     text = F.col(_TOKENS)
+    negates = text.rlike(NEGATOR_PATTERN)
     raw = df.withColumns({
         "_p": count_matches(text, POSITIVE_PATTERN),
         "_n": count_matches(text, NEGATIVE_PATTERN),
     }).withColumns({
-        "_pf": F.when(F.col("_p") > 0, count_matches(text, NEGATED_POSITIVE_PATTERN)).otherwise(0),
-        "_nf": F.when(F.col("_n") > 0, count_matches(text, NEGATED_NEGATIVE_PATTERN)).otherwise(0),
+        "_pf": F.when((F.col("_p") > 0) & negates, count_matches(text, NEGATED_POSITIVE_PATTERN)).otherwise(0),
+        "_nf": F.when((F.col("_n") > 0) & negates, count_matches(text, NEGATED_NEGATIVE_PATTERN)).otherwise(0),
     })
     return raw.withColumns({
         _POS: F.col("_p") - F.col("_pf") + F.col("_nf"),
@@ -103,13 +105,13 @@ def _with_category(df: DataFrame, cues: list[tuple[str, list[str]]]) -> DataFram
     longer one begins with the shorter ones, so the longest tells which labels compete."""
     declared = [(phrase, label) for label, phrases in cues for phrase in phrases if phrase]
     label_of = {phrase: next(label for cue, label in declared if f"{phrase} ".startswith(f"{cue} ")) for phrase, _ in declared}
-    found = F.regexp_extract(F.col(_WORDS), word_pattern(label_of), 0)
+    found = F.regexp_extract(word_string(F.col(_TOKENS)), word_pattern(label_of), 1)
     labels = F.create_map(*[F.lit(text) for pair in label_of.items() for text in pair])
     return df.withColumn("_category_label", F.element_at(labels, found))
 
 
 def _staged(df: DataFrame, text_col: str) -> DataFrame:
-    return _with_evidence(_with_token_strings(_with_caller_text(df, text_col)))
+    return _with_evidence(_with_token_string(_with_caller_text(df, text_col)))
 
 
 def add_labels(df: DataFrame, text_col: str = "transcript",
@@ -131,14 +133,14 @@ def add_labels(df: DataFrame, text_col: str = "transcript",
 def add_text_features(df: DataFrame, text_col: str = "transcript") -> DataFrame:
     """``df`` with ``caller_text`` and the lexicon evidence ``pos_evidence`` and
     ``neg_evidence`` of ``text_col``, as inputs for learned models."""
-    staged = _staged(df, text_col).drop(_TOKENS, _WORDS)
+    staged = _staged(df, text_col).drop(_TOKENS)
     return staged.withColumnsRenamed({_TEXT: "caller_text", _POS: "pos_evidence", _NEG: "neg_evidence"})
 
 
 def add_sentiment_score(df: DataFrame, text_col: str = "transcript", score_col: str = "score") -> DataFrame:
     """``df`` with the graded sentiment of ``text_col`` in [-1, 1]."""
     staged = _staged(df, text_col)
-    return staged.withColumn(score_col, _score(F.col(_POS), F.col(_NEG))).drop(_TEXT, _TOKENS, _WORDS, _POS, _NEG)
+    return staged.withColumn(score_col, _score(F.col(_POS), F.col(_NEG))).drop(_TEXT, _TOKENS, _POS, _NEG)
 
 
 def label_score(label: Column) -> Column:

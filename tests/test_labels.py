@@ -5,7 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from callpulse.functions.labels import add_labels, add_sentiment_score
-from callpulse.functions.text import any_of, caller_text
+from callpulse.functions.text import any_of, caller_text, token_string, word_string
 from callpulse.plans import text
 from callpulse.plans.common import enriched_calls, raw
 
@@ -103,3 +103,12 @@ def test_words_that_share_beginnings_share_a_pattern():
     assert any_of(["bill", "billed", "bills", "card"]) == "(?:bill(?:ed|s)?|card)"
     found = re.findall(rf"\b{any_of(['no', 'not', 'nothing', 'a.b'])}\b", "no nothing not note a.b axb")
     assert found == ["no", "nothing", "not", "a.b"]
+
+
+def test_tokens_and_marks_stand_between_single_spaces(spark):
+    # Made-up texts for this test.
+    texts = ["so,  it's \t(not) good.Really?!\r\n", "é9 -- x", "", " ", "...", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select(token_string(F.col("t")).alias("s"))
+    got = [tuple(r) for r in df.select("s", word_string(F.col("s"))).collect()]
+    assert got == [(" so it's not good . Really ? ! \r \n ", " so it's not good Really "), (" é9 x ", " é9 x "),
+                   (" ", " "), (" ", " "), (" . . . ", " "), (None, None)]
