@@ -175,6 +175,18 @@ def test_packing_round_trip(docs):
     assert max(sequences.values()) <= 2048
 
 
+def test_words_are_tokenized_once_whatever_mark_follows():
+    import pyarrow as pa
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        tokens = packing.ChunkTokenizer(file.read())
+    texts = ["One  two\n three\u00a0 it's, \x1c x", None, "", " a\0 b", "é, <|endoftext|> two", "One marmalade two"]
+    expected = [tokens.tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in tokens.ids(pa.array(texts))] == expected
+    known = set(tokens.known)
+    tokens.ids(pa.array(["One marmalade, two marmalade. One two; marmalade!"]))
+    assert set(tokens.known) - known == {",", ".", ";", "!", " One"} - known
+
+
 def test_pipeline_ends_in_packed_token_ids(spark, docs):
     assert all(len(row["ids"]) == 4 * row["length"] for row in corpus_pipeline.pack(spark, docs, "").collect())
 
